@@ -1,0 +1,190 @@
+"""Landed files read the slow and obvious way, with Python's own CSV, JSON and date parsers."""
+
+from __future__ import annotations
+
+import csv
+import json
+import re
+from collections import Counter
+from collections.abc import Iterator
+from datetime import date, datetime
+from decimal import Decimal
+
+from tillhouse import datasets as d
+from tillhouse.contracts.files import Format, Layout
+
+
+class Number(str):
+    """A JSON number, kept as it was written."""
+
+
+def split(file: dict) -> list[str]:
+    lines = (file["content"] or "").removeprefix("\ufeff").split("\n")
+    return [line.removesuffix("\r") for line in lines]
+
+
+def fields(line: str) -> list[str]:
+    # The csv module would take a carriage return inside the line for its end.
+    parsed = next(csv.reader([line.replace("\r", "\ufffe")])) or [""]
+    return [field.replace("\ufffe", "\r") for field in parsed]
+
+
+def json_object(line: str) -> dict | None:
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    try:
+        value = json.loads(line, parse_int=Number, parse_float=Number, parse_constant=refuse)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def sent_records(file: dict, layout: Layout) -> Iterator[tuple[int, int, dict | str]]:
+    """Line number, record number, and the record's fields or the reason why there are none."""
+    lines = split(file)
+    names = fields(lines[0]) if layout.format is Format.CSV else None
+    for line_no, line in enumerate(lines, start=1):
+        if not line or (names and line_no == 1):
+            continue
+        if names:
+            cells = fields(line)
+            fits = len(cells) == len(names)
+            yield line_no, 1, {name: cells[names.index(name)] or None for name in names} if fits else "malformed"
+        elif (value := json_object(line)) is None:
+            yield line_no, 0, "malformed"
+        elif layout.format is Format.JSON_LINES:
+            yield line_no, 1, value
+        elif value.get("status") != "ok" or not isinstance(value.get("data"), list):
+            yield line_no, 0, "api_error"
+        else:
+            for record_no, element in enumerate(value["data"], start=1):
+                yield line_no, record_no, element if isinstance(element, dict) else {}
+
+
+def typed(sent: object, kind: str, day_first: bool) -> object:
+    text = str(sent) if isinstance(sent, str) else json.dumps(sent)
+    try:
+        if kind == d.TEXT:
+            return text
+        if kind == d.INT and re.fullmatch(r"-?[0-9]+", text) and -(2**31) <= int(text) < 2**31:
+            return int(text)
+        if kind == d.MONEY and re.fullmatch(r"-?[0-9]{1,16}(\.[0-9]{1,2})?", text):
+            return Decimal(text)
+        shape = re.sub("[0-9]", "9", text)
+        if kind == d.DATE and shape == "9999-99-99":
+            return date.fromisoformat(text)
+        if kind == d.DATE and day_first and shape == "99/99/9999":
+            return datetime.strptime(text, "%d/%m/%Y").date()
+        if kind == d.TIMESTAMP and shape == "9999-99-99 99:99:99":
+            return datetime(*map(int, re.split("[- :]", text)))
+    except ValueError:
+        pass
+    return None
+
+
+def broken_rules(dataset: str, row: dict, known: dict[str, set]) -> set[str]:
+    def below(left, right) -> bool:
+        left, right = (row[side] if isinstance(side, str) else side for side in (left, right))
+        return left is not None and right is not None and left < right
+
+    def outside(name: str, allowed) -> bool:
+        return row[name] is not None and row[name] not in allowed
+
+    if dataset == "customers":
+        rules = {
+            "bad_email": row["email"] and not re.fullmatch(r"[^@\s]+@[^@\s]+\.[^@\s]+", row["email"]),
+            "bad_status": outside("customer_status", d.CUSTOMER_STATUSES),
+        }
+    elif dataset == "products":
+        discount = "discount_percentage"
+        rules = {
+            "out_of_range": below("unit_price", 0) or below(discount, 0) or below(100, discount),
+            "bad_status": outside("product_status", d.PRODUCT_STATUSES),
+        }
+    elif dataset == "orders":
+        rules = {
+            "out_of_range": below("quantity", 1) or below("unit_price", 0) or below("discount_amount", 0),
+            "bad_status": outside("order_status", d.ORDER_STATUSES),
+            "bad_channel": outside("sales_channel", d.SALES_CHANNELS),
+            "reversed": below("updated_at", "created_at"),
+            "orphan_customer": outside("customer_id", known["customer_id"]),
+            "orphan_product": outside("product_id", known["product_id"]),
+        }
+    elif dataset == "shipments":
+        rules = {
+            "delivered_without_date": row["shipment_status"] == "DELIVERED" and not row["delivered_date"],
+            "delivered_before_shipped": below("delivered_date", "shipped_date"),
+            "bad_status": outside("shipment_status", d.SHIPMENT_STATUSES),
+            "orphan_order": outside("order_id", known["order_id"]),
+        }
+    elif dataset == "payments":
+        rules = {
+            "negative_amount": below("payment_amount", 0),
+            "bad_status": outside("payment_status", d.PAYMENT_STATUSES),
+            "orphan_order": outside("order_id", known["order_id"]),
+        }
+    else:
+        rules = {
+            "negative": any(below(name, 0) for name in ("impressions", "clicks", "conversions", "spend")),
+            "clicks_over_impressions": below("impressions", "clicks"),
+            "conversions_over_clicks": below("clicks", "conversions"),
+        }
+    return {name for name, is_broken in rules.items() if is_broken}
+
+
+def checked_records(files: list[dict], layout: Layout, known: dict[str, set]) -> list[dict]:
+    result = []
+    for file in files:
+        if file["dataset"] != layout.name:
+            continue
+        for line_no, record_no, sent in sent_records(file, layout):
+            row = dict.fromkeys(layout.types)
+            if isinstance(sent, str):
+                reasons = {sent}
+            else:
+                given = [name for name in layout.types if sent.get(name) is not None]
+                row |= {n: typed(sent[n], layout.types[n], layout.day_first_dates) for n in given}
+                reasons = broken_rules(layout.name, row, known)
+                reasons |= {"missing" for name in layout.required if name not in given}
+                reasons |= {"bad_type" for name in given if row[name] is None}
+            place = {"file_id": file["file_id"], "line_no": line_no}
+            if layout.format is Format.JSON_PAGES:
+                place["record_no"] = record_no
+            result.append({**place, **row, "reasons": ",".join(sorted(reasons))})
+    return result
+
+
+def csv_changes(file: dict, layout: Layout) -> set[tuple[str, str]]:
+    header = split(file)[0]
+    if not header or "\ufffd" in file["content"]:
+        return set()
+    names = list(dict.fromkeys(fields(header)))
+    changes = {(name, "added") for name in names if name not in layout.types}
+    rows = [sent for _, _, sent in sent_records(file, layout) if isinstance(sent, dict)]
+    for name in layout.types:
+        values = [row[name] for row in rows if row.get(name)]
+        if name not in names:
+            changes.add((name, "missing_optional" if name in layout.optional else "missing_required"))
+        elif name.endswith("_id") and values and all(v.isascii() and v.isdigit() for v in values):
+            changes.add((name, "retyped"))
+    if [n for n in names if n in layout.types] != [n for n in layout.types if n in names]:
+        changes.add(("*", "reordered"))
+    return changes
+
+
+def json_changes(file: dict, layout: Layout) -> Counter:
+    objects = [value for value in map(json_object, split(file)) if value is not None]
+    if layout.format is Format.JSON_PAGES:
+        arrays = [page["data"] for page in objects if isinstance(page.get("data"), list)]
+        objects = [element for array in arrays for element in array if isinstance(element, dict)]
+    changes = Counter()
+    for record in objects:
+        changes.update((name, "added") for name in record if name not in layout.types)
+        for name, kind in layout.types.items():
+            fitting = Number if kind in (d.INT, d.MONEY) else str
+            if name not in record:
+                changes[name, "missing"] += 1
+            elif record[name] is not None and type(record[name]) is not fitting:
+                changes[name, "retyped"] += 1
+    return changes

@@ -72,12 +72,12 @@ _INSTANTS = [
 ]
 _TEXTS = {
     "email": ["a@x.test", " A@X.test ", "b@x.test", "é@x.test", "É@x.test", "a@x.test\n", "a@x", ""],
-    "phone": ["0000000001", "0000000002", "000000001", "0" * 15, "0" * 16, "٠" * 10, ""],
+    "phone": ["0000000001", "0000000002", "000000001", "0" * 15, "0" * 16, "\u0660" * 10, ""],
     "state": ["North", "South", "north", "UNKNOWN", "ALL", ""],
     "country": ["India", "India", "india"],
     "subcategory": ["Oars", "Seats", "Ropes", " oars", "ALL"],
 }
-_NAMES = ["Ada", "ada", "", ' Lee, "Jr" ', "two\r\nlines", "back\\slash", "\U0001f3c5", "Ａ"]
+_NAMES = ["Ada", "ada", "", ' Lee, "Jr" ', "two\r\nlines", "back\\slash", "\U0001f3c5", "\uff21"]
 
 
 def tables(seed: int) -> dict[d.Dataset, list[dict]]:

@@ -28,15 +28,15 @@ _GOOD = {
 }
 _DOUBTFUL = {
     d.TEXT: ["", " ", "007", "active", "C999", "a@b", '"', "x" * 5000, 'q"' * 3000],
-    d.INT: ["", "0", "-1", "007", "+1", " 1", "1.0", "1e1", "2147483647", "2147483648", "two", "٣"],
+    d.INT: ["", "0", "-1", "007", "+1", " 1", "1.0", "1e1", "2147483647", "2147483648", "two", "\u0663"],
     d.MONEY: ["", "-1", "100.01", "1.500", ".5", "1e2", "1,5", "NaN", "9" * 16 + ".99", "9" * 17],
     d.DATE: ["", "2023-02-29", "2025-1-2", "02/01/2025", "31/02/2025", "0000-01-01", "2025-01-02 "],
     d.TIMESTAMP: ["", "2025-01-02", "2025-01-02T10:00:00", "2025-01-02 24:00:00", "2025-01-02 23:59:60"],
 }
-_BROKEN_CSV = ["", " ", ",", 'a,"never closed, b', '"a"b,c', "�\x01", "one\rtwo"]
+_BROKEN_CSV = ["", " ", ",", 'a,"never closed, b', '"a"b,c', "\ufffd\x01", "one\rtwo"]
 _BROKEN_JSON = [
     *("", " ", "7", "null", "[]", '[{"a": 1}]', "{}", "{'status': 'ok'}", '{"a": NaN}', "{1: 2}"),
-    *('{"a": 01}', '{"a": 1} trailing', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}]}', "�{"),
+    *('{"a": 01}', '{"a": 1} trailing', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}]}', "\ufffd{"),
     *('{"status": "error", "message": "try later"}', '{"status": "ok", "data": {}}'),
     *('{"status": "ok", "data": "[]"}', '{"status": "ok", "data": [1, null, "x", []]}'),
     '{"status": "OK", "data": [{"clicks": "3", "clicks": 4, "Spend": 1}]}',
@@ -46,7 +46,7 @@ _BROKEN_JSON = [
 def files(rng: random.Random) -> list[dict]:
     rows: list[dict] = []
     for layout in LAYOUTS:
-        contents = [None, "", "﻿", "\nno header above\n", "\r\n\r\n"]
+        contents = [None, "", "\ufeff", "\nno header above\n", "\r\n\r\n"]
         contents += [_content(rng, layout) for _ in range(14)]
         contents += rng.sample(contents, 4)
         for content in contents:
@@ -99,7 +99,7 @@ def _content(rng: random.Random, layout: Layout) -> str:
     if layout.format is Format.CSV:
         lines.insert(0, ",".join(_csv_field(rng, name) for name in names))
     ending = rng.choice(["\n", "\r\n"])
-    return rng.choice(["", "﻿"]) + ending.join(lines) + rng.choice(["", ending, "\r"])
+    return rng.choice(["", "\ufeff"]) + ending.join(lines) + rng.choice(["", ending, "\r"])
 
 
 def _csv_field(rng: random.Random, text: str) -> str:

@@ -15,10 +15,10 @@ def plain_sql(job: Callable) -> str | None:
     """The job's statement, ready to run, or None if SQL cannot say what the job returns."""
     package = job.__module__.rpartition(".")[0]
     statement = resources.files(package) / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_definitions(statement.read_text(encoding="utf-8")) if statement.is_file() else None
+
+
+def with_definitions(statement: str) -> str:
+    """The statement with the shared terms in scope."""
     definitions = resources.files("tillhouse.plans") / "definitions.sql"
-    return (
-        f"{definitions.read_text(encoding='utf-8')}"
-        f"SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
-    )
+    return f"{definitions.read_text(encoding='utf-8')}SELECT * FROM (\n{statement}\n)"

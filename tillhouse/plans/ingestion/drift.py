@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.contracts.files import DRIFT_POLICY, LAYOUTS, Format, Layout
 from tillhouse.datasets import INT, MONEY, SOURCE_FILES
-from tillhouse.functions.parsing import complete_object, csv_fields, parse_json_line
+from tillhouse.functions.parsing import (
+    NUMBER_TAG,
+    STRING_TAG,
+    complete_object,
+    csv_fields,
+    parse_json_line,
+    tag_json_values,
+)
 from tillhouse.functions.predicates import array_of, map_of, matches, one_of
 from tillhouse.operators.joins import union_all
 from tillhouse.sources import SourceLike, open_source
@@ -123,22 +130,23 @@ def _bare_number_ids(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 
 def _json_records(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Each ``record`` as a map of variants, which keep their JSON types; null for a non-object."""
-    parsed = lines.where(f"dataset = '{layout.name}'").selectExpr(
-        "file_id", "dataset", f"{parse_json_line('raw_line')} AS parsed"
+    """Each ``record`` as a map of values tagged with their JSON types; null for a non-object."""
+    paged = layout.format is Format.JSON_PAGES
+    parsed = parse_json_line(tag_json_values("raw_line"), {"data": "array<string>"} if paged else None)
+    objects = (
+        lines.where(f"dataset = '{layout.name}'")
+        .selectExpr("file_id", "dataset", f"{parsed} AS parsed")
+        .selectExpr("file_id", "dataset", f"{complete_object('parsed')} AS record")
     )
-    record = complete_object("parsed")
-    if layout.format is Format.JSON_PAGES:
-        record = f"explode(try_cast({record}.data AS array<map<string, variant>>))"
-    return parsed.selectExpr("file_id", "dataset", f"{record} AS record")
+    if not paged:
+        return objects
+    elements = objects.selectExpr("file_id", "dataset", "explode(record.data) AS element")
+    return elements.selectExpr("*", "from_json(element, 'map<string, string>') AS record")
 
 
 def _record_changes(records: DataFrame, layout: Layout) -> DataFrame:
-    retyped = []
-    for name, kind in layout.types.items():
-        fitting = r"BIGINT|DOUBLE|DECIMAL.*" if kind in (INT, MONEY) else "STRING"
-        fits = matches(f"schema_of_variant(record.{name})", f"VOID|{fitting}")
-        retyped.append(f"IF(NOT {fits}, '{name}', NULL)")
+    tags = {name: NUMBER_TAG if kind in (INT, MONEY) else STRING_TAG for name, kind in layout.types.items()}
+    retyped = [f"IF(NOT startswith(record.{name}, '{tag}'), '{name}', NULL)" for name, tag in tags.items()]
     return _list_changes(
         records,
         added=f"array_except(map_keys(record), {array_of(layout.types)})",

@@ -22,7 +22,7 @@ _READ_OPTIONS = {
     "enforceSchema": "false",
     # A bare empty field is always null. Naming a Unicode non-character as the null marker keeps
     # Spark from also turning the quoted empty text "" into null.
-    "nullValue": "￿",
+    "nullValue": "\uffff",
 }
 
 

@@ -1,56 +1,76 @@
 """Real files in a landing folder, as rows of the ``source_files`` table.
 
-Senders drop files at ``<folder>/<dataset>/<yyyy-MM-dd>/<name>``. Text files are decoded as UTF-8
-and Excel workbooks become CSV, so the delivery audit, drift checks, bronze load and contracts treat
-them all alike. The files themselves are only ever read.
+Senders drop files at ``<folder>/dataset=<name>/batch_date=<yyyy-MM-dd>/<file>``, so a job that wants
+one dataset or the latest days opens no other file. Text files are decoded as UTF-8 and Excel
+workbooks become CSV; the delivery audit, drift checks, bronze load and contracts then treat them
+all alike. The files themselves are only ever read.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import SOURCE_FILES
+from tillhouse.operators.joins import union_all
 from tillhouse.sources import xlsx
+from tillhouse.storage.tables import small_frame
 
 # The workbook reader travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
-_IS_WORKBOOK = r"path RLIKE '(?i)\\.xlsx$'"
+_LANDED_SCHEMA = (
+    "path string, modificationTime timestamp, length bigint, content binary,"
+    " dataset string, batch_date date"
+)
+_WORKBOOK_NAMES = "*.[xX][lL][sS][xX]"
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below the folder, each read by one task."""
 
-    def files(names: str) -> DataFrame:
-        options = {"recursiveFileLookup": "true", "pathGlobFilter": names}
-        return spark.read.format("binaryFile").options(**options).load(folder)
+    def named(pattern: str) -> DataFrame:
+        return spark.read.load(folder, "binaryFile", _LANDED_SCHEMA, pathGlobFilter=pattern)
 
-    texts = files("*").where(f"NOT {_IS_WORKBOOK}")
-    return decode_text_files(texts).unionByName(decode_workbooks(files("*.[xX][lL][sS][xX]")))
+    files = named("*")
+    texts = decode_text_files(files.where("NOT endswith(lower(path), '.xlsx')"))
+    return union_all([texts, decode_workbooks(named(_WORKBOOK_NAMES)), _empty_files(files)])
 
 
 def decode_text_files(files: DataFrame) -> DataFrame:
-    """``(path, content)`` rows as source files; bytes that are not UTF-8 become U+FFFD."""
+    """Landed text files as source files; bytes that are not UTF-8 become U+FFFD."""
     return _describe(files.withColumn("content", F.expr("make_valid_utf8(string(content))")))
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
-    """``(path, content)`` rows of workbooks as source files; a damaged one has null content."""
-    as_csv = F.pandas_udf(lambda workbooks: workbooks.map(xlsx.workbook_as_csv), "string")
+    """Landed workbooks as source files; a damaged one has null content."""
+    # A row here is a whole file, so batching rows through Arrow would only pile up large values.
+    as_csv = F.udf(xlsx.workbook_as_csv, "string", useArrow=False)
     return _describe(files.withColumn("content", as_csv("content")))
 
 
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Files of no bytes. Spark lists them but gives them no row, and the audit must see them."""
+    listed = small_frame(files.sparkSession, [(unquote(uri),) for uri in files.inputFiles()], "path string")
+    placed = listed.selectExpr(
+        "path",
+        "regexp_extract(path, '.*/dataset=([^/]*)/') AS dataset",
+        "date(regexp_extract(path, '.*/batch_date=([^/]*)/')) AS batch_date",
+        "'' AS content",
+    )
+    return _describe(placed).join(_describe(files).select("file_id"), "file_id", "left_anti")
+
+
 def _describe(files: DataFrame) -> DataFrame:
     """A file's id is a hash of its place below the landing folder, so it never changes."""
-    day = "try_cast(split_part(path, '/', -2) AS date)"
-    misplaced = "raise_error('expected <dataset>/<yyyy-MM-dd>/<name>, found ' || path)"
+    name = "substring_index(path, '/', -1)"
     return files.selectExpr(
-        "xxhash64(substring_index(path, '/', -3)) AS file_id",
-        "split_part(path, '/', -3) AS dataset",
-        f"coalesce({day}, {misplaced}) AS batch_date",
-        "split_part(path, '/', -1) AS file_name",
+        f"xxhash64(dataset, batch_date, {name}) AS file_id",
+        "dataset",
+        "batch_date",
+        f"{name} AS file_name",
         "int(NULL) AS declared_records",
         "content",
-    ).selectExpr(*SOURCE_FILES.columns)
+    )

@@ -12,12 +12,13 @@ from tillhouse.datasets import INT, MONEY, SOURCE_FILES
 from tillhouse.functions.parsing import (
     NUMBER_TAG,
     STRING_TAG,
+    cell_named,
     complete_object,
     csv_fields,
     parse_json_line,
     tag_json_values,
 )
-from tillhouse.functions.predicates import array_of, map_of, matches, one_of
+from tillhouse.functions.predicates import array_of, literal, map_of, matches, one_of
 from tillhouse.operators.joins import union_all
 from tillhouse.sources import SourceLike, open_source
 from tillhouse.sources.lines import IS_GARBLED, data_lines, split_files, spread_lines
@@ -117,7 +118,7 @@ def _header_changes(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 def _bare_number_ids(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     ids = {layout.name: [n for n in layout.types if n.endswith("_id")] for layout in layouts}
-    value = "nullif(get(cells, int(array_position(names, name)) - 1), '')"
+    value = cell_named("name")
     return (
         spread_lines(data_lines(files))
         .selectExpr("*", f"{csv_fields('header_line')} AS names", f"{csv_fields('raw_line')} AS cells")
@@ -145,11 +146,17 @@ def _json_records(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _record_changes(records: DataFrame, layout: Layout) -> DataFrame:
-    tags = {name: NUMBER_TAG if kind in (INT, MONEY) else STRING_TAG for name, kind in layout.types.items()}
-    retyped = [f"IF(NOT startswith(record.{name}, '{tag}'), '{name}', NULL)" for name, tag in tags.items()]
+    # Reversed, so that of a name sent twice the last value counts, as it does when records are read.
+    fields = records.selectExpr(
+        "*", "reverse(map_keys(record)) AS names", "reverse(map_values(record)) AS cells"
+    )
+    retyped = []
+    for name, kind in layout.types.items():
+        tag = NUMBER_TAG if kind in (INT, MONEY) else STRING_TAG
+        retyped.append(f"IF(NOT startswith({cell_named(literal(name))}, '{tag}'), '{name}', NULL)")
     return _list_changes(
-        records,
-        added=f"array_except(map_keys(record), {array_of(layout.types)})",
-        missing=f"array_except({array_of(layout.types)}, map_keys(record))",
+        fields,
+        added=f"array_except(names, {array_of(layout.types)})",
+        missing=f"array_except({array_of(layout.types)}, names)",
         retyped=f"array_compact(array({', '.join(retyped)}))",
     )

@@ -19,7 +19,8 @@ def fill_gaps(
 
     ``series`` is already aggregated to one row per ``by`` and period, so the windows here see rows
     in proportion to the calendar, not to the data. With ``common_span``, all series run from the
-    earliest to the latest period of any of them.
+    earliest to the latest period of any of them, and a row with a null period is enough to ask for
+    a series.
     """
     step = f"INTERVAL 1 {unit}"
     own = f"OVER ({'PARTITION BY ' + ', '.join(by) if by else ''} ORDER BY {period})"
@@ -29,9 +30,10 @@ def fill_gaps(
     return (
         series.selectExpr(
             "*",
-            f"IF(lag({period}) {own} IS NULL, {first}, {period}) AS _from",
+            f"IF(row_number() {own} = 1, {first}, {period}) AS _from",
             f"coalesce(lead({period}) {own} - {step}, {last}) AS _to",
         )
+        .where("_from <= _to")
         .selectExpr("*", f"explode(sequence(_from, _to, {step})) AS _period")
         .selectExpr(
             *by,

@@ -8,11 +8,13 @@ reduced to their minimum, never gathered, so a node may have any number of them.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.storage import open_warehouse
+from tillhouse.storage import scratch_warehouse
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,17 +24,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     itself is not listed. Each pass is written to the shared checkpoint folder, which keeps plans
     short and lets the job outlive lost executors.
     """
-    scratch = open_warehouse(edges.sparkSession)
+    scratch = scratch_warehouse(edges.sparkSession)
     edges = edges.toDF("a", "b").where("a <> b")
     edges = edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
-    fingerprints = []
-    while True:
-        table = scratch.table(f"edges/{len(fingerprints)}")
-        fingerprints.append(table.write(edges, checksum="bit_xor(xxhash64(high, low))"))
-        edges = table.read()
-        if fingerprints[-1]["rows"] == 0 or fingerprints[-1] in fingerprints[:-1]:
-            return edges.toDF("node", "component")
-        edges = _small_star(_large_star(edges))
+    previous = None
+    for number in count():
+        table = scratch.table(f"edges/{number}")
+        fingerprint = table.write(edges, checksum="bit_xor(xxhash64(high, low))")
+        if fingerprint == previous:
+            break
+        previous, edges = fingerprint, _small_star(_large_star(table.read()))
+    return table.read().toDF("node", "component")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

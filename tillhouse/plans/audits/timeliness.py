@@ -11,6 +11,7 @@ from tillhouse.datasets import DELIVERED_TABLES, EXPORTS, Dataset
 from tillhouse.operators.calendar import fill_gaps
 from tillhouse.operators.joins import union_all
 from tillhouse.sources import Source, SourceLike, open_source
+from tillhouse.storage.tables import small_frame
 
 _IN_TIME = "PARTITION BY dataset ORDER BY batch_date"
 
@@ -26,9 +27,10 @@ def dataset_freshness(
     deliveries = _per_delivery(open_source(spark, source), EXPORTS, "updated_at").agg(
         F.max("batch_date").alias("delivered"), F.max("updated_at").alias("newest")
     )
+    expected = small_frame(spark, [(dataset.name,) for dataset in EXPORTS], "dataset string")
     age = "bigint(CAST(as_of AS timestamp_ntz) - newest_update)"
     return (
-        fill_gaps(deliveries, "batch_date", "day", by=["dataset"], common_span=True)
+        fill_gaps(union_all([deliveries, expected]), "batch_date", "day", by=["dataset"], common_span=True)
         .selectExpr(
             "dataset",
             "batch_date AS as_of",

@@ -101,9 +101,12 @@ def _spoil(lines: DataFrame, faults: Sequence[Fault], source: Source) -> DataFra
                     # An id that extends the greatest one is unknown however large the parent grows.
                     greatest = source.read(reference.parent).agg(F.max(reference.on[column]))
                     wrong = F.concat(greatest.scalar(), wrong)
-            changed[column] = F.when(F.expr(hits[fault.name]), wrong).otherwise(F.col(column))
-    drawn = lines.selectExpr("*", f"{ticket('order_item_id')} AS {DRAW}")
-    return drawn.withColumns({**changed, "faults": names_that_hold(hits)}).drop(DRAW)
+            changed[column] = F.when(F.col(fault.name), wrong).otherwise(F.col(column))
+    drawn = lines.selectExpr(
+        "*", f"{ticket('order_item_id')} AS {DRAW}", *(f"{hit} AS {name}" for name, hit in hits.items())
+    )
+    listed = names_that_hold({name: name for name in hits})
+    return drawn.withColumns({**changed, "faults": listed}).drop(DRAW, *hits)
 
 
 def _entries(lines: DataFrame, names: str) -> DataFrame:

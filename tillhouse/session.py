@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,11 +13,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 T = TypeVar("T")
 
+SETTINGS_LOCK = threading.RLock()
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loads and micro-batches repeat the same plans, whose compiled code should stay at hand.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows plan building several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -36,7 +42,10 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put back what was there."""
+    """Apply SQL settings for the length of a block, then put back what was there.
+
+    All threads of a session share its settings; hold ``SETTINGS_LOCK`` where they might compete.
+    """
     before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
@@ -56,7 +65,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     The lineage stays, so blocks lost with an executor are simply computed again.
     """
-    rows.persist()
+    # Without this setting a cache keeps all shuffle partitions, and each becomes a small file.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with SETTINGS_LOCK, session_settings(rows.sparkSession, coalescing):
+        rows.persist()
     try:
         yield rows
     finally:

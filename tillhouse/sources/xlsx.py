@@ -10,6 +10,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import cache
 from xml.etree import ElementTree
 
 # The built-in number formats of Office Open XML that show a date or a time.
@@ -42,7 +43,7 @@ def workbook_as_csv(content: bytes | None) -> str | None:
                 text.write("\n" * (number - written - 1))
                 width, written = width or max(cells) + 1, number
                 columns = range(max(width, max(cells) + 1))
-                writer.writerow(re.sub(r"[\r\n]+", " ", cells.get(i, "")) for i in columns)
+                writer.writerow([cells.get(i, "").replace("\r", "").replace("\n", " ") for i in columns])
     except _DAMAGE:
         return None
     return text.getvalue()
@@ -52,13 +53,15 @@ class _Workbook:
     def __init__(self, archive: zipfile.ZipFile):
         self.archive = archive
         book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+        self.namespace = book.tag.removesuffix("workbook")
         links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
         targets = {link.get("Id"): link.get("Target") for link in links}
         first_sheet = targets[book.findall("{*}sheets/{*}sheet")[0].get(_RELATIONSHIP_ID)]
         self.sheet = posixpath.join("/xl", first_sheet).lstrip("/")
         since_1904 = any(p.get("date1904") in ("1", "true") for p in book.findall("{*}workbookPr"))
         self.epoch = datetime(1904, 1, 1) if since_1904 else datetime(1899, 12, 30)
-        self.strings = [_rich_text(item) for item in self._optional("xl/sharedStrings.xml")]
+        self.strings = [self._rich_text(item) for item in self._optional("xl/sharedStrings.xml")]
+        self.date_text = cache(self._date_text)
         self.date_styles = _date_styles(self._optional("xl/styles.xml"))
 
     def _optional(self, part: str) -> ElementTree.Element:
@@ -67,13 +70,13 @@ class _Workbook:
 
     def rows(self) -> Iterator[tuple[int, dict[int, str]]]:
         """Each non-empty row's number, from 1, with its non-empty cells by column, from 0."""
-        number = 0
+        number, row_tag = 0, self.namespace + "row"
         with self.archive.open(self.sheet) as sheet:
             for _, row in ElementTree.iterparse(sheet):
-                if not row.tag.endswith("}row"):
+                if row.tag != row_tag:
                     continue
                 number, column, cells = int(row.get("r", number + 1)), -1, {}
-                for cell in row.findall("{*}c"):
+                for cell in row:
                     column = _column_of(cell.get("r")) if cell.get("r") else column + 1
                     if value := self._text_of(cell):
                         cells[column] = value
@@ -82,21 +85,25 @@ class _Workbook:
                     yield number, cells
 
     def _text_of(self, cell: ElementTree.Element) -> str:
-        kind, value = cell.get("t", "n"), cell.findtext("{*}v", "")
+        kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join(map(_rich_text, cell.findall("{*}is")))
+            return "".join(map(self._rich_text, cell))
+        value = cell.findtext(self.namespace + "v", "")
         if not value or kind not in ("s", "n"):
             return value
         if kind == "s":
             return self.strings[int(value)]
         if int(cell.get("s", 0)) in self.date_styles:
-            moment = self.epoch + timedelta(seconds=round(float(value) * 86_400))
-            return moment.isoformat(" ").removesuffix(" 00:00:00")
+            return self.date_text(value)
         return f"{float(value):.15g}"
 
+    def _date_text(self, days: str) -> str:
+        moment = self.epoch + timedelta(seconds=round(float(days) * 86_400))
+        return moment.isoformat(" ").removesuffix(" 00:00:00")
 
-def _rich_text(item: ElementTree.Element) -> str:
-    return "".join(run.text or "" for run in [*item.findall("{*}t"), *item.findall("{*}r/{*}t")])
+    def _rich_text(self, item: ElementTree.Element) -> str:
+        runs = item.findall(self.namespace + "r") or [item]
+        return "".join([run.findtext(self.namespace + "t", "") for run in runs])
 
 
 def _column_of(reference: str) -> int:

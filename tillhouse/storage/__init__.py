@@ -2,7 +2,7 @@
 
 from tillhouse.storage.runlog import RunLog
 from tillhouse.storage.tables import AppendTable, KeyedTable, Table
-from tillhouse.storage.warehouse import Warehouse, WarehouseLike, open_warehouse, stage
+from tillhouse.storage.warehouse import Warehouse, WarehouseLike, open_warehouse, scratch_warehouse, stage
 
 __all__ = [
     "AppendTable",
@@ -12,5 +12,6 @@ __all__ = [
     "Warehouse",
     "WarehouseLike",
     "open_warehouse",
+    "scratch_warehouse",
     "stage",
 ]

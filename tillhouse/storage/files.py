@@ -21,6 +21,13 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._hadoop_path(self.path))
 
+    def create_temporary(self) -> str:
+        """Make a new, uniquely named subfolder that lasts until the application ends."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._child(name))
+        self._fs.deleteOnExit(self._child(name))
+        return f"{self.path}/{name}"
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.storage.files import Folder
 from tillhouse.storage.runlog import RunLog
 from tillhouse.storage.tables import AppendTable, KeyedTable, Table
 
@@ -61,6 +62,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """A new folder in the shared checkpoint folder, which is removed when the application ends."""
+    return Warehouse(spark, Folder(spark, shared_folder(spark)).create_temporary())
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, and continue from that copy."""
-    return open_warehouse(rows.sparkSession).table("staged").save(rows)
+    return scratch_warehouse(rows.sparkSession).table("staged").save(rows)

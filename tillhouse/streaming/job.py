@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.datasets import Dataset
 from tillhouse.operators.joins import union_all
-from tillhouse.session import run_together, session_settings
+from tillhouse.session import SETTINGS_LOCK, run_together, session_settings
 from tillhouse.sources import Source
 from tillhouse.sources.deliveries import delivered
 from tillhouse.storage import Warehouse
@@ -33,6 +33,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost one more read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _BATCH_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")
 
@@ -90,7 +92,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.home.path("checkpoint"))
             .foreachBatch(self._store_once)
         )
-        with session_settings(self.spark, settings):
+        with SETTINGS_LOCK, session_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, state_partitions: int | None = None) -> None:
@@ -137,7 +139,8 @@ class StreamJob(ABC):
             rows.write.format("noop").mode("overwrite").save()
             return
         # A stream's session has adaptive execution turned off. Storing is batch work that needs it.
-        adaptive = {name: self.spark.conf.get(name) for name in _BATCH_SETTINGS}
+        with SETTINGS_LOCK:
+            adaptive = {name: self.spark.conf.get(name) for name in _BATCH_SETTINGS}
         with session_settings(rows.sparkSession, adaptive):
             self.batch_log.commit(batch, **self.store(rows, batch))
 

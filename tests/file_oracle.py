@@ -49,8 +49,10 @@ def sent_records(file: dict, layout: Layout) -> Iterator[tuple[int, int, dict |
             continue
         if names:
             cells = fields(line)
-            fits = len(cells) == len(names)
-            yield line_no, 1, {name: cells[names.index(name)] or None for name in names} if fits else "malformed"
+            if len(cells) == len(names):
+                yield line_no, 1, {name: cells[names.index(name)] or None for name in names}
+            else:
+                yield line_no, 0, "malformed"
         elif (value := json_object(line)) is None:
             yield line_no, 0, "malformed"
         elif layout.format is Format.JSON_LINES:

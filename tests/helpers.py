@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import datasets as d
+from tillhouse.jobs import JOBS
 from tillhouse.plain_sql import plain_sql
 from tillhouse.storage import RunLog
 
@@ -73,6 +74,10 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def silver_job(dataset: d.Dataset) -> Callable:
+    return JOBS["silver_orders" if dataset == d.ORDER_HEADERS else f"silver_{dataset.name}"]
+
+
 def assert_matches_plain_sql(result: DataFrame | pa.Table, job: Callable, folder: str) -> None:
     """Same columns, types and rows; only doubles may differ, by rounding."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result

@@ -7,7 +7,7 @@ null passes, so a null value is reported once, as ``missing``, and not by every
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -49,7 +49,12 @@ class Contract:
     rules: Mapping[str, str]
     optional: tuple[str, ...] = ()
     references: tuple[Reference, ...] = ()
-    coded: Mapping[str, str] | None = None
+    coded: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def reasons(self) -> list[str]:
+        """Every reason code that :meth:`check` can give."""
+        return sorted(["missing", *self.rules, *self.coded])
 
     @property
     def parent_rules(self) -> list[str]:

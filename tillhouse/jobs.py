@@ -48,6 +48,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         dirty_copies.inject_campaign_faults,
         dirty_copies.inject_campaign_customer_faults,
         scoring.score_checks_against_faults,
+        scoring.fault_detection_recall,
     ],
     "Ingestion": [
         delivery_audit.source_delivery_audit,
@@ -93,11 +94,14 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         profiles.column_profile,
         profiles.value_distribution_check,
         profiles.quality_scorecard,
+        profiles.contract_violations,
         timeliness.dataset_freshness,
         timeliness.batch_volume_anomalies,
         consistency.reference_cascade,
         consistency.order_reconciliation,
         consistency.payment_status_matrix,
+        consistency.shipment_status_matrix,
+        consistency.product_price_audit,
         order_lines.order_line_catalog_audit,
         order_lines.line_amount_outliers,
     ],

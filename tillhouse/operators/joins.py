@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup(
@@ -25,9 +26,22 @@ def lookup(
     mismatched = [key for key in keys if left_types[key] != right_types[key]]
     if mismatched:
         raise TypeError(f"join keys {mismatched} must have the same type on both sides")
-    route = f"xxhash64({', '.join(keys)}) AS _route"
-    joined = rows.selectExpr("*", route).join(table.selectExpr("*", route), ["_route", *keys], how)
-    return joined.drop("_route")
+    theirs = {key: f"_their_{key}" for key in keys}
+    same_hash = f"hash({', '.join(keys)}) = hash({', '.join(theirs.values())})"
+    condition = " AND ".join([same_hash, *(f"{ours} = {other}" for ours, other in theirs.items())])
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """Compute the table now and mark it for broadcast if it is small; else leave it as it is.
+
+    Spark cannot foresee that an aggregate of a large table is tiny, and would shuffle the other side
+    of a join before finding out.
+    """
+    first_rows = table.limit(max_rows + 1).toArrow()
+    if first_rows.num_rows > max_rows:
+        return table
+    return F.broadcast(table.sparkSession.createDataFrame(first_rows, table.schema))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

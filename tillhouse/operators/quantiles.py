@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 
 # Bands per factor of e. All of decimal(18,2) fits in under 80,000 bands, each 0.1 percent wide.
 BANDS_PER_E = 1024
@@ -42,7 +42,7 @@ def exact_quantiles(
         .drop("n")
     )
     return (
-        lookup(banded, wanted_bands, [group, "band"], "inner")
+        lookup(banded, broadcast_if_small(wanted_bands), [group, "band"], "inner")
         .groupBy(group, "band", "amount", *fractions)
         .agg(F.expr("count(*) AS n"))
         .selectExpr("*", f"sum(n) OVER (PARTITION BY {group}, band ORDER BY amount) AS reached")

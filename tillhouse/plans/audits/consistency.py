@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import datasets as d
 from tillhouse.functions.columns import names_that_hold
-from tillhouse.functions.predicates import differs, one_of
+from tillhouse.functions.predicates import differs, map_of, one_of
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.sources import Source, SourceLike, open_source
 
@@ -136,3 +136,43 @@ def payment_status_matrix(spark: SparkSession, source: SourceLike) -> DataFrame:
             "count AS payment_count",
         )
     )
+
+
+def shipment_status_matrix(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Shipments counted by their order's status, their own, and whether they have a delivery date.
+
+    A shipment ``conforms`` if it has the status that its order calls for, and a delivery date exactly
+    when that is DELIVERED. Pending and cancelled orders call for no shipment at all.
+    """
+    source = open_source(spark, source)
+    shipments = source.current(d.SHIPMENTS, "order_id", "shipment_status", "actual_delivery_date")
+    orders = source.current(d.ORDER_HEADERS, "order_id", "order_status").where(
+        one_of("order_status", d.ORDER_STATUSES)
+    )
+    cell = ("order_status", "shipment_status", "has_delivery_date")
+    expected = f"try_element_at({map_of(d.SHIPMENT_STATUS_OF_ORDER)}, order_status)"
+    conforms = "shipment_status = expected_status AND has_delivery_date = (shipment_status = 'DELIVERED')"
+    return (
+        lookup(shipments, orders, "order_id", "inner")
+        .selectExpr("*", "actual_delivery_date IS NOT NULL AS has_delivery_date")
+        .groupBy(*cell)
+        .count()
+        .selectExpr("*", f"{expected} AS expected_status")
+        .selectExpr(*cell, "expected_status", f"({conforms}) IS TRUE AS conforms", "count AS shipment_count")
+    )
+
+
+def product_price_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Products whose current list price is outside the catalogue's range for their category."""
+    source = open_source(spark, source)
+    products = source.current(d.PRODUCTS, "product_id", "category", "product_status", "unit_price")
+    ranges = (
+        source.read(d.PRODUCT_CATALOG)
+        .groupBy("category")
+        .agg(F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"))
+    )
+    return (
+        lookup(products, ranges, "category", "inner")
+        .where("unit_price NOT BETWEEN min_price AND max_price")
+        .selectExpr("*", "IF(unit_price < min_price, 'low', 'high') AS side")
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.datasets import ORDER_ITEMS, PRODUCT_CATALOG, PRODUCTS
 from tillhouse.functions.columns import names_that_hold, or_unknown
 from tillhouse.operators.as_of import join_as_of
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.operators.versions import current_rows
 from tillhouse.sources import SourceLike, open_source
@@ -81,7 +81,7 @@ def line_amount_outliers(
     side = f"""CASE WHEN q1 - total_price > {fence} * (q3 - q1) THEN 'low'
                     WHEN total_price - q3 > {fence} * (q3 - q1) THEN 'high' END AS side"""
     return (
-        lookup(lines, quartiles, "category", "inner")
+        lookup(lines, broadcast_if_small(quartiles), "category", "inner")
         .selectExpr(*lines.columns, "q1", "q3", side)
         .where("side IS NOT NULL")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import datasets as d
+from tillhouse.contracts.exports import ALL_CONTRACTS, Contract
 from tillhouse.functions.columns import month_start, or_zero, ratio
 from tillhouse.functions.predicates import REVERSED, any_null, any_of, one_of, unlisted
 from tillhouse.operators.copies import count_copies
@@ -147,6 +148,34 @@ def quality_scorecard(
     return warehouse.table(f"quality/scorecard/run_id={run_id}").save(scorecard)
 
 
+def contract_violations(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """How many rows break each rule of each table's contract, zeros included.
+
+    This is a dry run of the silver layer that stores nothing. ``sole_violations`` counts the rows
+    that break only that rule, which is what repairing its cause would win back.
+    """
+    source = open_source(spark, source)
+    counted = union_all(_violations_per_rule(source, contract) for contract in ALL_CONTRACTS)
+    return counted.withColumn("violation_share", ratio("violations", "row_count"))
+
+
+def _violations_per_rule(source: Source, contract: Contract) -> DataFrame:
+    per_rule = ", ".join(
+        f"""struct('{rule}' AS rule,
+                   coalesce(sum(count), 0) AS row_count,
+                   coalesce(sum(IF(find_in_set('{rule}', reasons) > 0, count, 0)), 0) AS violations,
+                   coalesce(sum(IF(reasons = '{rule}', count, 0)), 0) AS sole_violations)"""
+        for rule in contract.reasons
+    )
+    return (
+        contract.check(source.read(contract.dataset), source)
+        .groupBy("reasons")
+        .count()
+        .selectExpr(f"array({per_rule}) AS rules")
+        .selectExpr(f"'{contract.dataset.name}' AS dataset", "inline(rules)")
+    )
+
+
 def _monthly_checks(source: Source, dataset: d.Dataset, codes: CodeLists) -> DataFrame:
     rows = count_copies(source.read(dataset))
     conditions = {

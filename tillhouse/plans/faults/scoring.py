@@ -3,30 +3,56 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.contracts import exports as contracts
-from tillhouse.datasets import ORDER_ITEMS
+from tillhouse.datasets import EXPORTS, ORDER_ITEMS
 from tillhouse.functions.columns import names_that_hold, ratio
 from tillhouse.functions.predicates import literal
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.sampling import ticket
 from tillhouse.operators.validation import validate
-from tillhouse.plans.faults.catalog import ORDER_ITEM_FAULTS
+from tillhouse.operators.versions import current_rows
+from tillhouse.plans.faults.catalog import ORDER_ITEM_FAULTS, configured_faults
 from tillhouse.plans.faults.effects import DRAW
-from tillhouse.plans.faults.injector import Fault
+from tillhouse.plans.faults.injector import DEFAULT_SEED, Fault, inject_faults
+from tillhouse.session import run_together
 from tillhouse.sources import Source, SourceLike, open_source
 from tillhouse.storage import WarehouseLike, open_warehouse
 from tillhouse.storage.tables import small_frame
 
-# Each order line fault with the rule of the order line contract that is meant to catch it.
+# Each standard fault that changes a row, with the contract rule that is meant to catch it.
 CATCHING_RULE = {
+    "null_email": "missing",
+    "invalid_email_format": "bad_email",
+    "invalid_phone": "bad_phone",
+    "timestamp_reversal": "reversed",
+    "null_unit_price": "missing",
+    "invalid_discount": "bad_discount",
+    "invalid_category_combo": "bad_pair",
+    "invalid_status": "bad_status",
+    "null_customer_id": "missing",
+    "invalid_order_status": "bad_status",
+    "negative_total_amount": "nonpositive_total",
     "invalid_product_id": "orphan_product",
     "invalid_order_id": "orphan_order",
     "zero_negative_quantity": "nonpositive_quantity",
     "incorrect_total_price": "line_mismatch",
+    "amount_mismatch": "amount_mismatch",
+    "invalid_payment_status": "bad_status",
+    "null_payment_method": "missing",
+    "invalid_date_sequence": "date_order",
+    "invalid_shipment_status": "bad_status",
+    "missing_delivered_date": "delivered_without_date",
+    "invalid_date_range": "end_before_start",
+    "invalid_budget": "nonpositive_budget",
+    "invalid_campaign_id": "orphan_campaign",
+    "invalid_customer_id": "orphan_customer",
+    "invalid_conversion_date": "converted_before_target",
+    "false_converted_with_date": "unconverted_with_date",
 }
 
 _REFERENCES = contracts.ORDER_ITEMS.references
@@ -48,11 +74,45 @@ def score_checks_against_faults(
     source, warehouse = open_source(spark, source), open_warehouse(spark, warehouse)
     faults = [fault for fault in ORDER_ITEM_FAULTS if fault.name in CATCHING_RULE]
     ledger = warehouse.table("scoring/ledger").save(_spoil(_clean_lines(source), faults, source))
-    checks = {fault: contracts.ORDER_ITEMS.rules[rule] for fault, rule in CATCHING_RULE.items()}
+    checks = {fault.name: contracts.ORDER_ITEMS.rules[CATCHING_RULE[fault.name]] for fault in faults}
     checked = validate(ledger.drop("faults"), checks, _REFERENCES, source.read)
     return score(_entries(ledger, "faults"), _entries(checked, "reasons"), list(checks))
 
 
+def fault_detection_recall(spark: SparkSession, source: SourceLike, seed: int = DEFAULT_SEED) -> DataFrame:
+    """For each standard fault of each export, how many of its victims the contracts catch.
+
+    The faults go into the rows that silver would keep, so every finding is due to them. A row is
+    ``caught`` if it breaks the ``rule`` meant for its fault, or for a copy, if its key repeats. It is
+    ``kept_out`` if any check objects to it; a fault that a later one overwrote is only that.
+    """
+    source = open_source(spark, source)
+    exported = {dataset.name for dataset in EXPORTS}
+    trials = [partial(_trial, source, c, seed) for c in contracts.ALL_CONTRACTS if c.dataset.name in exported]
+    return union_all(run_together(spark, *trials)).withColumn("recall", ratio("caught", "injected"))
+
+
+def _trial(source: Source, contract: contracts.Contract, seed: int) -> DataFrame:
+    dataset = contract.dataset
+    clean = current_rows(contract.check(source.read(dataset), source).where("reasons = ''"), dataset)
+    faults = configured_faults(dataset, source, None)
+    dirty = inject_faults(clean, faults, seed)
+    repeated = dirty.groupBy(*dataset.key).count().where("count > 1")
+    victims = lookup(contract.check(dirty.where("faults <> ''"), source), repeated, dataset.key)
+    tallies = []
+    for fault in faults:
+        rule = CATCHING_RULE[fault.name] if fault.changes else "repeated_key"
+        hit = f"find_in_set('{fault.name}', faults) > 0"
+        caught = f"find_in_set('{rule}', reasons) > 0" if fault.changes else "count > 1"
+        tallies.append(
+            f"""struct('{fault.name}' AS fault, '{rule}' AS rule, count_if({hit}) AS injected,
+                       count_if({hit} AND {caught}) AS caught,
+                       count_if({hit} AND ({caught} OR reasons <> '')) AS kept_out)"""
+        )
+    tallied = victims.selectExpr(f"array({', '.join(tallies)}) AS faults")
+    return tallied.selectExpr(f"'{dataset.name}' AS dataset", "inline(faults)")
+
+
 def score(injected: DataFrame, flagged: DataFrame, faults: Sequence[str]) -> DataFrame:
     """Compare two sets of ``(record_id, fault)`` entries, giving a row for each of ``faults``."""
     entries = [

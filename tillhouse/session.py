@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With few partitions, even a key with a third of all rows stays below the default factor of 5.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loads and micro-batches repeat the same plans, whose compiled code should stay at hand.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -61,7 +63,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several writes use them.
+    """Compute ``rows`` once, now, and keep them on the executors while several writes use them.
 
     The lineage stays, so blocks lost with an executor are simply computed again.
     """
@@ -70,6 +72,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     with SETTINGS_LOCK, session_settings(rows.sparkSession, coalescing):
         rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

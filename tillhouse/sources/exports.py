@@ -18,7 +18,7 @@ from tillhouse.storage.files import Folder
 LANDING_FOLDER = "landing"
 
 # Identifies a row of a Parquet table by its file and its place in that file.
-PARQUET_ROW_ID = "xxhash64(_metadata.file_path, _metadata.row_index)"
+PARQUET_ROW_ID = "xxhash64(_metadata.file_path) ^ _metadata.row_index"
 
 
 class Source(ABC):

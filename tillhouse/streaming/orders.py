@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.contracts import exports as contracts
 from tillhouse.datasets import ORDER_HEADERS
 from tillhouse.functions.predicates import literal
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.session import run_together
 from tillhouse.sources import Source, SourceLike, open_source
 from tillhouse.storage import Warehouse, WarehouseLike, open_warehouse
@@ -62,7 +62,8 @@ class LateOrders(StreamJob):
         self.tolerance = tolerance
         self.late = self.home.append_table("late", f"{ORDER_HEADERS.schema}, frontier timestamp_ntz")
         self.counts = self.home.append_table(
-            "counts", "event_date date, timely_rows bigint, late_rows bigint, max_delay_days int"
+            "counts",
+            "event_date date, timely_rows bigint, late_rows bigint, max_delay_days int, newest timestamp_ntz",
         )
 
     def transform(self, orders: DataFrame) -> DataFrame:
@@ -77,21 +78,21 @@ class LateOrders(StreamJob):
             .selectExpr("batch_date", f"greatest(max(newest) OVER ({days_before}), {reached}) AS frontier")
         )
         limit = f"frontier - INTERVAL {self.tolerance.total_seconds()} SECONDS"
-        judged = lookup(rows, frontiers, "batch_date").selectExpr(
+        judged = lookup(rows, broadcast_if_small(frontiers), "batch_date").selectExpr(
             "*", "date(updated_at) AS event_date", f"(updated_at < {limit}) IS TRUE AS is_late"
         )
         counts = judged.groupBy("event_date").agg(
             F.expr("count_if(NOT is_late) AS timely_rows"),
             F.expr("count_if(is_late) AS late_rows"),
             F.expr("max(IF(is_late, datediff(batch_date, event_date), NULL)) AS max_delay_days"),
+            F.max("updated_at").alias("newest"),
         )
-        late, _, (frontier,) = run_together(
+        late, counted = run_together(
             self.spark,
             partial(self.late.write, batch, judged.where("is_late")),
-            partial(self.counts.write, batch, counts),
-            rows.selectExpr(f"greatest(max(updated_at), {reached})").first,
+            partial(self.counts.write, batch, counts, frontier=f"greatest(max(newest), {reached})"),
         )
-        return {"late_rows": late["rows"], "frontier": frontier}
+        return {"late_rows": late["rows"], "frontier": counted["frontier"]}
 
     def result(self) -> DataFrame:
         return (

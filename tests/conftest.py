@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tests import hostile
-from tests.helpers import write_tables
+from tests.helpers import in_background, selected_parameters, write_tables
 from tillhouse.datasets import ALL_DATASETS
+from tillhouse.operators.ordered import MIN_CHUNK_ROWS_SETTING
 from tillhouse.session import build_session
 from tillhouse.storage import Warehouse
 
@@ -45,6 +48,12 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    """Enough rows for estimates to be inexact and for models to learn."""
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def hostile_dir(tmp_path_factory) -> str:
     """Tables made of edge cases; see :mod:`tests.hostile`."""
@@ -56,3 +65,33 @@ def empty_dir(tmp_path_factory) -> str:
     """The lookups, and no rows in any other table."""
     tables = {dataset: [] for dataset in ALL_DATASETS} | hostile.LOOKUPS
     return write_tables(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture
+def folder(request, tables: str) -> str:
+    """The input folder that the test's parameter ``tables`` names."""
+    return request.getfixturevalue(tables)
+
+
+@pytest.fixture
+def result(pending_results, job, tables: str) -> pa.Table:
+    """What the test's parameter ``job`` returns for that folder."""
+    return pending_results[job, tables].result()
+
+
+@pytest.fixture(scope="session", autouse=True)
+def pending_results(request, spark):
+    """Start the jobs of all selected tests that ask for ``result``, so they run while other tests do."""
+
+    def run(job, folder: str, tiny_chunks: bool) -> pa.Table:
+        session = spark.newSession()
+        if tiny_chunks:
+            session.conf.set(MIN_CHUNK_ROWS_SETTING, "16")
+        return job(session, folder).toArrow()
+
+    actions = {
+        (job, tables): partial(run, job, request.getfixturevalue(tables), tiny_chunks=tables == "hostile_dir")
+        for job, tables in selected_parameters(request, "result", "job", "tables")
+    }
+    with in_background(actions) as futures:
+        yield futures

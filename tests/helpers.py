@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -54,17 +54,14 @@ def read_table(folder: str, dataset: d.Dataset) -> list[dict]:
     return pq.read_table(f"{folder}/{dataset.name}.parquet").to_pylist()
 
 
-def records(result: DataFrame) -> list[dict]:
-    return result.toArrow().to_pylist()
+def records(result: DataFrame | pa.Table) -> list[dict]:
+    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
 
-def tuples(result: DataFrame | pa.Table | Iterable[dict]) -> Counter:
+def tuples(result: DataFrame | pa.Table | list[dict]) -> Counter:
     """The rows as a multiset of tuples."""
-    if isinstance(result, DataFrame):
-        result = result.toArrow()
-    if isinstance(result, pa.Table):
-        result = result.to_pylist()
-    return Counter(tuple(row.values()) for row in result)
+    rows = result if isinstance(result, list) else records(result)
+    return Counter(tuple(row.values()) for row in rows)
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:
@@ -109,13 +106,9 @@ def in_background(actions: Mapping[Hashable, Callable]) -> Iterator[dict[Hashabl
         pool.shutdown(cancel_futures=True)
 
 
-def selected_parameters(request: pytest.FixtureRequest, *names: str) -> list[tuple]:
-    """The given parameters of those tests that are going to run and that use the asking fixture."""
-    users = [
-        item
-        for item in request.session.items
-        if item.module is request.module and request.fixturename in item.fixturenames
-    ]
+def selected_parameters(request: pytest.FixtureRequest, fixture: str, *names: str) -> list[tuple]:
+    """The named parameters of those tests that are going to run and that use the fixture."""
+    users = [item for item in request.session.items if fixture in item.fixturenames]
     return list(dict.fromkeys(tuple(item.callspec.params[name] for name in names) for item in users))
 
 

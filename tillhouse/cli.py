@@ -12,12 +12,12 @@ from datetime import date
 from decimal import Decimal
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import JOBS, JOBS_BY_AREA
 from tillhouse.plans.daily_run import platform_daily_run
 from tillhouse.plans.ingestion.external import extract_database
-from tillhouse.session import build_session
+from tillhouse.session import build_session, size_shuffles
 from tillhouse.sources import FolderSource
 from tillhouse.sources.csv_tables import write_csv
 
@@ -32,14 +32,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     options = _job_options(parser, args) if args.command == "run" else {}
     spark = build_session(args.master)
-    if args.command == "run":
-        source = FolderSource(spark, args.source, suffix="_dirty" if args.dirty else "")
-        result = JOBS[args.job](spark, source, **options)
-    elif args.command == "daily":
-        result = platform_daily_run(spark, args.source, args.warehouse, runs=[args.until])
-    else:
-        result = extract_database(spark, warehouse=args.warehouse)
-    _deliver(result, args.output, args.rows)
+    _deliver(_run(spark, args, options), args.output, args.rows)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace, options: dict[str, Any]) -> DataFrame:
+    if args.command == "extract":
+        return extract_database(spark, warehouse=args.warehouse)
+    source = FolderSource(spark, args.source, suffix="_dirty" if args.dirty else "")
+    size_shuffles(spark, source.folder.size())
+    if args.command == "daily":
+        return platform_daily_run(spark, source, args.warehouse, runs=[args.until])
+    return JOBS[args.job](spark, source, **options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -47,16 +50,17 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--master", help="Spark master; by default that of spark-submit")
     common.add_argument("--output", help="write the result here, as CSV if the name ends in .csv")
     common.add_argument("--rows", type=int, default=200, help="rows to print without --output")
+    reading = argparse.ArgumentParser(add_help=False, parents=[common])
+    reading.add_argument("--source", required=True, help="folder with the input tables")
+    reading.add_argument("--dirty", action="store_true", help="read <table>_dirty where there is one")
 
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every job and what it does")
 
-    run = commands.add_parser("run", parents=[common], help="run one job")
+    run = commands.add_parser("run", parents=[reading], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("--source", required=True, help="folder with the input tables")
     run.add_argument("--warehouse", help="folder for the job's tables and logs")
-    run.add_argument("--dirty", action="store_true", help="read <table>_dirty where there is one")
     run.add_argument(
         "--set",
         action="append",
@@ -65,8 +69,7 @@ def _parser() -> argparse.ArgumentParser:
         help="a further argument of the job, as JSON, a date or plain text",
     )
 
-    daily = commands.add_parser("daily", parents=[common], help="load new deliveries up to gold")
-    daily.add_argument("--source", required=True)
+    daily = commands.add_parser("daily", parents=[reading], help="load new deliveries up to gold")
     daily.add_argument("--warehouse", required=True)
     daily.add_argument("--until", type=date.fromisoformat, help="last delivery day to load")
 

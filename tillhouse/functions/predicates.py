@@ -7,6 +7,7 @@ mentions nulls exist for the checks in which a null must count.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from string import ascii_lowercase, ascii_uppercase
 
@@ -21,7 +22,8 @@ def literal(value: str | int | float | bool | None) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark would take an unescaped ${name} for a variable, even inside a string.
+        return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", value) + "'"
     return str(value)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.storage import scratch_warehouse
+
 BLOCK_ROWS = 20_000
 
 
@@ -13,18 +15,32 @@ def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.expr(f"count(*) AS {name}"))
 
 
-def number_copies(rows: DataFrame, name: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The same rows, with identical ones numbered from 1.
+def with_content_ids(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The same rows, each with an ``_id`` hashed from its content and its number among its copies.
 
-    Copies are counted rather than sorted, and then written out again. A row with very many copies
-    is written out in blocks that are spread over the cluster.
+    Copies are counted rather than sorted, and then written out again to the shared folder, so later
+    passes can read the ids alone. A row's copies beyond the first block are spread over the cluster.
     """
-    counted = count_copies(rows, "_copies")
-    few = counted.where(f"_copies <= {block_rows}").selectExpr("*", "1L AS _first")
-    many = (
-        counted.where(f"_copies > {block_rows}")
-        .selectExpr("*", f"explode(sequence(1L, _copies, {block_rows}L)) AS _first")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", *rows.columns)
-    )
-    numbers = f"sequence(_first, least(_first + {block_rows} - 1, _copies))"
-    return few.unionByName(many).selectExpr(*rows.columns, f"explode({numbers}) AS {name}")
+    columns = rows.columns
+    # Hashing skips nulls, so the null pattern is hashed too: (x, null) must differ from (null, x).
+    content = ", ".join([*columns, *(f"{name} IS NULL" for name in columns)])
+
+    def copies_in(blocks: DataFrame) -> DataFrame:
+        numbers = f"sequence(_first, least(_first + {block_rows} - 1, _copies))"
+        numbered = blocks.selectExpr("*", f"explode({numbers}) AS _number")
+        return numbered.selectExpr(*columns, "_copies", "_number", f"xxhash64({content}, _number) AS _id")
+
+    scratch = scratch_warehouse(rows.sparkSession)
+    first_blocks = scratch.table("first_blocks")
+    counted = count_copies(rows, "_copies").selectExpr("*", "1L AS _first")
+    written = first_blocks.write(copies_in(counted), overflows=f"bool_or(_copies > {block_rows})")
+    identified = first_blocks.read()
+    if written["overflows"]:
+        further_blocks = (
+            identified.where(f"_copies > {block_rows} AND _number = 1")
+            .selectExpr(*columns, "_copies", f"explode(sequence(1L, _copies, {block_rows}L)) AS _first")
+            .where("_first > 1")
+            .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        )
+        identified = identified.unionByName(scratch.table("further_blocks").save(copies_in(further_blocks)))
+    return identified.drop("_copies", "_number")

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.predicates import literal
-from tillhouse.operators.copies import number_copies
+from tillhouse.operators.copies import with_content_ids
 from tillhouse.operators.sampling import Lottery, highest_winning_tickets, ticket
 from tillhouse.plans.faults.effects import DRAW, Changes
-from tillhouse.storage import stage
 
 DEFAULT_SEED = 141
 
@@ -46,17 +45,13 @@ def inject_faults(rows: DataFrame, faults: Sequence[Fault], seed: int = DEFAULT_
     that hit the row or the row it was copied from. Choices depend only on the seed and on the
     rows' content, so neither row order, partitioning nor retried tasks change them.
     """
-    columns = rows.columns
-    # Hashing skips nulls, so the null pattern is hashed too: (x, null) must differ from (null, x).
-    content = ", ".join([*columns, *(f"{name} IS NULL" for name in columns), "_copy_no"])
-    identified = number_copies(rows, "_copy_no").selectExpr(*columns, f"xxhash64({content}) AS _id")
-    dirty = stage(identified).selectExpr("*", "false AS is_copy", "string(NULL) AS faults")
+    dirty = with_content_ids(rows).selectExpr("*", "false AS is_copy", "string(NULL) AS faults")
     for group in _independent_runs(faults):
         lotteries = [Lottery(_ticket(fault, seed), fault.hits) for fault in group]
         for fault, limit in zip(group, highest_winning_tickets(dirty, lotteries)):
             hit = f"{_ticket(fault, seed)} <= {limit}"
             dirty = _change(dirty, fault, hit, seed) if fault.changes else _copy(dirty, fault, hit)
-    return dirty.selectExpr(*columns, "is_copy", "coalesce(faults, '') AS faults")
+    return dirty.selectExpr(*rows.columns, "is_copy", "coalesce(faults, '') AS faults")
 
 
 def _independent_runs(faults: Sequence[Fault]) -> Iterator[list[Fault]]:

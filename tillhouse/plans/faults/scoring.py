@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.contracts import exports as contracts
@@ -150,23 +150,22 @@ def _spoil(lines: DataFrame, faults: Sequence[Fault], source: Source) -> DataFra
 
     Any engine can repeat that choice, and a line keeps its faults when other lines come and go.
     """
-    hits, changed = {}, {}
+    draws = [f"{ticket('order_item_id')} AS {DRAW}"]
+    changed = {"faults": names_that_hold({fault.name: fault.name for fault in faults})}
     for fault in faults:
         digest = f"md5(concat({literal(fault.name + '|')}, order_item_id))"
-        hits[fault.name] = f"left({digest}, 8) < '{int(fault.rate * 2**32):08x}'"
+        draws.append(f"left({digest}, 8) < '{int(fault.rate * 2**32):08x}' AS {fault.name}")
         for column, value in fault.changes.items():
-            wrong = F.expr(f"try_cast({value} AS {ORDER_ITEMS.types[column]})")
-            for reference in _REFERENCES:
-                if column in reference.on:
-                    # An id that extends the greatest one is unknown however large the parent grows.
-                    greatest = source.read(reference.parent).agg(F.max(reference.on[column]))
-                    wrong = F.concat(greatest.scalar(), wrong)
+            wrong = _wrong_value(column, value, source)
             changed[column] = F.when(F.col(fault.name), wrong).otherwise(F.col(column))
-    drawn = lines.selectExpr(
-        "*", f"{ticket('order_item_id')} AS {DRAW}", *(f"{hit} AS {name}" for name, hit in hits.items())
-    )
-    listed = names_that_hold({name: name for name in hits})
-    return drawn.withColumns({**changed, "faults": listed}).drop(DRAW, *hits)
+    return lines.selectExpr("*", *draws).withColumns(changed).selectExpr(*lines.columns, "faults")
+
+
+def _wrong_value(column: str, value: str, source: Source) -> Column:
+    """The fault's value. A wrong id extends the parent's greatest, so no parent can ever have it."""
+    wrong = F.expr(f"try_cast({value} AS {ORDER_ITEMS.types[column]})")
+    parent = next((reference.parent for reference in _REFERENCES if column in reference.on), None)
+    return F.concat(source.read(parent).agg(F.max(column)).scalar(), wrong) if parent else wrong
 
 
 def _entries(lines: DataFrame, names: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tillhouse.functions.columns import names_that_hold
 from tillhouse.functions.predicates import any_null, none_of
 from tillhouse.operators.copies import count_copies
 from tillhouse.plans.definitions import IS_SALE
-from tillhouse.plans.incremental.upsert import apply_upsert, plan_upsert, upsert
+from tillhouse.plans.incremental.upsert import apply_upsert, planned_upsert, upsert
 from tillhouse.session import cached, run_together
 from tillhouse.sources import SourceLike, open_source
 from tillhouse.sources.deliveries import delivered
@@ -91,7 +91,7 @@ class DailyRevenue:
         """
         load = self.log.next_number()
         keyed = rows.where("order_id IS NOT NULL")
-        with cached(plan_upsert(self.orders, load, keyed, ORDER_HEADERS)) as planned:
+        with planned_upsert(self.orders, load, keyed, ORDER_HEADERS) as planned, cached(planned):
             merged, days = run_together(
                 rows.sparkSession,
                 partial(apply_upsert, self.orders, load, planned),

@@ -57,7 +57,7 @@ class OrderRevenue:
             facts.update(self._aggregate())
 
     def _refine(self, source: Source, through: int) -> dict[str, Any]:
-        pending = self.bronze.loads_between(self.silver_log.last().get("through", 0), through)
+        pending = self.bronze.lines.loads(through + 1, after=self.silver_log.last().get("through", 0))
         if not pending:
             return {"rows": 0}
         load = self.silver_log.next_number()

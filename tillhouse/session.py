@@ -15,6 +15,9 @@ T = TypeVar("T")
 
 SETTINGS_LOCK = threading.RLock()
 
+INPUT_BYTES_PER_PARTITION = 128 << 20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -42,6 +45,13 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose the number of shuffle partitions from the input's size, unless the user has set it."""
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        partitions = max(spark.sparkContext.defaultParallelism, input_bytes // INPUT_BYTES_PER_PARTITION)
+        spark.conf.set("spark.sql.shuffle.partitions", min(partitions, MAX_SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put back what was there.

@@ -38,6 +38,15 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(here))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def move(self, name: str, target: Folder) -> None:
+        """Move a file or subfolder into another folder, under the same name."""
+        if not self._fs.rename(self._child(name), target._child(name)):
+            raise OSError(f"could not move {self.path}/{name} to {target.path}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -55,13 +55,14 @@ class RunLog:
         with self._lock:
             return self.commit(self.next_number(), **facts)
 
-    def entry(self, number: int) -> dict[str, Any] | None:
+    def entry(self, number: int) -> dict[str, Any]:
+        """The entry with that number, which is empty while it has not been written."""
         name = self._file(number)
-        return json.loads(self._folder.read_text(name)) if self._folder.has(name) else None
+        return json.loads(self._folder.read_text(name)) if self._folder.has(name) else {}
 
     def last(self) -> dict[str, Any]:
         """The latest entry, which is empty while there is none."""
-        return self.entry(self.next_number() - 1) or {}
+        return self.entry(self.next_number() - 1)
 
     def entries(self) -> list[dict[str, Any]]:
         return [self.entry(number) for number in self._numbers()]

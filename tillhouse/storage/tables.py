@@ -79,12 +79,12 @@ class AppendTable:
         declared = frame.to(StructType.fromDDL(self.schema))
         return Table(self.spark, self._load_path(load)).write(declared, **measures)
 
-    def loads(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete loads, ascending."""
-        names = [name for name in self._folder.names() if name.startswith("load=")]
-        complete = [name for name in names if self._folder.has(f"{name}/_SUCCESS")]
-        numbers = sorted(int(name.removeprefix("load=")) for name in complete)
-        return [number for number in numbers if before is None or number < before]
+    def loads(self, before: int | None = None, after: int = 0) -> list[int]:
+        """The numbers of the complete loads between the two, ascending."""
+        names = (name for name in self._folder.names() if name.startswith("load="))
+        numbers = sorted(int(name.removeprefix("load=")) for name in names)
+        wanted = (number for number in numbers if after < number and (before is None or number < before))
+        return [number for number in wanted if self._folder.has(f"load={number}/_SUCCESS")]
 
     def read_loads(self, loads: Sequence[int]) -> DataFrame:
         if not loads:
@@ -154,8 +154,8 @@ class KeyedTable:
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was before a load.
 
-        ``only`` holds some of the key columns and narrows the read to their values before any
-        versions are compared.
+        ``only`` holds distinct values of some of the key columns, and narrows the read to them before
+        any versions are compared.
         """
         stored = self.versions(before, only)
         if sum(map(len, self._parts(before))) > 1:
@@ -172,13 +172,16 @@ class KeyedTable:
             stored = stored.unionByName(self._snapshots.read_loads(snapshot))
         if only is None or not (snapshot or changes):
             return stored
-        return lookup(stored, only.distinct(), only.columns, "left_semi")
+        return lookup(stored, only, only.columns, "left_semi")
+
+    def is_new(self, before: int) -> bool:
+        """Whether no earlier load has written to the table."""
+        return not any(self._parts(before))
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest full copy, if there is one, and the loads that came after it."""
         snapshot = self._snapshots.loads(before)[-1:]
-        covered = max(snapshot, default=-1)
-        return snapshot, [load for load in self._changes.loads(before) if load > covered]
+        return snapshot, self._changes.loads(before, after=max(snapshot, default=0))
 
     def _compact_if_due(self, before: int) -> None:
         _, changes = self._parts(before)

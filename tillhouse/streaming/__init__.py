@@ -1,6 +1,6 @@
 """Structured Streaming jobs over folders in which deliveries land.
 
-Rows of these sources arrive months late, so no watermark drops anything: results are exact however
+Rows of these sources arrive months late, so by default there is no watermark: results are exact however
 late a row comes, and state is kept on disk in RocksDB. Every job numbers its writes by micro-batch,
 so it can be stopped at any point and resumed from its checkpoint without losing or repeating rows.
 """

@@ -45,20 +45,21 @@ class StreamJob(ABC):
     Deliveries are Parquet files in subfolders of ``landing/<dataset>``. A job says how to turn their
     streams into one (:meth:`transform`), how to store a micro-batch of it (:meth:`store`), and
     what its tables add up to (:meth:`result`).
+
+    By default a job recognises a resent row forever, so its state grows with the distinct rows. If the
+    senders promise to resend only within a ``resend_horizon``, older state is dropped. The choice is
+    part of the checkpoint and cannot change later.
     """
 
     name: ClassVar[str]
     inputs: ClassVar[Sequence[Dataset]]
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, resend_horizon: timedelta | None = None):
+        self.resend_horizon = resend_horizon
         self.spark = warehouse.spark
         self.home = Warehouse(self.spark, warehouse.path(f"streams/{self.name}"))
         self.batch_log = self.home.log("batches")
         self.landing_log = self.home.log("landings")
-        self.landings = [
-            self.home.append_table(f"landing/{dataset.name}", dataset.schema)
-            for dataset in self.inputs
-        ]
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, given one stream per input."""
@@ -76,16 +77,40 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result of all micro-batches so far."""
 
+    def first_arrivals(self, events: DataFrame, identity: list[str]) -> DataFrame:
+        """Each distinct value of the ``identity`` columns once, in the micro-batch that first brings it.
+
+        ``dropDuplicates`` would shuffle every copy of an event to one task. An aggregation merges
+        copies before the shuffle instead. It remembers the time of the micro-batch that first saw an
+        event, which Spark keeps the same when it repeats that batch.
+        """
+        if self.resend_horizon:
+            return (
+                events.selectExpr(*identity, "timestamp_seconds(86400L * unix_date(batch_date)) AS _sent")
+                .withWatermark("_sent", f"{self.resend_horizon.total_seconds()} seconds")
+                .dropDuplicatesWithinWatermark(identity)
+                .drop("_sent")
+            )
+        return (
+            events.selectExpr(*identity, "now() AS _batch_time")
+            .groupBy(*identity)
+            .agg(F.min("_batch_time").alias("_first_seen"))
+            .where("_first_seen = now()")
+            .drop("_first_seen")
+        )
+
     def start(self, state_partitions: int | None = None, **trigger: Any) -> StreamingQuery:
         """Start or resume the query with a trigger such as ``processingTime="1 minute"``."""
         settings = dict(_STATE_SETTINGS)
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        streams = []
-        for landing in self.landings:
-            Folder(self.spark, landing.path).create()
-            reader = self.spark.readStream.schema(landing.schema).option("recursiveFileLookup", True)
-            streams.append(reader.parquet(landing.path))
+        self._publish_landings()
+        streams = [
+            self.spark.readStream.schema(dataset.schema).parquet(
+                self.home.path(f"landing/{dataset.name}"), recursiveFileLookup=True
+            )
+            for dataset in self.inputs
+        ]
         writer = (
             self.transform(*streams)
             .writeStream.outputMode("update")
@@ -104,11 +129,19 @@ class StreamJob(ABC):
             query.stop()
 
     def land(self, *deliveries: DataFrame, **facts: Any) -> None:
-        """Put one delivery per input into the landing folders."""
+        """Put one delivery per input into the landing folders.
+
+        Each is written aside and moved in only once it is logged, so the stream never sees part of a
+        delivery, nor one that a stopped run will write again.
+        """
         number = self.landing_log.next_number()
-        writes = zip(self.landings, deliveries, strict=True)
-        run_together(self.spark, *(partial(table.write, number, rows) for table, rows in writes))
+        writes = (
+            partial(self.home.table(f"incoming/{dataset.name}/{number}").save, rows)
+            for dataset, rows in zip(self.inputs, deliveries, strict=True)
+        )
+        run_together(self.spark, *writes)
         self.landing_log.commit(number, **facts)
+        self._publish_landings()
 
     def backfill(self, source: Source, slices: int = DEFAULT_SLICES) -> DataFrame:
         """Stream the delivery days that have not landed yet, in order, and return the result.
@@ -117,16 +150,25 @@ class StreamJob(ABC):
         """
         landed = self.landing_log.last().get("until")
         after = date.fromisoformat(landed) if landed else None
-        if after:
-            self.catch_up()
         tables = [delivered(source.read(dataset), after) for dataset in self.inputs]
         days = union_all(table.select("batch_date") for table in tables)
         first, last, rows = days.selectExpr("min(batch_date)", "max(batch_date)", "count(*)").first()
+        if after:
+            self.catch_up(self._state_partitions(rows))
         for start, end in pairwise([after, *_cut_days(first, last, slices)]):
             self.land(*(delivered(table, start, end) for table in tables), until=end)
             self.catch_up(self._state_partitions(rows))
         return self.result()
 
+    def _publish_landings(self) -> None:
+        for dataset in self.inputs:
+            incoming = Folder(self.spark, self.home.path(f"incoming/{dataset.name}"))
+            landing = Folder(self.spark, self.home.path(f"landing/{dataset.name}"))
+            landing.create()
+            for number in incoming.names():
+                if self.landing_log.entry(int(number)):
+                    incoming.move(number, landing)
+
     def _state_partitions(self, rows: int) -> int:
         cores = self.spark.sparkContext.defaultParallelism
         worthwhile = min(cores, math.ceil(rows / MIN_ROWS_PER_STATE_PARTITION))
@@ -152,19 +194,3 @@ def _cut_days(first: date | None, last: date | None, slices: int) -> list[date]:
     span = (last - first).days + 1
     ends = {math.ceil(span * number / slices) - 1 for number in range(1, slices + 1)}
     return [first + timedelta(days=end) for end in sorted(ends)]
-
-
-def first_arrivals(events: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch in which it first arrives.
-
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation merges copies
-    before the shuffle instead. It remembers the time of the micro-batch that first saw a row, which
-    Spark keeps the same when it repeats that batch.
-    """
-    return (
-        events.selectExpr("*", "now() AS _batch_time")
-        .groupBy(*events.columns)
-        .agg(F.min("_batch_time").alias("_first_seen"))
-        .where("_first_seen = now()")
-        .drop("_first_seen")
-    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tillhouse.datasets import ORDER_HEADERS, PAYMENTS
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.sources import SourceLike, open_source
 from tillhouse.storage import Warehouse, WarehouseLike, open_warehouse
-from tillhouse.streaming.job import DEFAULT_SLICES, StreamJob, first_arrivals
+from tillhouse.streaming.job import DEFAULT_SLICES, StreamJob
 
 
 class OrderPaymentMatch(StreamJob):
@@ -25,8 +26,8 @@ class OrderPaymentMatch(StreamJob):
     name = "order_payment_match"
     inputs = (ORDER_HEADERS, PAYMENTS)
 
-    def __init__(self, warehouse: Warehouse, within_days: int = 3):
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, within_days: int = 3, resend_horizon: timedelta | None = None):
+        super().__init__(warehouse, resend_horizon)
         self.within_days = within_days
         # An event is an order if it has no payment id.
         self.events = self.home.append_table("events", "order_id string, day date, payment_id string")
@@ -37,9 +38,10 @@ class OrderPaymentMatch(StreamJob):
         )
 
     def transform(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
-        placed = orders.selectExpr("order_id", "order_date AS day").dropna()
-        paid = payments.selectExpr("order_id", "payment_date AS day", "payment_id").dropna()
-        return first_arrivals(union_all([placed, paid]))
+        placed = orders.selectExpr("order_id", "order_date AS day", "batch_date")
+        paid = payments.where("payment_id IS NOT NULL").withColumnRenamed("payment_date", "day")
+        events = union_all([placed, paid]).dropna(subset=["order_id", "day"])
+        return self.first_arrivals(events, ["order_id", "day", "payment_id"])
 
     def store(self, rows: DataFrame, batch: int) -> dict[str, Any]:
         self.events.write(batch, rows)

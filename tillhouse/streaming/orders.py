@@ -70,7 +70,7 @@ class LateOrders(StreamJob):
         return orders.where("updated_at IS NOT NULL")
 
     def store(self, rows: DataFrame, batch: int) -> dict[str, Any]:
-        reached = f"CAST({literal(self.batch_log.last().get('frontier'))} AS timestamp_ntz)"
+        reached = f"CAST({literal(self.batch_log.entry(batch - 1).get('frontier'))} AS timestamp_ntz)"
         days_before = "ORDER BY batch_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         frontiers = (
             rows.groupBy("batch_date")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 from typing import Any
 
@@ -14,7 +15,7 @@ from tillhouse.functions.predicates import any_null, one_of
 from tillhouse.session import cached, run_together
 from tillhouse.sources import SourceLike, open_source
 from tillhouse.storage import Warehouse, WarehouseLike, open_warehouse
-from tillhouse.streaming.job import DEFAULT_SLICES, StreamJob, first_arrivals
+from tillhouse.streaming.job import DEFAULT_SLICES, StreamJob
 
 _UNUSABLE = any_null(["payment_id", "updated_at"])
 
@@ -29,14 +30,14 @@ class PaymentDedup(StreamJob):
     name = "payment_dedup"
     inputs = (PAYMENTS,)
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, resend_horizon: timedelta | None = None):
+        super().__init__(warehouse, resend_horizon)
         event_schema = ", ".join(f"{name} {PAYMENTS.types[name]}" for name in PAYMENTS.content)
         self.events = self.home.append_table("events", event_schema)
         self.quarantine = self.home.append_table("quarantine", PAYMENTS.schema)
 
     def transform(self, payments: DataFrame) -> DataFrame:
-        events = first_arrivals(payments.where(f"NOT {_UNUSABLE}").drop("batch_date"))
+        events = self.first_arrivals(payments.where(f"NOT {_UNUSABLE}"), PAYMENTS.content)
         return events.unionByName(payments.where(_UNUSABLE), allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> dict[str, Any]:
@@ -58,8 +59,8 @@ class PaymentFailureWindows(StreamJob):
     name = "payment_failure_windows"
     inputs = (PAYMENTS,)
 
-    def __init__(self, warehouse: Warehouse, window_days: int = 3):
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, window_days: int = 3, resend_horizon: timedelta | None = None):
+        super().__init__(warehouse, resend_horizon)
         self.window_days = window_days
         self.windows = self.home.keyed_table(
             "windows",
@@ -68,11 +69,9 @@ class PaymentFailureWindows(StreamJob):
         )
 
     def transform(self, payments: DataFrame) -> DataFrame:
-        return first_arrivals(
-            payments.select("payment_id", "payment_method", "payment_status", "updated_at")
-            .where(f"NOT {_UNUSABLE} AND payment_status IN ('COMPLETED', 'FAILED')")
-            .where(one_of("payment_method", ONLINE_PAYMENT_METHODS))
-        )
+        finished = payments.where(f"NOT {_UNUSABLE} AND payment_status IN ('COMPLETED', 'FAILED')")
+        online = finished.where(one_of("payment_method", ONLINE_PAYMENT_METHODS))
+        return self.first_arrivals(online, ["payment_id", "payment_method", "payment_status", "updated_at"])
 
     def store(self, rows: DataFrame, batch: int) -> dict[str, Any]:
         windowed = rows.withColumn("span", F.window("updated_at", f"{self.window_days} days", "1 day"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.plans.definitions import IS_SOUND_LINE
 from tillhouse.sources import Source, SourceLike, open_source
 from tillhouse.storage import Warehouse, WarehouseLike, open_warehouse
-from tillhouse.streaming.job import DEFAULT_SLICES, StreamJob, first_arrivals
+from tillhouse.streaming.job import DEFAULT_SLICES, StreamJob
 
 
 class DailyCategorySales(StreamJob):
@@ -23,8 +24,8 @@ class DailyCategorySales(StreamJob):
     name = "daily_category_sales"
     inputs = (ORDER_ITEMS,)
 
-    def __init__(self, warehouse: Warehouse, parents: Source):
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, parents: Source, resend_horizon: timedelta | None = None):
+        super().__init__(warehouse, resend_horizon)
         self.parents = parents
         self.totals = self.home.keyed_table(
             "totals",
@@ -34,8 +35,9 @@ class DailyCategorySales(StreamJob):
 
     def transform(self, items: DataFrame) -> DataFrame:
         placed = f"order_item_id IS NOT NULL AND updated_at = created_at AND {IS_SOUND_LINE}"
-        # Equal placements agree in these two columns anyway, so the state need not hold them.
-        return first_arrivals(items.where(placed).drop("batch_date").drop("updated_at", "unit_price"))
+        # A placement's other two columns follow from these, so the state need not hold them.
+        identity = ["order_item_id", "order_id", "product_id", "quantity", "total_price", "created_at"]
+        return self.first_arrivals(items.where(placed), identity)
 
     def store(self, rows: DataFrame, batch: int) -> dict[str, Any]:
         categories = self.parents.current(PRODUCTS, "product_id", "category")

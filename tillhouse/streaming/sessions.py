@@ -12,7 +12,7 @@ from tillhouse.datasets import ORDER_HEADERS
 from tillhouse.session import cached
 from tillhouse.sources import SourceLike, open_source
 from tillhouse.storage import Warehouse, WarehouseLike, open_warehouse
-from tillhouse.streaming.job import DEFAULT_SLICES, StreamJob, first_arrivals
+from tillhouse.streaming.job import DEFAULT_SLICES, StreamJob
 
 
 class OrderSessions(StreamJob):
@@ -25,8 +25,13 @@ class OrderSessions(StreamJob):
     name = "order_sessions"
     inputs = (ORDER_HEADERS,)
 
-    def __init__(self, warehouse: Warehouse, gap: timedelta = timedelta(minutes=30)):
-        super().__init__(warehouse)
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        gap: timedelta = timedelta(minutes=30),
+        resend_horizon: timedelta | None = None,
+    ):
+        super().__init__(warehouse, resend_horizon)
         self.gap = f"INTERVAL {gap.total_seconds()} SECONDS"
         self.sessions = self.home.keyed_table(
             "sessions",
@@ -36,11 +41,12 @@ class OrderSessions(StreamJob):
         )
 
     def transform(self, orders: DataFrame) -> DataFrame:
-        return first_arrivals(orders.select("order_id", "customer_id", "created_at").dropna())
+        placement = ["order_id", "customer_id", "created_at"]
+        return self.first_arrivals(orders.dropna(subset=placement), placement)
 
     def store(self, rows: DataFrame, batch: int) -> dict[str, Any]:
         with cached(self._bursts(rows)) as bursts:
-            stored = self.sessions.read(before=batch, only=bursts.select("customer_id"))
+            stored = self.sessions.read(before=batch, only=bursts.select("customer_id").distinct())
             return self.sessions.replace(batch, stored, self._merge(stored.unionByName(bursts)))
 
     def result(self) -> DataFrame:

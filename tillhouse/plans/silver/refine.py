@@ -54,19 +54,22 @@ def refine(
     replaced = warehouse.table(f"replaced/{name}")
     with warehouse.log(f"silver_{name}").step() as facts, cached(judge_rows(source, contract)) as rows:
         losers = rows.where("outcome IN ('duplicate', 'superseded')").drop("reasons")
-        kept, failed, lost = run_together(
+        delivered, kept, failed, lost = run_together(
             spark,
+            source.read(contract.dataset).count,
             partial(silver.write, rows.where("outcome = 'kept'").drop("outcome", "reasons")),
             partial(quarantine.write, rows.where("outcome = 'quarantined'").drop("outcome")),
             partial(replaced.write, losers, duplicate="count_if(outcome = 'duplicate')"),
         )
         facts.update(
-            rows=kept["rows"] + failed["rows"] + lost["rows"],
+            rows=delivered,
             kept=kept["rows"],
             quarantined=failed["rows"],
             duplicate=lost["duplicate"],
             superseded=lost["rows"] - lost["duplicate"],
         )
+        if kept["rows"] + failed["rows"] + lost["rows"] != delivered:
+            raise RuntimeError(f"the outcomes of {name} do not add up to its {delivered} rows")
     return union_all(
         [
             silver.read().selectExpr("*", "'kept' AS outcome", "'' AS reasons"),

@@ -7,8 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.datasets import CUSTOMERS, ORDER_HEADERS, ORDER_ITEMS, ORDER_STATUSES, PRODUCTS
 from tillhouse.functions.columns import money_sum
 from tillhouse.functions.predicates import REVERSED, differs, unlisted
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.metrics import Metrics, key_census, surplus, unmatched_keys, unmatched_rows
+from tillhouse.operators.metrics import (
+    Metrics,
+    key_census,
+    matched_pairs,
+    surplus,
+    unmatched_keys,
+    unmatched_rows,
+)
 from tillhouse.plans.verification.report import count_duplicates, null_checks, publish
 from tillhouse.sources import SourceLike, open_source
 from tillhouse.storage import WarehouseLike
@@ -82,11 +88,14 @@ def _check_headers_against_lines(metrics: Metrics, orders: DataFrame, items: Dat
         {
             "duplicate_order_ids": surplus("orders"),
             "unknown_orders": unmatched_keys("order_id", "items", "orders"),
+            "total_mismatch": matched_pairs("order_id", "orders", "least(items, 1)"),
         },
         by={"items": "IF(order_id IS NOT NULL AND items > 0, items, NULL)"},
     )
-    line_totals = items.groupBy("order_id").agg(money_sum("total_price").alias("items_total"))
-    metrics.count(
-        lookup(orders, line_totals, "order_id", "inner"),
-        {"total_mismatch": differs("total_amount", "items_total")},
+    # Mismatches are the header rows that have lines, counted above, less those with the right total.
+    stated = orders.selectExpr("order_id", "total_amount AS amount").dropna()
+    summed = items.groupBy("order_id").agg(money_sum("total_price").alias("amount"))
+    metrics.add(
+        key_census(["order_id", "amount"], (stated, {"orders": "true"}), (summed, {"sums": "true"})),
+        {"total_mismatch": "-orders * sums"},
     )

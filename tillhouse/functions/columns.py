@@ -8,7 +8,7 @@ from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import MONEY_TOTAL, UNKNOWN
-from tillhouse.functions.predicates import literal
+from tillhouse.functions.literals import literal
 
 
 def or_unknown(text: Column | str) -> Column:

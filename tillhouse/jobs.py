@@ -13,15 +13,7 @@ from tillhouse.plans.gold import fulfilment, lineage, sales_star, touches
 from tillhouse.plans.incremental import extract, history
 from tillhouse.plans.incremental import orders as stored_orders
 from tillhouse.plans.ingestion import bronze, delivery_audit, drift, ingest, order_revenue
-from tillhouse.plans.kpis import (
-    attribution,
-    customers,
-    estimates,
-    marketing,
-    operations,
-    products,
-    revenue,
-)
+from tillhouse.plans.kpis import attribution, customers, estimates, marketing, operations, products, revenue
 from tillhouse.plans.models import risk_scores
 from tillhouse.plans.silver import duplicates, refine, replay, standardize
 from tillhouse.streaming import matching, orders, payments, sales, sessions, shipments

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.predicates import literal
+from tillhouse.functions.literals import literal
 from tillhouse.operators.joins import union_all
 
 

@@ -123,10 +123,12 @@ class OrderedGroups:
         chunk_rows = max(least, SAMPLES_PER_CHUNK, total // MAX_CHUNKS)
         if total <= _SMALL_INPUT_CHUNKS * chunk_rows:
             return
+        sample = like.selectExpr(*self.key, *self.order).sample(SAMPLES_PER_CHUNK / chunk_rows, seed=0)
+        # Most inputs have no hot key, and finding that out takes only the key columns.
+        if sample.groupBy(*self.key).count().where(f"count > {SAMPLES_PER_CHUNK}").isEmpty():
+            return
         cuts = (
-            like.selectExpr(*self.key, *self.order)
-            .sample(SAMPLES_PER_CHUNK / chunk_rows, seed=0)
-            .groupBy(F.expr(f"{self._group} AS _key"))
+            sample.groupBy(F.expr(f"{self._group} AS _key"))
             .agg(F.expr(f"sort_array(collect_list({self._position})) AS sampled"))
             .where(f"size(sampled) > {SAMPLES_PER_CHUNK}")
             .selectExpr(

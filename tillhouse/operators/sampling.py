@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.predicates import literal
+from tillhouse.functions.literals import literal
 
 TICKET_BITS = 60
 DIGIT_BITS = 10
@@ -83,6 +83,6 @@ def _histograms(
         .toArrow()
     )
     histograms = defaultdict(list)
-    for index, *bucket in sorted(zip(*buckets.to_pydict().values())):
+    for index, *bucket in sorted(zip(*buckets.to_pydict().values(), strict=True)):
         histograms[index].append(tuple(bucket))
     return histograms

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse import datasets as d
 from tillhouse.functions.columns import names_that_hold
-from tillhouse.functions.predicates import differs, map_of, one_of
+from tillhouse.functions.literals import map_of
+from tillhouse.functions.predicates import differs, one_of
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.sources import Source, SourceLike, open_source
 

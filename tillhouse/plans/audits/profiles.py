@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import datasets as d
 from tillhouse.contracts.exports import ALL_CONTRACTS, Contract
-from tillhouse.functions.columns import month_start, or_zero, ratio
+from tillhouse.execution import small_frame
+from tillhouse.functions.columns import month_start, ratio
 from tillhouse.functions.predicates import REVERSED, any_null, any_of, one_of, unlisted
 from tillhouse.operators.copies import count_copies
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.sources import Source, SourceLike, open_source
 from tillhouse.sources.lookups import CodeLists, load_code_lists
 from tillhouse.storage import WarehouseLike, open_warehouse
-from tillhouse.storage.tables import small_frame
 
 # The coded fields for which the business has declared the mix that it expects.
 FIELDS_WITH_SHARES = {
@@ -100,7 +101,7 @@ def value_distribution_check(
     ]
     declarations = (
         source.read(d.ACCEPTED_VALUES)
-        .where(one_of("field_name", sum(FIELDS_WITH_SHARES.values(), [])))
+        .where(one_of("field_name", chain(*FIELDS_WITH_SHARES.values())))
         .selectExpr("field_name", "accepted_value AS field_value", "declared_share", "1 AS listing")
     )
     gap = "abs(row_count - coalesce(declared_share, 0) * total)"
@@ -192,7 +193,7 @@ def _monthly_checks(source: Source, dataset: d.Dataset, codes: CodeLists) -> Dat
     by_check = ", ".join(f"'{name}', {count}" for name, count in violations.items())
     return (
         rows.groupBy(month_start("batch_date"))
-        .agg(or_zero(F.sum("copies")).alias("row_count"), F.expr(f"map({by_check}) AS checks"))
+        .agg(F.sum("copies").alias("row_count"), F.expr(f"map({by_check}) AS checks"))
         .selectExpr("*", f"'{dataset.name}' AS dataset", "explode(checks) AS (check_name, violations)")
         .drop("checks")
     )

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import DELIVERED_TABLES, EXPORTS, Dataset
+from tillhouse.execution import small_frame
 from tillhouse.operators.calendar import fill_gaps
 from tillhouse.operators.joins import union_all
 from tillhouse.sources import Source, SourceLike, open_source
-from tillhouse.storage.tables import small_frame
 
 _IN_TIME = "PARTITION BY dataset ORDER BY batch_date"
 

@@ -17,13 +17,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.datasets import (
-    CUSTOMERS,
-    OPEN_SHIPMENT_STATUSES,
-    ORDER_HEADERS,
-    ORDER_ITEMS,
-    SALE_STATUSES,
-)
+from tillhouse.datasets import CUSTOMERS, OPEN_SHIPMENT_STATUSES, ORDER_HEADERS, ORDER_ITEMS, SALE_STATUSES
 from tillhouse.functions.columns import or_unknown
 from tillhouse.functions.predicates import one_of
 from tillhouse.operators.joins import lookup

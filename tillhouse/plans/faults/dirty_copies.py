@@ -13,14 +13,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import datasets as d
-from tillhouse.functions.predicates import literal
+from tillhouse.execution import observed, run_together, small_frame
+from tillhouse.functions.literals import literal
 from tillhouse.plans.faults.catalog import FaultConfig, configured_faults
 from tillhouse.plans.faults.injector import DEFAULT_SEED, Fault, inject_faults
-from tillhouse.session import run_together
 from tillhouse.sources import SourceLike, open_source
 from tillhouse.sources.csv_tables import read_csv, read_csv_text, write_csv
 from tillhouse.storage import WarehouseLike, open_warehouse
-from tillhouse.storage.tables import observed, small_frame
 
 
 def write_dirty_copy(

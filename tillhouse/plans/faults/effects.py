@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from tillhouse.functions.predicates import literal
+from tillhouse.functions.literals import literal
 
 DRAW = "_draw"
 

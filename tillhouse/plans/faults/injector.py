@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.predicates import literal
+from tillhouse.functions.literals import literal
 from tillhouse.operators.copies import with_content_ids
 from tillhouse.operators.sampling import Lottery, highest_winning_tickets, ticket
 from tillhouse.plans.faults.effects import DRAW, Changes
@@ -48,7 +48,7 @@ def inject_faults(rows: DataFrame, faults: Sequence[Fault], seed: int = DEFAULT_
     dirty = with_content_ids(rows).selectExpr("*", "false AS is_copy", "string(NULL) AS faults")
     for group in _independent_runs(faults):
         lotteries = [Lottery(_ticket(fault, seed), fault.hits) for fault in group]
-        for fault, limit in zip(group, highest_winning_tickets(dirty, lotteries)):
+        for fault, limit in zip(group, highest_winning_tickets(dirty, lotteries), strict=True):
             hit = f"{_ticket(fault, seed)} <= {limit}"
             dirty = _change(dirty, fault, hit, seed) if fault.changes else _copy(dirty, fault, hit)
     return dirty.selectExpr(*rows.columns, "is_copy", "coalesce(faults, '') AS faults")

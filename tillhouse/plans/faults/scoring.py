@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.contracts import exports as contracts
 from tillhouse.datasets import EXPORTS, ORDER_ITEMS
+from tillhouse.execution import run_together, small_frame
 from tillhouse.functions.columns import names_that_hold, ratio
-from tillhouse.functions.predicates import literal
+from tillhouse.functions.literals import literal
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.sampling import ticket
 from tillhouse.operators.validation import validate
@@ -19,10 +20,8 @@ from tillhouse.operators.versions import current_rows
 from tillhouse.plans.faults.catalog import ORDER_ITEM_FAULTS, configured_faults
 from tillhouse.plans.faults.effects import DRAW
 from tillhouse.plans.faults.injector import DEFAULT_SEED, Fault, inject_faults
-from tillhouse.session import run_together
 from tillhouse.sources import Source, SourceLike, open_source
 from tillhouse.storage import WarehouseLike, open_warehouse
-from tillhouse.storage.tables import small_frame
 
 # Each standard fault that changes a row, with the contract rule that is meant to catch it.
 CATCHING_RULE = {

@@ -10,13 +10,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import ORDER_HEADERS, Dataset
-from tillhouse.functions.predicates import literal
+from tillhouse.execution import observed, run_together
+from tillhouse.functions.literals import literal
 from tillhouse.operators.metrics import key_census
-from tillhouse.session import run_together
 from tillhouse.sources import SourceLike, open_source
 from tillhouse.sources.deliveries import delivered
 from tillhouse.storage import Warehouse, WarehouseLike, open_warehouse
-from tillhouse.storage.tables import observed
 
 # The last delivery day that each run of a backfill sees; None is everything.
 BACKFILL_RUNS = (date(2024, 9, 30), date(2024, 10, 31), date(2024, 11, 30), None)

@@ -10,12 +10,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import MONEY_TOTAL, ORDER_HEADERS, ORDER_STATUSES
+from tillhouse.execution import cached, run_together
 from tillhouse.functions.columns import names_that_hold
 from tillhouse.functions.predicates import any_null, none_of
 from tillhouse.operators.copies import count_copies
 from tillhouse.plans.definitions import IS_SALE
 from tillhouse.plans.incremental.upsert import apply_upsert, planned_upsert, upsert
-from tillhouse.session import cached, run_together
 from tillhouse.sources import SourceLike, open_source
 from tillhouse.sources.deliveries import delivered
 from tillhouse.storage import Warehouse, WarehouseLike, open_warehouse
@@ -102,11 +102,13 @@ class DailyRevenue:
 
 def _movements(planned: DataFrame) -> DataFrame:
     """What the changed orders add to each day, less what their previous versions had added."""
-    sale = "order_date, order_status, total_amount"
-    previous = ", ".join(f"previous.{name}" for name in sale.split(", "))
+    both_versions = """
+        stack(2, 1L, order_date, order_status, total_amount,
+                -1L, previous.order_date, previous.order_status, previous.total_amount)
+        AS (sign, order_date, order_status, total_amount)"""
     return (
         planned.where("action <> 'unchanged'")
-        .selectExpr(f"stack(2, 1L, {sale}, -1L, {previous}) AS (sign, {sale})")
+        .selectExpr(both_versions)
         .where(IS_SALE)
         .selectExpr(
             "order_date", "sign AS order_count", "IF(sign > 0, total_amount, -total_amount) AS revenue"

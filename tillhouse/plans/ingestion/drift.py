@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.contracts.files import DRIFT_POLICY, LAYOUTS, Format, Layout
 from tillhouse.datasets import INT, MONEY, SOURCE_FILES
+from tillhouse.functions.literals import array_of, literal, map_of
 from tillhouse.functions.parsing import (
     NUMBER_TAG,
     STRING_TAG,
@@ -18,7 +19,7 @@ from tillhouse.functions.parsing import (
     parse_json_line,
     tag_json_values,
 )
-from tillhouse.functions.predicates import array_of, literal, map_of, matches, one_of
+from tillhouse.functions.predicates import matches, one_of
 from tillhouse.operators.joins import union_all
 from tillhouse.sources import SourceLike, open_source
 from tillhouse.sources.lines import IS_GARBLED, data_lines, split_files, spread_lines

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.contracts import files
 from tillhouse.contracts.files import Format, Layout
 from tillhouse.datasets import SOURCE_FILES
+from tillhouse.execution import cached, run_together
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.ingestion.records import check_records
-from tillhouse.session import cached, run_together
 from tillhouse.sources import SourceLike, open_source
 from tillhouse.sources.lines import data_lines, spread_lines
 from tillhouse.storage import WarehouseLike, open_warehouse

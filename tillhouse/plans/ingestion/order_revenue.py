@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.contracts.files import ORDER_FILES
 from tillhouse.datasets import INT, LONG, SOURCE_FILES, TEXT, Dataset
+from tillhouse.execution import cached, run_together
 from tillhouse.functions.columns import money_sum
 from tillhouse.plans.incremental.upsert import upsert
 from tillhouse.plans.ingestion.bronze import BACKFILL_RUNS, Bronze
 from tillhouse.plans.ingestion.records import ORIGIN_SCHEMA, check_records
-from tillhouse.session import cached, run_together
 from tillhouse.sources import Source, SourceLike, open_source
 from tillhouse.sources.deliveries import delivered
 from tillhouse.storage import Warehouse, WarehouseLike, open_warehouse

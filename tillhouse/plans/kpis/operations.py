@@ -7,13 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import (
-    ORDER_HEADERS,
-    ORDER_STATUSES,
-    PAYMENTS,
-    SHIPMENT_STATUS_OF_ORDER,
-    SHIPMENTS,
-)
+from tillhouse.datasets import ORDER_HEADERS, ORDER_STATUSES, PAYMENTS, SHIPMENT_STATUS_OF_ORDER, SHIPMENTS
 from tillhouse.functions.columns import month_start, or_unknown, rank_from_top, ratio
 from tillhouse.functions.predicates import one_of, unlisted
 from tillhouse.operators.joins import lookup

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import cached
+from tillhouse.execution import cached
 from tillhouse.storage import Warehouse
 
 # Categories are hashed into this many slots, which bounds the model whatever values the data holds.

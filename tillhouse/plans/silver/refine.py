@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.contracts import exports as contracts
 from tillhouse.contracts.exports import Contract
+from tillhouse.execution import cached, run_together
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.ordered import OrderedGroups, after
-from tillhouse.session import cached, run_together
 from tillhouse.sources import Source, SourceLike, open_source
 from tillhouse.storage import WarehouseLike, open_warehouse
 

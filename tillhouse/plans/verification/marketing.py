@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import CAMPAIGN_CUSTOMERS, CAMPAIGNS, CUSTOMERS
 from tillhouse.functions.predicates import REVERSED, unlisted
-from tillhouse.operators.metrics import (
-    Metrics,
-    key_census,
-    pairs_in_date_order,
-    surplus,
-    unmatched_keys,
-)
+from tillhouse.operators.metrics import Metrics, key_census, pairs_in_date_order, surplus, unmatched_keys
 from tillhouse.plans.verification.report import count_duplicates, null_checks, publish
 from tillhouse.sources import SourceLike, open_source
 from tillhouse.sources.lookups import CodeLists, load_code_lists

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.datasets import Dataset
-from tillhouse.functions.predicates import literal
+from tillhouse.functions.literals import literal
 from tillhouse.operators.metrics import Metrics, key_census, surplus
 from tillhouse.storage import WarehouseLike, open_warehouse
 

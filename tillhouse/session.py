@@ -1,17 +1,12 @@
-"""Spark session set-up, and helpers for running work inside a session."""
+"""The Spark session and its settings."""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
-
-T = TypeVar("T")
+from pyspark.sql import SparkSession
 
 SETTINGS_LOCK = threading.RLock()
 
@@ -69,38 +64,3 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once, now, and keep them on the executors while several writes use them.
-
-    The lineage stays, so blocks lost with an executor are simply computed again.
-    """
-    # Without this setting a cache keeps all shuffle partitions, and each becomes a small file.
-    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with SETTINGS_LOCK, session_settings(rows.sparkSession, coalescing):
-        rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Submit independent Spark actions at the same time and return their results in order.
-
-    Every action runs to its end; the first failure is then raised.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
-
-
-def collect_bounded(rows: DataFrame, max_rows: int) -> list[Row]:
-    """Fetch a result that is small by design, and fail rather than fetch a large one."""
-    fetched = rows.take(max_rows + 1)
-    if len(fetched) > max_rows:
-        raise ValueError(f"expected at most {max_rows} rows of {rows.columns}, found more")
-    return fetched

@@ -14,9 +14,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.execution import small_frame
 from tillhouse.operators.joins import union_all
 from tillhouse.sources import xlsx
-from tillhouse.storage.tables import small_frame
 
 # The workbook reader travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)

@@ -9,7 +9,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 
 from tillhouse.datasets import ACCEPTED_VALUES, PRODUCT_CATALOG, Dataset
-from tillhouse.session import collect_bounded
+from tillhouse.execution import collect_bounded
 from tillhouse.sources.exports import Source
 
 MAX_LOOKUP_ROWS = 100_000

@@ -10,32 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.execution import observed, small_frame
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.files import Folder
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
-    """A few literal rows, or none, as a relation that the optimizer can see into."""
-    declared = StructType.fromDDL(schema)
-    records = [dict(zip(declared.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
-
-
-def observed(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
-    """Attach SQL aggregates that the next action on the rows computes in passing."""
-    observation = Observation()
-    columns = [F.expr(f"{measure} AS `{name}`") for name, measure in measures.items()]
-    return rows.observe(observation, *columns), observation
-
-
 class Table:
     """A Parquet folder that each run replaces."""
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.datasets import Dataset
+from tillhouse.execution import run_together
 from tillhouse.operators.joins import union_all
-from tillhouse.session import SETTINGS_LOCK, run_together, session_settings
+from tillhouse.session import SETTINGS_LOCK, session_settings
 from tillhouse.sources import Source
 from tillhouse.sources.deliveries import delivered
 from tillhouse.storage import Warehouse

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.contracts import exports as contracts
 from tillhouse.datasets import ORDER_HEADERS
-from tillhouse.functions.predicates import literal
+from tillhouse.execution import run_together
+from tillhouse.functions.literals import literal
 from tillhouse.operators.joins import broadcast_if_small, lookup
-from tillhouse.session import run_together
 from tillhouse.sources import Source, SourceLike, open_source
 from tillhouse.storage import Warehouse, WarehouseLike, open_warehouse
 from tillhouse.streaming.job import DEFAULT_SLICES, StreamJob

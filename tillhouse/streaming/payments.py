@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import ONLINE_PAYMENT_METHODS, PAYMENTS
+from tillhouse.execution import cached, run_together
 from tillhouse.functions.columns import ratio
 from tillhouse.functions.predicates import any_null, one_of
-from tillhouse.session import cached, run_together
 from tillhouse.sources import SourceLike, open_source
 from tillhouse.storage import Warehouse, WarehouseLike, open_warehouse
 from tillhouse.streaming.job import DEFAULT_SLICES, StreamJob

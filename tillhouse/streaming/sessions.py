@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import ORDER_HEADERS
-from tillhouse.session import cached
+from tillhouse.execution import cached
 from tillhouse.sources import SourceLike, open_source
 from tillhouse.storage import Warehouse, WarehouseLike, open_warehouse
 from tillhouse.streaming.job import DEFAULT_SLICES, StreamJob

@@ -1,6 +1,6 @@
 """Builders of SQL conditions, each explicit about what a null means.
 
-Checks are declared as SQL text, so that they can be listed, reviewed and kept in configuration.
+Checks are declared as SQL text, so that they can be listed, read and kept in configuration.
 A condition that evaluates to null never counts as a violation; the builders whose docstring
 mentions nulls exist for the checks in which a null must count.
 """

@@ -105,10 +105,9 @@ class OrderedGroups:
         if not self.has_hot_keys:
             plain = (f"{a.over_rows(self.key, self.order)} AS {n}" for n, a in aggregates.items())
             return rows.selectExpr("*", *plain)
-        chunked = self._with_chunks(rows)
-        carried = F.broadcast(self._carried_into_chunks(chunked, aggregates))
+        carried = F.broadcast(self._carried_into_chunks(rows, aggregates))
         chunk = [*self.key, "_chunk"]
-        local = chunked.selectExpr(
+        local = self._with_chunks(rows, "left").selectExpr(
             "*", *(f"{a.over_rows(chunk, self.order)} AS _own_{n}" for n, a in aggregates.items())
         )
         return local.join(carried, ["_key", "_chunk"], "left").selectExpr(
@@ -140,25 +139,25 @@ class OrderedGroups:
             self._cuts = spark.createDataFrame(found, cuts.schema)
             self._most_cuts = max(len(of_key) for of_key in found["_cuts"])
 
-    def _with_chunks(self, rows: DataFrame) -> DataFrame:
-        """Add ``_chunk``: the number of its key's cuts at or before a row, null without cuts."""
-        kept = [*rows.columns, "_key"]
-        chunked = (
-            rows.selectExpr("*", f"{self._group} AS _key")
-            .join(F.broadcast(self._cuts), "_key", "left")
-            .selectExpr(*kept, "_cuts", "IF(_cuts IS NULL, NULL, 0) AS _chunk")
-        )
-        # A binary search, unrolled into projections so that it stays in generated code.
+    def _with_chunks(self, rows: DataFrame, how: Literal["left", "inner"]) -> DataFrame:
+        """Add ``_chunk``, the number of its key's cuts at or before a row, to all rows or only hot ones.
+
+        This is a binary search, unrolled into projections so that it stays in generated code. Its result
+        leaves through a one-element ``explode``. That keeps the optimizer from tracing a filter or a join
+        key back through the steps, which would triple the expression with each.
+        """
+        kept = [*rows.columns, "_key", "_cuts"]
+        keyed = rows.selectExpr("*", f"{self._group} AS _key")
+        chunked = keyed.join(F.broadcast(self._cuts), "_key", how).selectExpr(*kept, "0 AS _chunk")
         for bit in reversed(range(self._most_cuts.bit_length())):
             further = f"_chunk + {1 << bit}"
             step = f"IF(get(_cuts, {further} - 1) <= {self._position}, {further}, _chunk)"
-            chunked = chunked.selectExpr(*kept, "_cuts", f"{step} AS _chunk")
-        return chunked.drop("_cuts")
+            chunked = chunked.selectExpr(*kept, f"{step} AS _chunk")
+        return chunked.selectExpr(*rows.columns, "_key", "explode(array(_chunk)) AS _chunk")
 
-    def _carried_into_chunks(
-        self, chunked: DataFrame, aggregates: Mapping[str, Running]
-    ) -> DataFrame:
+    def _carried_into_chunks(self, rows: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
+        """One row per chunk of a hot key, with what the chunks before or after it contribute."""
         totals = (F.expr(f"{a.chunk_total(self._position)} AS {n}") for n, a in aggregates.items())
         carried = (f"{a.over_chunks(n)} AS _other_{n}" for n, a in aggregates.items())
-        hot = chunked.where("_chunk IS NOT NULL")
-        return hot.groupBy("_key", "_chunk").agg(*totals).selectExpr("_key", "_chunk", *carried)
+        chunks = self._with_chunks(rows, "inner").groupBy("_key", "_chunk")
+        return chunks.agg(*totals).selectExpr("_key", "_chunk", *carried)

@@ -61,7 +61,8 @@ def approx_amount_quantiles(
 ) -> DataFrame:
     """Estimated percentiles of order line and payment amounts per delivery month.
 
-    The sketch holds whole cents, so every answer is an amount that really occurred.
+    The sketch holds whole cents, so every answer is an amount that really occurred. It thins large
+    groups at random, so their answers may differ slightly from run to run.
     """
     source = open_source(spark, source)
     amounts = union_all(

@@ -16,13 +16,23 @@ from tillhouse.operators.ordered import MIN_CHUNK_ROWS_SETTING
 from tillhouse.session import build_session
 from tillhouse.storage import Warehouse
 
+# The tests run thousands of tiny queries. These settings cut their fixed costs and change no plan.
+TINY_QUERY_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.shuffle.checksum.enabled": "false",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        **TINY_QUERY_SETTINGS,
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny queries, which never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving time, so that any reliance on UTC shows.
         "spark.sql.session.timeZone": "Europe/Berlin",

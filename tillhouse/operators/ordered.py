@@ -46,6 +46,7 @@ class Running:
     looks_ahead: bool
 
     def frame(self, partition: Sequence[str], order: Sequence[str]) -> str:
+        """The OVER clause for the rows on this aggregate's side."""
         direction = "DESC" if self.looks_ahead else "ASC"
         return (
             f"OVER (PARTITION BY {', '.join(partition)}"
@@ -54,18 +55,22 @@ class Running:
         )
 
     def over_rows(self, partition: Sequence[str], order: Sequence[str]) -> str:
+        """SQL for the aggregate within the row's own partition."""
         return f"{_FUNCTIONS[self.function][0].format(self.value)} {self.frame(partition, order)}"
 
     def chunk_total(self, position: str) -> str:
+        """SQL for what a whole chunk contributes to the chunks beyond it."""
         if self.function != "nearest":
             return _FUNCTIONS[self.function][0].format(self.value)
         pick = "min_by" if self.looks_ahead else "max_by"
         return f"{pick}({self.value}, IF({self.value} IS NULL, NULL, {position}))"
 
     def over_chunks(self, total: str) -> str:
+        """SQL for the aggregate of the chunk totals on this aggregate's side."""
         return f"{_FUNCTIONS[self.function][1].format(total)} {self.frame(['_key'], ['_chunk'])}"
 
     def combine(self, own_chunk: str, other_chunks: str) -> str:
+        """SQL that joins a row's result within its chunk with that of the other chunks."""
         return _FUNCTIONS[self.function][2].format(own_chunk, other_chunks)
 
 

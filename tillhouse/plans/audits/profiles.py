@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 from itertools import chain
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,7 +147,7 @@ def quality_scorecard(
         ratio("violations", "row_count").alias("violation_share"),
         F.expr(f"IF({one_of('check_name', WARNING_CHECKS)}, 'warn', 'error') AS severity"),
     )
-    return warehouse.table(f"quality/scorecard/run_id={run_id}").save(scorecard)
+    return warehouse.table(f"quality/scorecard/run_id={quote(str(run_id), safe='')}").save(scorecard)
 
 
 def contract_violations(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -35,10 +35,12 @@ IS_LATE = f"({IS_DELIVERED} AND actual_delivery_date > expected_delivery_date)"
 
 
 def is_overdue(as_of: date) -> str:
+    """SQL for a shipment that is still under way although it was expected before the day."""
     return f"({IS_UNDER_WAY} AND expected_delivery_date < DATE '{as_of}')"
 
 
 def current_orders(source: Source) -> DataFrame:
+    """Each order's current header, valid or not, without its audit columns."""
     columns = ("order_id", "customer_id", "order_date", "order_status", "total_amount")
     return source.current(ORDER_HEADERS, *columns)
 

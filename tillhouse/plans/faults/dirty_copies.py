@@ -20,6 +20,7 @@ from tillhouse.plans.faults.injector import DEFAULT_SEED, Fault, inject_faults
 from tillhouse.sources import SourceLike, open_source
 from tillhouse.sources.csv_tables import read_csv, read_csv_text, write_csv
 from tillhouse.storage import WarehouseLike, open_warehouse
+from tillhouse.storage.files import Folder
 
 
 def write_dirty_copy(
@@ -64,7 +65,7 @@ def inject_all_faults(
         clean_path = warehouse.path(f"csv/{dataset.name}.csv")
         dirty_path = warehouse.path(f"csv/{dataset.name}_dirty.csv")
         with log.step(dataset=dataset.name, seed=seed) as facts:
-            write_csv(source.read(dataset), clean_path)
+            _export(source.read(dataset), clean_path)
             clean = read_csv(spark, clean_path, dataset)
             dirty, hits = observed(inject_faults(clean, chosen, seed), **_rows_per_fault(chosen))
             write_csv(dirty.selectExpr(*dataset.columns), dirty_path)
@@ -77,6 +78,12 @@ def inject_all_faults(
     return small_frame(spark, counts, schema)
 
 
+def _export(rows: DataFrame, path: str) -> None:
+    """Write the rows as CSV, unless that very CSV is where they come from."""
+    if not any(map(Folder(rows.sparkSession, path).holds, rows.inputFiles()[:1])):
+        write_csv(rows, path)
+
+
 def _rows_per_fault(faults: Sequence[Fault]) -> dict[str, str]:
     """SQL counts of the rows written and of those that each fault hit.
 

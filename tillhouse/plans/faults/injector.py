@@ -35,6 +35,7 @@ class Fault:
             raise ValueError(f"the rate of {self.name} must be above 0 and at most 1")
 
     def hits(self, eligible: int) -> int:
+        """How many of the eligible rows to hit. The product is exact: 0.29 of 100 is 29."""
         return max(1, int(Fraction(str(self.rate)) * eligible))
 
 

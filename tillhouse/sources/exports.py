@@ -92,6 +92,7 @@ SourceLike = Source | Mapping[str, DataFrame] | str | os.PathLike
 
 
 def open_source(spark: SparkSession, source: SourceLike) -> Source:
+    """A source from whatever a job was given: a folder, DataFrames by name, or a source."""
     if isinstance(source, Source):
         return source
     if isinstance(source, Mapping):

@@ -30,6 +30,7 @@ class CodeLists:
 
 
 def load_code_lists(source: Source) -> CodeLists:
+    """The source's ``accepted_values``, by field."""
     aliases: dict[str, dict[str, list[str]]] = defaultdict(dict)
     for row in collect_bounded(source.read(ACCEPTED_VALUES), MAX_LOOKUP_ROWS):
         spellings = aliases[row.field_name].setdefault(row.accepted_value, [])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def holds(self, uri: str) -> bool:
+        """Whether a file, named as ``DataFrame.inputFiles`` does, is this path or lies below it."""
+        own = self._fs.makeQualified(self._hadoop_path(self.path)).toUri().getPath()
+        return f"{unquote(urlparse(uri).path)}/".startswith(f"{own}/")
+
     def names(self) -> list[str]:
         """The sorted names of the folder's files and subfolders."""
         here = self._hadoop_path(self.path)

@@ -52,6 +52,7 @@ class RunLog:
         return json.loads(text)
 
     def append(self, **facts: Any) -> dict[str, Any]:
+        """Write the next entry. Threads may share the log."""
         with self._lock:
             return self.commit(self.next_number(), **facts)
 

@@ -72,6 +72,7 @@ class AppendTable:
         return [number for number in wanted if self._folder.has(f"load={number}/_SUCCESS")]
 
     def read_loads(self, loads: Sequence[int]) -> DataFrame:
+        """The rows of exactly these loads."""
         if not loads:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._load_path, loads))

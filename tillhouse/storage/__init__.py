@@ -2,7 +2,14 @@
 
 from tillhouse.storage.runlog import RunLog
 from tillhouse.storage.tables import AppendTable, KeyedTable, Table
-from tillhouse.storage.warehouse import Warehouse, WarehouseLike, open_warehouse, scratch_warehouse, stage
+from tillhouse.storage.warehouse import (
+    Warehouse,
+    WarehouseLike,
+    open_warehouse,
+    scratch_warehouse,
+    shared_folder,
+    stage,
+)
 
 __all__ = [
     "AppendTable",
@@ -13,5 +20,6 @@ __all__ = [
     "WarehouseLike",
     "open_warehouse",
     "scratch_warehouse",
+    "shared_folder",
     "stage",
 ]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import SparkSession
@@ -29,6 +31,16 @@ class Folder:
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """Make a new, uniquely named subfolder that lasts until the block ends."""
+        path = self.create_temporary()
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._hadoop_path(path), True)
+            self._fs.cancelDeleteOnExit(self._hadoop_path(path))
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 import re
 import tempfile
-import uuid
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,24 +42,23 @@ WarehouseLike = Warehouse | str | os.PathLike | None
 
 
 def open_warehouse(spark: SparkSession, warehouse: WarehouseLike = None) -> Warehouse:
-    """The given warehouse or, for a one-off run, a new one in the shared checkpoint folder."""
+    """The given warehouse or, for a one-off run, a scratch one."""
     if isinstance(warehouse, Warehouse):
         return warehouse
-    if warehouse is None:
-        warehouse = f"{shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}"
-    return Warehouse(spark, os.fspath(warehouse))
+    return scratch_warehouse(spark) if warehouse is None else Warehouse(spark, os.fspath(warehouse))
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate data, which all executors reach and which outlives them."""
+    """The folder for intermediate data, which all executors reach and which outlives them.
+
+    A cluster must name it in ``spark.checkpoint.dir``. Only a session that runs in a single process
+    may leave that unset.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    return folder.rstrip("/") if folder else Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

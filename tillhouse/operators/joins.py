@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import split_skewed_joins
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -26,7 +28,11 @@ def lookup(
     mismatched = [key for key in keys if left_types[key] != right_types[key]]
     if mismatched:
         raise TypeError(f"join keys {mismatched} must have the same type on both sides")
-    theirs = {key: f"_their_{key}" for key in keys}
+    split_skewed_joins(rows.sparkSession)
+    prefix = "_their_"
+    while any(name.lower().startswith(prefix) for name in left_types):
+        prefix = f"_{prefix}"
+    theirs = {key: prefix + key for key in keys}
     same_hash = f"hash({', '.join(keys)}) = hash({', '.join(theirs.values())})"
     condition = " AND ".join([same_hash, *(f"{ours} = {other}" for ours, other in theirs.items())])
     return rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())

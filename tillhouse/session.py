@@ -13,12 +13,14 @@ SETTINGS_LOCK = threading.RLock()
 INPUT_BYTES_PER_PARTITION = 128 << 20
 MAX_SHUFFLE_PARTITIONS = 200_000
 
+# With few partitions, even a key with a third of all rows stays below the default factor of 5.
+_SKEW_FACTOR = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # With few partitions, even a key with a third of all rows stays below the default factor of 5.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    _SKEW_FACTOR: "2",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loads and micro-batches repeat the same plans, whose compiled code should stay at hand.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -40,6 +42,12 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Make adaptive execution split hot keys in any session, unless the user has chosen a factor."""
+    if spark.conf.get(_SKEW_FACTOR, None) is None:
+        spark.conf.set(_SKEW_FACTOR, DEFAULT_SETTINGS[_SKEW_FACTOR])
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Choose the number of shuffle partitions from the input's size, unless the user has set it."""
     if spark.conf.get("spark.sql.shuffle.partitions", None) is None:

@@ -17,6 +17,7 @@ almost surely for a longer passage. Words and shingles are identified by 64-bit
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -164,9 +165,11 @@ def _excerpts(sources: DataFrame, rule: PassageRule) -> DataFrame:
         lengths = np.clip(sizes[rows] - parts * _EXCERPT_SHINGLES, 0, _EXCERPT_SHINGLES)
         taken = shingles[ranges(words.bounds[rows] + parts * _EXCERPT_SHINGLES, lengths)]
         cells = split_at(taken.tobytes(), 8 * bounds_of(lengths))
-        return {"source": batch["doc_id"].take(rows), "part": parts, "shingles": cells}
+        source, text_hash = batch["doc_id"].take(rows), batch["text_hash"].take(rows)
+        return {"source": source, "text_hash": text_hash, "part": parts, "shingles": cells}
 
-    return map_slices(sources, compute, "source bigint, part bigint, shingles binary")
+    schema = "source bigint, text_hash bigint, part bigint, shingles binary"
+    return map_slices(sources.withColumn("text_hash", F.xxhash64("text")), compute, schema)
 
 
 def _cases(candidates: DataFrame, excerpts: DataFrame, doubts: DataFrame) -> DataFrame:
@@ -215,16 +218,20 @@ def _verified_passages(
     shingles: np.ndarray, rule: PassageRule, candidates: list[dict], excerpts: list[dict]
 ) -> Iterator[tuple[int, int]]:
     """The word intervals of one document that its candidates prove to be repeats."""
-    parts = {(excerpt["source"], excerpt["part"]): excerpt["shingles"] for excerpt in excerpts}
+    # A source id stands for several texts if rows share it.
+    sources: dict[int, dict[int, dict[int, bytes]]] = defaultdict(lambda: defaultdict(dict))
+    for excerpt in excerpts:
+        sources[excerpt["source"]][excerpt["text_hash"]][excerpt["part"]] = excerpt["shingles"]
     for candidate in candidates:
         shift = candidate["shift"]
         start, end = max(candidate["start"], -shift), candidate["end"] + rule.run_shingles - 1
         numbers = range((start + shift) // _EXCERPT_SHINGLES, (end - 1 + shift) // _EXCERPT_SHINGLES + 1)
-        source = np.frombuffer(b"".join(parts[candidate["source"], number] for number in numbers), np.uint64)
-        theirs = source[(start + shift) % _EXCERPT_SHINGLES :]
-        ours = shingles[start : min(end, start + len(theirs))]
-        for first, last in _similar_stretches(ours, theirs[: len(ours)], rule):
-            yield start + first, start + last + rule.shingle_words
+        for parts in sources[candidate["source"]].values():
+            source = np.frombuffer(b"".join(parts[number] for number in numbers), np.uint64)
+            theirs = source[(start + shift) % _EXCERPT_SHINGLES :]
+            ours = shingles[start : min(end, start + len(theirs))]
+            for first, last in _similar_stretches(ours, theirs[: len(ours)], rule):
+                yield start + first, start + last + rule.shingle_words
 
 
 def _similar_stretches(ours: np.ndarray, theirs: np.ndarray, rule: PassageRule) -> Iterator[tuple[int, int]]:

@@ -140,7 +140,7 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, how many of its words repeat the benchmark, where, and from which items."""
+    """For every document, how many of its words repeat the benchmark, and from which items."""
     found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.selectExpr(
         "doc_id",
@@ -149,7 +149,6 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "CAST(size(item_ids) AS bigint) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "contaminated",
-        "hit_spans",
     )
 
 
@@ -164,3 +163,20 @@ def _text() -> Column:
 
 def _text_bytes() -> Column:
     return F.octet_length(_text()).cast("bigint")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        page_main_texts,
+        document_quality,
+        document_grades,
+        document_likelihoods,
+        near_duplicate_components,
+        deduplicated_passages,
+        benchmark_contamination,
+        document_token_counts,
+        document_pieces,
+        document_shards,
+    )
+}

@@ -84,6 +84,16 @@ def assign_shards(records: DataFrame, shard_map: ShardMap) -> DataFrame:
     return records.withColumns({"virtual_slot": slot, "shard": F.get(table, slot)})
 
 
+def write_shards(records: DataFrame, shard_map: ShardMap, folder: str) -> str:
+    """Write the records as ``<folder>/version=<n>/shard=<k>`` and return that version's path.
+
+    A large shard is written by many tasks. An existing version is never overwritten.
+    """
+    path = f"{folder}/version={shard_map.version}"
+    assign_shards(records, shard_map).hint("rebalance", "shard").write.parquet(path, partitionBy="shard")
+    return path
+
+
 def number_within_shards(records: DataFrame, shards: int) -> DataFrame:
     """Add ``position``, gapless from 0 in each shard, in an order that the ids' hashes fix.
 

@@ -64,6 +64,19 @@ def tuples(result: DataFrame | pa.Table | list[dict]) -> Counter:
     return Counter(tuple(row.values()) for row in rows)
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the file scans of a query yielded when it was collected."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):

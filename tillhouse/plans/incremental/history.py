@@ -9,7 +9,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import CUSTOMERS
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import OrderedGroups, after, before
 from tillhouse.operators.versions import current_rows
 from tillhouse.sources import SourceLike, open_source
@@ -35,7 +34,9 @@ class CustomerHistory:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.sightings = warehouse.append_table("customer_history/sightings", SIGHTINGS.schema)
+        self.sightings = warehouse.append_table(
+            "customer_history/sightings", SIGHTINGS.schema, sort_by=["customer_id"]
+        )
         self.versions = warehouse.keyed_table(
             "customer_history/versions", VERSION_SCHEMA, ["customer_id", "version_no"]
         )
@@ -47,14 +48,13 @@ class CustomerHistory:
         seen = self.sightings.write(load, current_rows(rows, SIGHTINGS))
         new = self.sightings.read_loads([load])
         touched = new.select("customer_id").distinct()
-        earlier = lookup(self.sightings.read(before=load), touched, "customer_id", "left_semi")
-        versions = _versions(earlier.unionByName(new), like=self.sightings.read())
+        versions = _versions(self.sightings.read(before=load, only=touched).unionByName(new))
         written = self.versions.replace(load, self.versions.read(before=load, only=touched), versions)
         return self.log.commit(load, sightings=seen["rows"], versions_written=written["rows"])
 
 
-def _versions(sightings: DataFrame, like: DataFrame) -> DataFrame:
-    timeline = OrderedGroups(["customer_id"], ["updated_at"], like)
+def _versions(sightings: DataFrame) -> DataFrame:
+    timeline = OrderedGroups(["customer_id"], ["updated_at"], like=sightings)
     details = f"struct({', '.join(TRACKED)})"
     compared = timeline.annotate(current_rows(sightings, SIGHTINGS), was=before("nearest", details))
     numbered = timeline.annotate(

@@ -56,9 +56,19 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(here))
 
-    def size(self) -> int:
-        """The bytes of all files below the folder."""
-        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+    def count(self) -> int:
+        """The number of the folder's files and subfolders."""
+        return len(self._fs.listStatus(self._hadoop_path(self.path)))
+
+    def empty_files(self) -> list[str]:
+        """The names of the files of no bytes, without those that Spark takes for hidden."""
+        found = self._fs.listStatus(self._hadoop_path(self.path))
+        names = (status.getPath().getName() for status in found if not status.getLen() and status.isFile())
+        return [name for name in names if not name.startswith(("_", "."))]
+
+    def size(self, name: str = "") -> int:
+        """The bytes of all files below the folder, or below one of its subfolders."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
 
     def move(self, name: str, target: Folder) -> None:
         """Move a file or subfolder into another folder, under the same name."""

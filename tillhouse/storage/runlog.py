@@ -48,7 +48,7 @@ class RunLog:
         entry = {"entry_no": number, "logged_at": datetime.now(timezone.utc), **facts}
         text = json.dumps(entry, default=_as_text)
         self._folder.create_text(self._file(number), text + "\n")
-        logger.info("%s: %s", self.path.rsplit("/", 1)[-1], text)
+        logger.info("%s: %.1000s", self.path.rsplit("/", 1)[-1], text)
         return json.loads(text)
 
     def append(self, **facts: Any) -> dict[str, Any]:

@@ -7,7 +7,7 @@ replaces that load's own output and nothing else.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,25 +15,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.execution import observed, small_frame
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.key_ranges import key_ranges
 from tillhouse.storage.files import Folder
 
+MIN_PRUNED_BYTES = 4 << 20
+
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class Table:
-    """A Parquet folder that each run replaces."""
+    """A Parquet folder that each run replaces, with subfolders by ``partition_by``.
+
+    Files sorted by ``sort_by`` let a scan skip the row groups and pages outside the values that it wants.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
+        self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
         self._schema: StructType | None = None
 
     def write(self, frame: DataFrame, /, **measures: str) -> dict[str, Any]:
         """Replace the table. Returns ``rows`` and the given SQL aggregates of what was written."""
-        self._schema = frame.schema
-        frame, observation = observed(frame, **{"rows": "count(*)", **measures})
-        frame.write.options(**_MARK_SUCCESS).parquet(self.path, mode="overwrite")
+        frame, observation = observed(self._arrange(frame), **{"rows": "count(*)", **measures})
+        self._overwrite(frame)
         return observation.get
 
     def read(self) -> DataFrame:
@@ -42,18 +51,36 @@ class Table:
 
     def save(self, frame: DataFrame) -> DataFrame:
         """Replace the table and return it as stored."""
-        self._schema = frame.schema
-        frame.write.parquet(self.path, mode="overwrite")
+        self._overwrite(self._arrange(frame))
         return self.read()
 
+    def _arrange(self, frame: DataFrame) -> DataFrame:
+        if self.partition_by:
+            frame = frame.hint("rebalance", *self.partition_by)
+        return frame.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else frame
+
+    def _overwrite(self, frame: DataFrame) -> None:
+        self._schema = frame.schema
+        frame.write.options(**_MARK_SUCCESS).parquet(self.path, "overwrite", self.partition_by or None)
+
 
 class AppendTable:
     """A table that grows by one folder per load. Readers see only completely written loads."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.partition_by = partition_by
+        self.sort_by = sort_by
+        self._declared = StructType.fromDDL(schema)
         self._folder = Folder(spark, path)
 
     def _load_path(self, load: int) -> str:
@@ -61,8 +88,11 @@ class AppendTable:
 
     def write(self, load: int, frame: DataFrame, /, **measures: str) -> dict[str, Any]:
         """Store one load's rows, replacing an earlier attempt at that load."""
-        declared = frame.to(StructType.fromDDL(self.schema))
-        return Table(self.spark, self._load_path(load)).write(declared, **measures)
+        folder = Table(self.spark, self._load_path(load), self.partition_by, self.sort_by)
+        return folder.write(frame.to(self._declared), **measures)
+
+    def size(self, loads: Sequence[int]) -> int:
+        return sum(self._folder.size(f"load={load}") for load in loads)
 
     def loads(self, before: int | None = None, after: int = 0) -> list[int]:
         """The numbers of the complete loads between the two, ascending."""
@@ -75,19 +105,26 @@ class AppendTable:
         """The rows of exactly these loads."""
         if not loads:
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._load_path, loads))
+        reader, paths = self.spark.read.schema(self.schema), map(self._load_path, loads)
+        if not self.partition_by:
+            return reader.parquet(*paths)
+        # A folder name cannot tell empty text from null, and partition values are never null.
+        rows = reader.option("basePath", self.path).parquet(*paths)
+        return rows.select(*self._declared.names).fillna("", list(self.partition_by))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the loads numbered below ``before``."""
-        return self.read_loads(self.loads(before))
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the loads numbered below ``before``; see ``KeyedTable.read`` for ``only``."""
+        loads = self.loads(before)
+        return self.read_loads(loads) if only is None else _narrow(self.read_loads(loads), only, self.size(loads))
 
 
 class KeyedTable:
     """A table with one row per key, to which each load adds only the rows that it changes.
 
-    A load thus costs what it changes, not the size of the table. Reading takes each key's row
-    from the latest load that has it. Every ``compact_every`` loads, the table is written out in
-    full, and reading starts from there.
+    Reading takes each key's row from the latest load that has it. Files are sorted by key and a read of
+    some keys skips the rest, so a load costs what it changes, not the size of the table. Every
+    ``compact_every`` loads, the changes are merged into one folder; the whole table is rewritten only
+    once they outweigh it. ``partition_by`` names some of the key's columns.
     """
 
     def __init__(
@@ -96,6 +133,7 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
+        partition_by: Sequence[str] = (),
         compact_every: int = 20,
     ):
         self.key = list(key)
@@ -103,8 +141,10 @@ class KeyedTable:
         self.values = [name for name in self.columns if name not in self.key]
         self.compact_every = compact_every
         stored = f"{schema}, _load bigint, _deleted boolean"
-        self._changes = AppendTable(spark, f"{path}/changes", stored)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", stored)
+        self._snapshots, self._merges, self._changes = (
+            AppendTable(spark, f"{path}/{name}", stored, partition_by, key)
+            for name in ("snapshots", "merges", "changes")
+        )
 
     def write(self, load: int, frame: DataFrame, delete_if: str = "false") -> dict[str, Any]:
         """Insert or replace the given rows, one per key; those meeting ``delete_if`` leave."""
@@ -143,35 +183,60 @@ class KeyedTable:
         ``only`` holds distinct values of some of the key columns, and narrows the read to them before
         any versions are compared.
         """
-        stored = self.versions(before, only)
-        if sum(map(len, self._parts(before))) > 1:
-            values = ", ".join(["_deleted", *self.values])
-            latest = F.expr(f"max_by(struct({values}), _load) AS latest")
-            stored = stored.groupBy(*self.key).agg(latest).selectExpr(*self.key, "latest.*")
-        return stored.where("NOT _deleted").selectExpr(*self.columns)
+        return self._latest(self._parts(before), only).where("NOT _deleted").selectExpr(*self.columns)
 
     def versions(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """Like :meth:`read`, but with replaced rows too, for a caller that groups by key anyway."""
-        snapshot, changes = self._parts(before)
-        stored = self._changes.read_loads(changes)
-        if snapshot:
-            stored = stored.unionByName(self._snapshots.read_loads(snapshot))
-        if only is None or not (snapshot or changes):
-            return stored
-        return lookup(stored, only, only.columns, "left_semi")
+        """Like :meth:`read`, but with replaced rows too. Here ``only`` may hold any of the columns."""
+        return self._stack(self._parts(before), only)
+
+    def changes(self, *loads: int) -> DataFrame:
+        """The rows that these loads inserted or replaced."""
+        return self._changes.read_loads(loads).where("NOT _deleted").selectExpr(*self.columns)
+
+    def has(self, load: int) -> bool:
+        """Whether the load, or an earlier attempt at it, has written to the table."""
+        return bool(self._changes.loads(load + 1, after=load - 1))
 
     def is_new(self, before: int) -> bool:
         """Whether no earlier load has written to the table."""
-        return not any(self._parts(before))
+        return not any(self._parts(before).values())
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest full copy, if there is one, and the loads that came after it."""
+    def _parts(self, before: int | None) -> dict[AppendTable, list[int]]:
+        """The latest full copy, the latest merge of changes since, and the loads that came after both."""
         snapshot = self._snapshots.loads(before)[-1:]
-        return snapshot, self._changes.loads(before, after=max(snapshot, default=0))
+        merge = self._merges.loads(before, after=max(snapshot, default=0))[-1:]
+        changes = self._changes.loads(before, after=max(snapshot + merge, default=0))
+        return {self._snapshots: snapshot, self._merges: merge, self._changes: changes}
+
+    def _stack(self, parts: Mapping[AppendTable, list[int]], only: DataFrame | None) -> DataFrame:
+        if not any(parts.values()):
+            return self._changes.read_loads([])
+        stored = union_all(table.read_loads(loads) for table, loads in parts.items() if loads)
+        if only is None:
+            return stored
+        return _narrow(stored, only, sum(table.size(loads) for table, loads in parts.items()))
+
+    def _latest(self, parts: Mapping[AppendTable, list[int]], only: DataFrame | None = None) -> DataFrame:
+        stored = self._stack(parts, only)
+        if sum(map(len, parts.values())) <= 1:
+            return stored
+        latest = F.expr(f"max_by(struct({', '.join(['_load', '_deleted', *self.values])}), _load) AS latest")
+        return stored.groupBy(*self.key).agg(latest).selectExpr(*self.key, "latest.*")
 
     def _compact_if_due(self, before: int) -> None:
-        _, changes = self._parts(before)
-        if len(changes) >= self.compact_every:
-            last = changes[-1]
-            whole = self.read(before).selectExpr("*", f"{last} AS _load", "false AS _deleted")
-            self._snapshots.write(last, whole)
+        parts = self._parts(before)
+        if len(parts[self._changes]) < self.compact_every:
+            return
+        last, sizes = parts[self._changes][-1], [table.size(loads) for table, loads in parts.items()]
+        if 2 * sizes[0] > sum(sizes):
+            self._merges.write(last, self._latest(parts | {self._snapshots: []}))
+        else:
+            self._snapshots.write(last, self._latest(parts).where("NOT _deleted"))
+
+
+def _narrow(stored: DataFrame, only: DataFrame, stored_bytes: int) -> DataFrame:
+    """The stored rows that match. Finding the ranges to read takes a job, which pays off on a large table."""
+    column, kind = only.dtypes[0]
+    if kind == "string" and stored_bytes >= MIN_PRUNED_BYTES:
+        stored = stored.where(key_ranges(only, column))
+    return lookup(stored, only, only.columns, "left_semi")

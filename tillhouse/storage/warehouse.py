@@ -25,14 +25,18 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, self.path(name))
-
-    def append_table(self, name: str, schema: str) -> AppendTable:
-        return AppendTable(self.spark, self.path(name), schema)
-
-    def keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, key)
+    def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
+        return Table(self.spark, self.path(name), partition_by)
+
+    def append_table(
+        self, name: str, schema: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> AppendTable:
+        return AppendTable(self.spark, self.path(name), schema, partition_by, sort_by)
+
+    def keyed_table(
+        self, name: str, schema: str, key: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), schema, key, partition_by)
 
     def log(self, name: str) -> RunLog:
         return RunLog(self.spark, self.path(f"logs/{name}"))

@@ -74,6 +74,8 @@ _TEXTS = {
     "email": ["a@x.test", " A@X.test ", "b@x.test", "é@x.test", "É@x.test", "a@x.test\n", "a@x", ""],
     "phone": ["0000000001", "0000000002", "000000001", "0" * 15, "0" * 16, "\u0660" * 10, ""],
     "state": ["North", "South", "north", "UNKNOWN", "ALL", ""],
+    "event_status": ["FAILED", "FAILED", "DELIVERED", "RETURNED", "PICKED_UP", "failed", ""],
+    "failure_reason": ["ABSENT", "REFUSED", "absent", ""],
     "country": ["India", "India", "india"],
     "subcategory": ["Oars", "Seats", "Ropes", " oars", "ALL"],
 }
@@ -83,7 +85,8 @@ _NAMES = ["Ada", "ada", "", ' Lee, "Jr" ', "two\r\nlines", "back\\slash", "\U000
 def tables(seed: int) -> dict[d.Dataset, list[dict]]:
     rng = random.Random(seed)
     delivered = {dataset: _rows(rng, dataset) for dataset in d.DELIVERED_TABLES}
-    return {**delivered, **LOOKUPS, d.SOURCE_FILES: hostile_files.files(rng)}
+    files = hostile_files.files(rng)
+    return {**delivered, **LOOKUPS, d.SOURCE_FILES: files, d.DELIVERY_EVENTS: _rows(rng, d.DELIVERY_EVENTS)}
 
 
 def _rows(rng: random.Random, dataset: d.Dataset) -> list[dict]:
@@ -104,6 +107,8 @@ def _rows(rng: random.Random, dataset: d.Dataset) -> list[dict]:
 def _value(rng: random.Random, column: str, kind: str) -> object:
     if column == "batch_date":
         return rng.choice(_BATCH_DAYS)
+    if column == "event_id":
+        return rng.randint(1, 900)
     if rng.random() < (0.4 if column in ("actual_delivery_date", "conversion_date") else 0.04):
         return None
     if column in _ID_PREFIXES:

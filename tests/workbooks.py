@@ -35,12 +35,18 @@ _ROWS = """
         <c r="C5" s="2"><v>45658.75</v></c><c r="E5" t="inlineStr"><is><t>wet,&#10;"torn"</t></is></c>
     </row>"""
 
-AS_CSV = '''shipment_id,order_id,shipped_date,shipment_status,remark
-SH1,O1,2025-01-01,IN_TRANSIT,
+_SECOND_SHEET = """
+    <row><c t="s"><v>1</v></c><c t="s"><v>0</v></c><c t="s"><v>3</v></c><c t="s"><v>2</v></c></row>
+    <row><c t="str"><v>O1</v></c><c><v>9007199254740993</v></c><c t="s"><v>5</v></c><c s="1"><v>45659</v></c></row>"""
 
+_HEADER = "shipment_id,order_id,shipped_date,shipment_status,remark"
 
-17,0.3,2025-01-01 18:00:00,,"wet, ""torn"""
-'''
+# Number, header and text of each data line.
+LINES = [
+    (2, _HEADER, "SH1,O1,2025-01-01,IN_TRANSIT,"),
+    (5, _HEADER, '17,0.30000000000000004,2025-01-01 18:00:00,,"wet,\n""torn"""'),
+    (7, "order_id,shipment_id,shipment_status,shipped_date", "O1,9007199254740993,IN_TRANSIT,2025-01-02"),
+]
 
 
 def workbook(since_1904: bool = False) -> bytes:
@@ -53,7 +59,7 @@ def workbook(since_1904: bool = False) -> bytes:
             <Relationship Id="rId7" Target="/xl/worksheets/sheet2.xml"/></Relationships>""",
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{_STRINGS}</sst>",
         "xl/styles.xml": f"<styleSheet {_MAIN}>{_STYLES}</styleSheet>",
-        "xl/worksheets/sheet1.xml": f"<worksheet {_MAIN}><sheetData/></worksheet>",
+        "xl/worksheets/sheet1.xml": f"<worksheet {_MAIN}><sheetData>{_SECOND_SHEET}</sheetData></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {_MAIN}><sheetData>{_ROWS}</sheetData></worksheet>",
     }
     content = io.BytesIO()

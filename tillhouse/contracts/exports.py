@@ -7,9 +7,10 @@ null passes, so a null value is reported once, as ``missing``, and not by every
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse import datasets as d
 from tillhouse.functions.predicates import (
@@ -21,7 +22,7 @@ from tillhouse.functions.predicates import (
     none_of,
     one_of,
 )
-from tillhouse.operators.validation import Reference, validate
+from tillhouse.operators.validation import Reference, parent_rules, validate
 from tillhouse.sources import Source
 from tillhouse.sources.lookups import load_code_lists
 
@@ -42,7 +43,8 @@ class Contract:
     """The rules for one table. The dataset's key is the grain at which rows are deduplicated.
 
     Every column not in ``optional`` is required. ``coded`` maps a reason code to a column whose
-    values must be on that column's list in the ``accepted_values`` lookup.
+    values must be on that column's list in the ``accepted_values`` lookup. ``repairs`` gives SQL for
+    new values of columns, which are put in place before any rule is checked.
     """
 
     dataset: d.Dataset
@@ -50,27 +52,45 @@ class Contract:
     optional: tuple[str, ...] = ()
     references: tuple[Reference, ...] = ()
     coded: Mapping[str, str] = field(default_factory=dict)
+    repairs: Mapping[str, str] = field(default_factory=dict)
+    version: int = 1
 
     @property
     def reasons(self) -> list[str]:
-        """Every reason code that :meth:`check` can give."""
+        """Every reason code that :meth:`check` can give to a row that was readable."""
         return sorted(["missing", *self.rules, *self.coded])
 
     @property
     def parent_rules(self) -> list[str]:
-        """The rules that consult another table, and that a row may come to pass without changing."""
-        facts = [name for ref in self.references for name in (ref.name, *ref.facts)]
-        return [rule for rule, test in self.rules.items() if any(name in test for name in facts)]
+        return parent_rules(self.rules, self.references)
+
+    def differences(self, other: Contract) -> dict[str, list[str | None]]:
+        """Each rule or repair that the other contract states differently, with both statements."""
+        ours, theirs = self._clauses(), other._clauses()
+        both = {name: [ours.get(name), theirs.get(name)] for name in ours | theirs}
+        return {name: texts for name, texts in both.items() if texts[0] != texts[1]}
+
+    def _clauses(self) -> dict[str, str]:
+        kinds = {"rule": self.rules, "code list": self.coded, "repair": self.repairs}
+        clauses = {f"{kind} {name}": text for kind, texts in kinds.items() for name, text in texts.items()}
+        return clauses | {"optional columns": ", ".join(self.optional)}
 
     def check(self, rows: DataFrame, source: Source) -> DataFrame:
-        """The rows with their ``reasons``; ``source`` supplies parent tables and code lists."""
+        """The rows with their ``reasons``; ``source`` supplies parent tables and code lists.
+
+        Rows read from CSV also fail for their ``read_fault``, so that an unreadable value never passes
+        as a null.
+        """
         required = [name for name in self.dataset.columns if name not in self.optional]
         rules = {"missing": any_null(required), **self.rules}
         if self.coded:
             codes = load_code_lists(source)
             for reason, column in self.coded.items():
                 rules[reason] = none_of(column, codes.accepted(column))
-        return validate(rows, rules, self.references, source.read)
+        if "read_fault" in rows.columns:
+            rules |= {fault: f"read_fault = '{fault}'" for fault in ("malformed", "bad_type")}
+        repaired = rows.withColumns({name: F.expr(value) for name, value in self.repairs.items()})
+        return validate(repaired, rules, self.references, source.read)
 
 
 CUSTOMERS = Contract(
@@ -125,6 +145,16 @@ ORDER_ITEMS = Contract(
     },
 )
 
+# A stricter successor that refuses free lines, and recalculates totals instead of trusting them.
+ORDER_ITEMS_RECALCULATED = replace(
+    ORDER_ITEMS,
+    version=2,
+    rules={**ORDER_ITEMS.rules, "zero_price": "unit_price = 0"},
+    repairs={
+        "total_price": f"nvl2(total_price, nvl(try_cast(quantity * unit_price AS {d.MONEY}), total_price), NULL)"
+    },
+)
+
 PAYMENTS = Contract(
     d.PAYMENTS,
     references=(

@@ -45,6 +45,10 @@ OPEN_SHIPMENT_STATUSES = tuple(status for status in SHIPMENT_STATUSES if status
 # Stands in reports and dimensions for an attribute that is null or cannot be looked up.
 UNKNOWN = "UNKNOWN"
 
+# Where a stored row came from, and with which load.
+LINEAGE = {"source_file": TEXT, "batch_id": TEXT}
+LINEAGE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LINEAGE.items())
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -78,6 +82,10 @@ class Dataset:
         """The same table at another grain."""
         return replace(self, key=key)
 
+    def with_lineage(self) -> Dataset:
+        """The same table as stored, with the origin of each row."""
+        return replace(self, types={**self.types, **LINEAGE})
+
 
 def _export(name: str, **types: str) -> Dataset:
     """An operational export: keyed by its first column and closed by three audit columns."""
@@ -196,6 +204,21 @@ CAMPAIGN_PERFORMANCE = Dataset(
 )
 DELIVERED_TABLES = (*EXPORTS, CAMPAIGN_PERFORMANCE)
 
+# What carriers report about parcels; later deliveries repeat or correct an event.
+DELIVERY_EVENTS = Dataset(
+    "delivery_events",
+    {
+        "event_id": LONG,
+        "shipment_id": TEXT,
+        "event_status": TEXT,
+        "failure_reason": TEXT,
+        "event_time": TIMESTAMP,
+        "batch_date": DATE,
+    },
+    key=("event_id",),
+    version="batch_date",
+)
+
 # Files as they landed, one row each; ``content`` is null for a file that could not be read.
 SOURCE_FILES = Dataset(
     "source_files",
@@ -210,6 +233,9 @@ SOURCE_FILES = Dataset(
     key=("file_id",),
 )
 
+# Datasets whose files are JSON. Those of any other, known or not, are taken to start with a header.
+HEADERLESS_DATASETS = ("payments", "marketing")
+
 # Lookups that the data team maintains.
 PRODUCT_CATALOG = Dataset(
     "product_catalog",
@@ -227,4 +253,4 @@ ACCEPTED_VALUES = Dataset(
     key=("field_name", "accepted_value"),
 )
 
-ALL_DATASETS = (*DELIVERED_TABLES, SOURCE_FILES, PRODUCT_CATALOG, ACCEPTED_VALUES)
+ALL_DATASETS = (*DELIVERED_TABLES, DELIVERY_EVENTS, SOURCE_FILES, PRODUCT_CATALOG, ACCEPTED_VALUES)

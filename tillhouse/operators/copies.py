@@ -15,6 +15,13 @@ def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.expr(f"count(*) AS {name}"))
 
 
+def repeat_rows(counted: DataFrame, name: str = "copies") -> DataFrame:
+    """The inverse of :func:`count_copies`. The copies of one row are made in blocks, by many tasks."""
+    blocks = counted.selectExpr("*", f"explode(sequence(1L, {name}, {BLOCK_ROWS}L)) AS _first").hint("rebalance")
+    numbers = f"sequence(_first, least(_first + {BLOCK_ROWS} - 1, {name}))"
+    return blocks.selectExpr("*", f"explode({numbers}) AS _number").drop(name, "_first", "_number")
+
+
 def with_content_ids(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The same rows, each with an ``_id`` hashed from its content and its number among its copies.
 

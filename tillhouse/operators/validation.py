@@ -45,6 +45,12 @@ def validate(
     return checked.withColumn("reasons", names_that_hold(rules)).selectExpr(*rows.columns, "reasons")
 
 
+def parent_rules(rules: Mapping[str, str], references: tuple[Reference, ...]) -> list[str]:
+    """The rules that consult another table, and that a row may come to pass without changing."""
+    facts = [name for reference in references for name in (reference.name, *reference.facts)]
+    return [rule for rule, test in rules.items() if any(name in test for name in facts)]
+
+
 def _resolve(rows: DataFrame, reference: Reference, parent: DataFrame) -> DataFrame:
     keys = [F.expr(f"{theirs} AS {ours}") for ours, theirs in reference.on.items()]
     facts = {reference.name: "true", **reference.facts}

@@ -18,7 +18,7 @@ from tillhouse.functions.literals import literal
 from tillhouse.plans.faults.catalog import FaultConfig, configured_faults
 from tillhouse.plans.faults.injector import DEFAULT_SEED, Fault, inject_faults
 from tillhouse.sources import SourceLike, open_source
-from tillhouse.sources.csv_tables import read_csv, read_csv_text, write_csv
+from tillhouse.sources.csv_tables import csv_header, read_csv, read_csv_text, write_csv
 from tillhouse.storage import WarehouseLike, open_warehouse
 from tillhouse.storage.files import Folder
 
@@ -66,12 +66,12 @@ def inject_all_faults(
         dirty_path = warehouse.path(f"csv/{dataset.name}_dirty.csv")
         with log.step(dataset=dataset.name, seed=seed) as facts:
             _export(source.read(dataset), clean_path)
-            clean = read_csv(spark, clean_path, dataset)
+            clean = read_csv(spark, clean_path, dataset).select(*dataset.columns)
             dirty, hits = observed(inject_faults(clean, chosen, seed), **_rows_per_fault(chosen))
             write_csv(dirty.selectExpr(*dataset.columns), dirty_path)
             facts.update(hits.get)
-        written = read_csv_text(spark, dirty_path)
-        return dataset.name, clean.count(), written.count(), len(written.columns)
+        written = read_csv_text(spark, dirty_path).count()
+        return dataset.name, clean.count(), written, len(csv_header(spark, dirty_path))
 
     counts = run_together(spark, *(partial(spoil, dataset) for dataset in d.EXPORTS))
     schema = "dataset string, source_rows bigint, dirty_rows bigint, column_count int"

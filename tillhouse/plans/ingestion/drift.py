@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.contracts.files import DRIFT_POLICY, LAYOUTS, Format, Layout
-from tillhouse.datasets import INT, MONEY, SOURCE_FILES
+from tillhouse.datasets import INT, MONEY
 from tillhouse.functions.literals import array_of, literal, map_of
 from tillhouse.functions.parsing import (
     NUMBER_TAG,
@@ -19,7 +19,7 @@ from tillhouse.functions.parsing import (
     parse_json_line,
     tag_json_values,
 )
-from tillhouse.functions.predicates import matches, one_of
+from tillhouse.functions.predicates import matches
 from tillhouse.operators.joins import union_all
 from tillhouse.sources import SourceLike, open_source
 from tillhouse.sources.lines import IS_GARBLED, data_lines, split_files, spread_lines
@@ -62,7 +62,7 @@ def schema_drift_json(
     JSON string elsewhere. The result is stored as ``quality/schema_drift_json``.
     """
     layouts = [layout for layout in layouts if layout.format is not Format.CSV]
-    lines = spread_lines(data_lines(_files_of(spark, source, layouts)))
+    lines = open_source(spark, source).lines([layout.name for layout in layouts])
     result = (
         union_all(_record_changes(_json_records(lines, layout), layout) for layout in layouts)
         .groupBy("file_id", F.col("name").alias("field_name"), "change_kind", "dataset")
@@ -73,8 +73,7 @@ def schema_drift_json(
 
 
 def _files_of(spark: SparkSession, source: SourceLike, layouts: Sequence[Layout]) -> DataFrame:
-    files = open_source(spark, source).read(SOURCE_FILES)
-    return files.where(one_of("dataset", [layout.name for layout in layouts]))
+    return open_source(spark, source).files([layout.name for layout in layouts])
 
 
 def _outcome(policy: Mapping[str, str]) -> str:

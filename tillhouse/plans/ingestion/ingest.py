@@ -11,13 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.contracts import files
-from tillhouse.contracts.files import Format, Layout
-from tillhouse.datasets import SOURCE_FILES
+from tillhouse.contracts.files import Layout
 from tillhouse.execution import cached, run_together
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.ingestion.records import check_records
 from tillhouse.sources import SourceLike, open_source
-from tillhouse.sources.lines import data_lines, spread_lines
 from tillhouse.storage import WarehouseLike, open_warehouse
 
 
@@ -28,7 +26,7 @@ def ingest(
     source, warehouse = open_source(spark, source), open_warehouse(spark, warehouse)
     accepted = warehouse.table(f"ingested/{layout.name}")
     quarantine = warehouse.table(f"quarantine/{layout.name}_files")
-    lines = spread_lines(data_lines(source.read(SOURCE_FILES)))
+    lines = source.lines([layout.name])
     with (
         warehouse.log(f"ingest_{layout.name}").step() as facts,
         cached(check_records(lines, layout, source)) as records,
@@ -39,7 +37,7 @@ def ingest(
             partial(quarantine.write, records.where("reasons <> ''")),
         )
         facts.update(accepted=passed["rows"], quarantined=failed["rows"])
-    place = ["file_id", "line_no", *(["record_no"] if layout.format is Format.JSON_PAGES else [])]
+    place = ["file_id", "line_no", *(["record_no"] if layout.is_paged else [])]
     stored = union_all([accepted.read().selectExpr("*", "'' AS reasons"), quarantine.read()])
     return stored.selectExpr(*place, *layout.types, "reasons")
 

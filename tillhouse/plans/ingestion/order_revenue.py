@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.contracts.files import ORDER_FILES
-from tillhouse.datasets import INT, LONG, SOURCE_FILES, TEXT, Dataset
+from tillhouse.datasets import INT, LONG, MONEY_TOTAL, TEXT, Dataset
 from tillhouse.execution import cached, run_together
 from tillhouse.functions.columns import money_sum
 from tillhouse.plans.incremental.upsert import upsert
 from tillhouse.plans.ingestion.bronze import BACKFILL_RUNS, Bronze
 from tillhouse.plans.ingestion.records import ORIGIN_SCHEMA, check_records
 from tillhouse.sources import Source, SourceLike, open_source
-from tillhouse.sources.deliveries import delivered
 from tillhouse.storage import Warehouse, WarehouseLike, open_warehouse
 
 # A line's origin comes first, so that of two equally recent lines the one sent last wins.
@@ -40,16 +39,19 @@ class OrderRevenue:
         self.quarantine = warehouse.append_table(
             "quarantine/order_lines", f"{ORIGIN_SCHEMA}, raw_line string, reasons string"
         )
-        self.gold = warehouse.table("gold/revenue_by_channel")
+        self.gold = warehouse.keyed_table(
+            "gold/revenue_by_channel",
+            f"order_date date, sales_channel string, order_count bigint, units bigint, revenue {MONEY_TOTAL}",
+            ["order_date", "sales_channel"],
+        )
         self.silver_log = warehouse.log("silver_order_lines")
         self.gold_log = warehouse.log("gold_revenue_by_channel")
         self.run_log = warehouse.log("order_files_to_revenue")
 
     def run(self, source: Source, until: date | None = None) -> None:
         """Take the order files delivered up to a day through all layers, skipping what is done."""
-        files = delivered(source.read(SOURCE_FILES), until=until)
         with self.run_log.step(stage="bronze") as facts:
-            loaded = self.bronze.load(files.where(f"dataset = '{ORDER_FILES.name}'"))
+            loaded = self.bronze.load(source.files([ORDER_FILES.name], until))
             facts.update(files=loaded["files"], rows=loaded["lines"])
         with self.run_log.step(stage="silver") as facts:
             facts.update(self._refine(source, through=loaded["entry_no"]))
@@ -72,24 +74,31 @@ class OrderRevenue:
         return {"rows": merged["inserted"] + merged["updated"], **counts}
 
     def _aggregate(self) -> dict[str, Any]:
-        through = self.silver_log.next_number() - 1
-        if self.gold_log.last().get("through") == through:
+        """Take what the changed orders used to contribute out of the totals, and put in what they do now."""
+        done, through = self.gold_log.last().get("through", 0), self.silver_log.next_number() - 1
+        if done == through:
             return {"rows": 0}
-        net = F.expr("quantity * unit_price - coalesce(discount_amount, 0)")
-        written = self.gold.write(
-            self.silver.read()
-            .where("order_status <> 'CANCELLED'")
-            .groupBy("order_date", "sales_channel")
-            .agg(
-                F.count_distinct("order_id").alias("order_count"),
-                F.sum("quantity").alias("units"),
-                money_sum(net).alias("revenue"),
-            )
-        )
-        self.gold_log.append(through=through, **written)
+        load = self.gold_log.next_number()
+        touched = self.silver.changes(*range(done + 1, through + 1)).select("order_id").distinct()
+        old, new = (self.silver.read(before=last + 1, only=touched) for last in (done, through))
+        written = self.gold.add(load, _totals(new, 1).unionByName(_totals(old, -1)), delete_if="order_count = 0")
+        self.gold_log.commit(load, through=through, **written)
         return written
 
 
+def _totals(lines: DataFrame, sign: int) -> DataFrame:
+    net = F.expr(f"{sign} * (quantity * unit_price - coalesce(discount_amount, 0))")
+    return (
+        lines.where("order_status <> 'CANCELLED'")
+        .groupBy("order_date", "sales_channel")
+        .agg(
+            (sign * F.count_distinct("order_id")).alias("order_count"),
+            (sign * F.sum("quantity")).alias("units"),
+            money_sum(net).alias("revenue"),
+        )
+    )
+
+
 def order_files_to_revenue(
     spark: SparkSession,
     source: SourceLike,

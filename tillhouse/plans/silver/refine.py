@@ -36,6 +36,7 @@ def judge_rows(source: Source, contract: Contract) -> DataFrame:
                  WHEN {same_as_winner} THEN 'duplicate'
                  ELSE 'superseded' END AS outcome""",
         "reasons",
+        *(name for name in rows.columns if name == "raw_record"),
     )
 
 
@@ -44,8 +45,9 @@ def refine(
 ) -> DataFrame:
     """Judge a table's rows, store them by outcome, and return all of them as stored.
 
-    Replaces ``silver/<table>`` (kept rows), ``quarantine/<table>`` (failed rows with reasons) and
-    ``replaced/<table>`` (duplicate and superseded rows), and logs the count of each outcome.
+    Replaces ``silver/<table>`` (kept rows), ``quarantine/<table>`` (failed rows with reasons and, from
+    CSV, their raw text) and ``replaced/<table>`` (duplicate and superseded rows), and logs the count of
+    each outcome.
     """
     source, warehouse = open_source(spark, source), open_warehouse(spark, warehouse)
     name = contract.dataset.name
@@ -53,11 +55,11 @@ def refine(
     quarantine = warehouse.table(f"quarantine/{name}")
     replaced = warehouse.table(f"replaced/{name}")
     with warehouse.log(f"silver_{name}").step() as facts, cached(judge_rows(source, contract)) as rows:
-        losers = rows.where("outcome IN ('duplicate', 'superseded')").drop("reasons")
+        losers = rows.where("outcome IN ('duplicate', 'superseded')").drop("reasons", "raw_record")
         delivered, kept, failed, lost = run_together(
             spark,
             source.read(contract.dataset).count,
-            partial(silver.write, rows.where("outcome = 'kept'").drop("outcome", "reasons")),
+            partial(silver.write, rows.where("outcome = 'kept'").select(*contract.dataset.columns)),
             partial(quarantine.write, rows.where("outcome = 'quarantined'").drop("outcome")),
             partial(replaced.write, losers, duplicate="count_if(outcome = 'duplicate')"),
         )
@@ -73,7 +75,7 @@ def refine(
     return union_all(
         [
             silver.read().selectExpr("*", "'kept' AS outcome", "'' AS reasons"),
-            quarantine.read().selectExpr("*", "'quarantined' AS outcome"),
+            quarantine.read().selectExpr("*", "'quarantined' AS outcome").drop("raw_record"),
             replaced.read().selectExpr("*", "'' AS reasons"),
         ]
     )

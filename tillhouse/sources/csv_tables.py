@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.datasets import TEXT, Dataset
 
-from tillhouse.datasets import Dataset
+_MALFORMED = "_malformed_record"
 
 _DIALECT = {"header": "true", "escape": '"'}
 
@@ -31,23 +36,54 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     rows.write.options(**_WRITE_OPTIONS).csv(path, mode=mode)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file or folder with every field as text, named by its header."""
-    return spark.read.options(**_READ_OPTIONS).csv(path)
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    return spark.read.options(**_READ_OPTIONS).csv(path).columns
+
+
+def read_csv_text(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
+    """A CSV file or folder with every field as text, named by its header.
+
+    ``raw_record`` holds all of a record's fields as one CSV text. ``is_malformed`` says whether there
+    are more or fewer of them than in the header.
+    """
+    names = csv_header(spark, path)
+    if absent := [name for name in required if name not in names]:
+        raise ValueError(f"{path} lacks the columns {absent}")
+    fields = [f"`{name.replace('`', '``')}`" for name in names]
+    schema = ", ".join(f"{name} string" for name in [*fields, _MALFORMED])
+    text = spark.read.options(**_READ_OPTIONS).csv(path, schema, columnNameOfCorruptRecord=_MALFORMED)
+    raw = F.coalesce(_MALFORMED, F.to_csv(F.struct(*fields), _WRITE_OPTIONS | {"header": "false"}))
+    return text.select(*fields, raw.alias("raw_record"), F.isnotnull(_MALFORMED).alias("is_malformed"))
+
+
+def typed_value(text: str, kind: str) -> str:
+    return f"try_cast({text} AS {kind})"
+
+
+def unfit_values(texts: Mapping[str, str], types: Mapping[str, str]) -> str:
+    """SQL that lists, as ``column=text``, the non-empty texts that are no values of their column's type."""
+    entries = [
+        f"IF({text} <> '' AND {typed_value(text, types[name])} IS NULL, '{name}=' || {text}, NULL)"
+        for name, text in texts.items()
+        if types[name] != TEXT
+    ]
+    return f"concat_ws(',', {', '.join(entries)})"
 
 
 def read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """A CSV file or folder in the dataset's declared columns and types; nothing is inferred.
 
-    Fields go by header name. An unreadable value becomes null, which the null checks then count.
-    An export without ``batch_date`` counts as delivered on the day its file was written.
+    Fields go by header name. An unreadable value becomes null, and its row's ``read_fault`` is then
+    ``bad_type``, or ``malformed`` for a wrong number of fields; ``raw_record`` keeps the text. A row
+    without a ``batch_date`` counts as delivered on the day its file was written.
     """
-    text = read_csv_text(spark, path)
-    found = {"batch_date": "_metadata.file_modification_time"}
-    found.update((name, name) for name in text.columns)
-    absent = [name for name in dataset.columns if name not in found]
-    if absent:
-        raise ValueError(f"{path} lacks the columns {absent} of {dataset.name}")
+    text = read_csv_text(spark, path, dataset.content)
+    sent = {name: name for name in dataset.columns if name in text.columns}
+    values = {name: typed_value(sent.get(name, "NULL"), kind) for name, kind in dataset.types.items()}
+    if "batch_date" in values:
+        values["batch_date"] = f"coalesce({values['batch_date']}, date(_metadata.file_modification_time))"
+    unfit = unfit_values(sent, dataset.types)
+    fault = f"CASE WHEN is_malformed THEN 'malformed' WHEN {unfit} <> '' THEN 'bad_type' END"
     return text.selectExpr(
-        *(f"try_cast({found[name]} AS {kind}) AS {name}" for name, kind in dataset.types.items())
+        *(f"{value} AS {name}" for name, value in values.items()), f"{fault} AS read_fault", "raw_record"
     )

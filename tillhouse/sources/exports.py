@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import SOURCE_FILES, Dataset
+from tillhouse.functions.predicates import one_of
 from tillhouse.operators.versions import current_rows
-from tillhouse.sources.csv_tables import read_csv
-from tillhouse.sources.landing import read_landing_folder
+from tillhouse.sources.csv_tables import csv_header, read_csv
+from tillhouse.sources.deliveries import delivered
+from tillhouse.sources.landing import LandingFolder
+from tillhouse.sources.lines import data_lines, spread_lines
 from tillhouse.storage import stage
 from tillhouse.storage.files import Folder
 
@@ -20,6 +24,11 @@ LANDING_FOLDER = "landing"
 # Identifies a row of a Parquet table by its file and its place in that file.
 PARQUET_ROW_ID = "xxhash64(_metadata.file_path) ^ _metadata.row_index"
 
+# Identifies one version of a file without reading it.
+FILE_STAMP = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
+_NOT_FROM_TEXT = ("string(NULL) AS read_fault", "string(NULL) AS raw_record")
+
 
 class Source(ABC):
     """A set of input tables."""
@@ -32,13 +41,37 @@ class Source(ABC):
         """The current row of every key, in all columns or in the given ones."""
         return current_rows(self.read(dataset), dataset, columns)
 
+    def files(self, datasets: Collection[str] | None = None, until: date | None = None) -> DataFrame:
+        """The landed files of some datasets, by default of all, up to a day."""
+        files = delivered(self.read(SOURCE_FILES), until=until)
+        return files if datasets is None else files.where(one_of("dataset", datasets))
+
+    def lines(self, datasets: Collection[str]) -> DataFrame:
+        """The data lines of the datasets' landed files, spread evenly over tasks."""
+        return spread_lines(data_lines(self.files(datasets)))
+
+    def narrowed_to(self, children: DataFrame) -> Source:
+        """A source with at least the parent rows that ``children`` refer to. It may skip the others."""
+        return self
+
+    def is_dated(self, dataset: Dataset) -> bool:
+        """Whether rows keep their ``batch_date`` when the table is exported again."""
+        return True
+
     def with_origin(self, dataset: Dataset) -> DataFrame:
-        """All rows with ``_origin``, the file that each came from, or else the table's name."""
-        return self.read(dataset).selectExpr("*", f"'{dataset.name}' AS _origin")
+        """All rows with ``_origin``, ``_stamp``, and the ``read_fault`` and ``raw_record`` of CSV.
+
+        The origin is the row's file, or else the table's name. The stamp is a hash that changes
+        whenever the row may have.
+        """
+        content = ", ".join(f"{name}, {name} IS NULL" for name in dataset.columns)
+        return self.read(dataset).selectExpr(
+            "*", *_NOT_FROM_TEXT, f"'{dataset.name}' AS _origin", f"xxhash64({content}) AS _stamp"
+        )
 
     def with_row_ids(self, dataset: Dataset) -> DataFrame:
         """All rows with a ``_row_id`` that tells identical rows apart and survives task retries."""
-        return stage(self.read(dataset).selectExpr("*", "monotonically_increasing_id() AS _row_id"))
+        return _numbered(self.read(dataset))
 
 
 class FolderSource(Source):
@@ -61,23 +94,50 @@ class FolderSource(Source):
                 return f"{self.folder.path}/{name}"
         raise FileNotFoundError(f"{self.folder.path} holds neither {' nor '.join(names)}")
 
+    def _landing(self, datasets: Collection[str] | None, until: date | None = None) -> LandingFolder | None:
+        if not self.folder.has(LANDING_FOLDER):
+            return None
+        return LandingFolder(self.spark, f"{self.folder.path}/{LANDING_FOLDER}", datasets, until)
+
     def read(self, dataset: Dataset) -> DataFrame:
-        if dataset == SOURCE_FILES and self.folder.has(LANDING_FOLDER):
-            return read_landing_folder(self.spark, f"{self.folder.path}/{LANDING_FOLDER}")
+        if dataset == SOURCE_FILES and (landing := self._landing(None)):
+            return landing.files()
         path = self._locate(dataset)
         if path.endswith(".csv"):
-            return read_csv(self.spark, path, dataset)
+            return read_csv(self.spark, path, dataset).select(*dataset.columns)
         return self.spark.read.schema(dataset.schema).parquet(path)
 
+    def files(self, datasets: Collection[str] | None = None, until: date | None = None) -> DataFrame:
+        landing = self._landing(datasets, until)
+        return landing.files() if landing else super().files(datasets, until)
+
+    def lines(self, datasets: Collection[str]) -> DataFrame:
+        landing = self._landing(datasets)
+        return landing.lines() if landing else super().lines(datasets)
+
+    def is_dated(self, dataset: Dataset) -> bool:
+        path = self._locate(dataset)
+        return not path.endswith(".csv") or "batch_date" in csv_header(self.spark, path)
+
     def with_origin(self, dataset: Dataset) -> DataFrame:
-        return self.read(dataset).selectExpr(*dataset.columns, "_metadata.file_path AS _origin")
+        path = self._locate(dataset)
+        if path.endswith(".csv"):
+            rows = read_csv(self.spark, path, dataset)
+        else:
+            rows = self.read(dataset).selectExpr("*", *_NOT_FROM_TEXT)
+        return rows.selectExpr("*", "_metadata.file_path AS _origin", f"{FILE_STAMP} AS _stamp")
 
     def with_row_ids(self, dataset: Dataset) -> DataFrame:
-        if self._locate(dataset).endswith(".csv"):
-            return super().with_row_ids(dataset)
+        path = self._locate(dataset)
+        if path.endswith(".csv"):
+            return _numbered(read_csv(self.spark, path, dataset))
         return self.read(dataset).selectExpr(*dataset.columns, f"{PARQUET_ROW_ID} AS _row_id")
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    return stage(rows.selectExpr("*", "monotonically_increasing_id() AS _row_id"))
+
+
 class FrameSource(Source):
     """DataFrames by dataset name, such as catalog tables or the output of another job."""
 

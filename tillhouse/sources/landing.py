@@ -1,47 +1,91 @@
-"""Real files in a landing folder, as rows of the ``source_files`` table.
+"""Real files in a landing folder, as rows of the ``source_files`` table or as lines.
 
 Senders drop files at ``<folder>/dataset=<name>/batch_date=<yyyy-MM-dd>/<file>``, so a job that wants
-one dataset or the latest days opens no other file. Text files are decoded as UTF-8 and Excel
+one dataset or the days up to some date lists no other folder. Text files are decoded as UTF-8 and Excel
 workbooks become CSV; the delivery audit, drift checks, bronze load and contracts then treat them
 all alike. The files themselves are only ever read.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from collections.abc import Collection
+from datetime import date
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.execution import small_frame
+from tillhouse.execution import collect_bounded, small_frame
 from tillhouse.operators.joins import union_all
 from tillhouse.sources import xlsx
+from tillhouse.sources.lines import data_lines, number_lines, spread_lines
+from tillhouse.storage.files import Folder
 
 # The workbook reader travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
-_LANDED_SCHEMA = (
-    "path string, modificationTime timestamp, length bigint, content binary,"
-    " dataset string, batch_date date"
-)
+_PLACE = "dataset string, batch_date date"
+_LANDED_SCHEMA = f"path string, modificationTime timestamp, length bigint, content binary, {_PLACE}"
 _WORKBOOK_NAMES = "*.[xX][lL][sS][xX]"
-
-
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below the folder, each read by one task."""
-
-    def named(pattern: str) -> DataFrame:
-        return spark.read.load(folder, "binaryFile", _LANDED_SCHEMA, pathGlobFilter=pattern)
-
-    files = named("*")
-    texts = decode_text_files(files.where("NOT endswith(lower(path), '.xlsx')"))
-    return union_all([texts, decode_workbooks(named(_WORKBOOK_NAMES)), _empty_files(files)])
-
-
-def decode_text_files(files: DataFrame) -> DataFrame:
-    """Landed text files as source files; bytes that are not UTF-8 become U+FFFD."""
-    return _describe(files.withColumn("content", F.expr("make_valid_utf8(string(content))")))
+_IS_TEXT = "NOT endswith(lower(path), '.xlsx')"
+
+# A file's id is a hash of its place below the landing folder, so it never changes.
+_NAME = "substring_index(path, '/', -1)"
+_IDENTITY = (f"xxhash64(dataset, batch_date, {_NAME}) AS file_id", "dataset", "batch_date", f"{_NAME} AS file_name")
+
+
+class LandingFolder:
+    """The deliveries of some datasets, by default of all, up to a day."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, datasets: Collection[str] | None = None, until: date | None = None
+    ):
+        self.spark, self.path = spark, path
+        self.days = {
+            (dataset, day): f"{path}/dataset={dataset}/batch_date={day}"
+            for dataset in _partition_values(spark, path, "dataset")
+            if datasets is None or dataset in datasets
+            for day in map(date.fromisoformat, _partition_values(spark, f"{path}/dataset={dataset}", "batch_date"))
+            if until is None or day <= until
+        }
+
+    def files(self) -> DataFrame:
+        """A row for every file, each read whole by one task."""
+        files = self._whole("*")
+        texts = files.where(_IS_TEXT).withColumn("content", F.expr("make_valid_utf8(string(content))"))
+        return union_all([_describe(texts), decode_workbooks(self._whole(_WORKBOOK_NAMES)), self._empty(files)])
+
+    def lines(self) -> DataFrame:
+        """The data lines of all files. A large text file is read by many tasks and may be of any size."""
+        workbooks = spread_lines(data_lines(decode_workbooks(self._whole(_WORKBOOK_NAMES))))
+        if not self.days:
+            return workbooks
+        text = self.spark.read.load(
+            list(self.days.values()), "text", f"value string, {_PLACE}", basePath=self.path, lineSep="\n"
+        )
+        placed = text.selectExpr(
+            "*", "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path", "_metadata.file_block_start AS block"
+        )
+        pieces = placed.where(_IS_TEXT).selectExpr(*_IDENTITY, "block", "make_valid_utf8(value) AS line")
+        return workbooks.unionByName(number_lines(pieces))
+
+    def _whole(self, pattern: str) -> DataFrame:
+        if not self.days:
+            return small_frame(self.spark, [], _LANDED_SCHEMA)
+        folders = list(self.days.values())
+        return self.spark.read.load(folders, "binaryFile", _LANDED_SCHEMA, basePath=self.path, pathGlobFilter=pattern)
+
+    def _empty(self, files: DataFrame) -> DataFrame:
+        """Files of no bytes. Spark gives them no row, so folders with fewer rows than files are searched."""
+        counts = collect_bounded(files.groupBy("dataset", "batch_date").count(), len(self.days))
+        rows = {(dataset, day): count for dataset, day, count in counts}
+        empty = [
+            (name, *place, "")
+            for place, path in self.days.items()
+            if (folder := Folder(self.spark, path)).count() > rows.get(place, 0)
+            for name in folder.empty_files()
+        ]
+        return _describe(small_frame(self.spark, empty, f"path string, {_PLACE}, content string"))
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
@@ -51,26 +95,10 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     return _describe(files.withColumn("content", as_csv("content")))
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
-    """Files of no bytes. Spark lists them but gives them no row, and the audit must see them."""
-    listed = small_frame(files.sparkSession, [(unquote(uri),) for uri in files.inputFiles()], "path string")
-    placed = listed.selectExpr(
-        "path",
-        "regexp_extract(path, '.*/dataset=([^/]*)/') AS dataset",
-        "date(regexp_extract(path, '.*/batch_date=([^/]*)/')) AS batch_date",
-        "'' AS content",
-    )
-    return _describe(placed).join(_describe(files).select("file_id"), "file_id", "left_anti")
+def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    parts = (name.partition("=") for name in Folder(spark, path).names())
+    return [value for name, _, value in parts if name == column]
 
 
 def _describe(files: DataFrame) -> DataFrame:
-    """A file's id is a hash of its place below the landing folder, so it never changes."""
-    name = "substring_index(path, '/', -1)"
-    return files.selectExpr(
-        f"xxhash64(dataset, batch_date, {name}) AS file_id",
-        "dataset",
-        "batch_date",
-        f"{name} AS file_name",
-        "int(NULL) AS declared_records",
-        "content",
-    )
+    return files.selectExpr(*_IDENTITY, "int(NULL) AS declared_records", "content")

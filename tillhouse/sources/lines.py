@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.contracts.files import HEADERLESS_DATASETS
+from tillhouse.datasets import HEADERLESS_DATASETS
+from tillhouse.functions.literals import literal
 from tillhouse.functions.predicates import none_of
+from tillhouse.sources.xlsx import BREAK_MARKS, HEADER_END
 
 # Decoding leaves U+FFFD wherever the bytes were not valid text.
 IS_GARBLED = r"contains(content, '\uFFFD')"
 
 _WITHOUT_BYTE_ORDER_MARK = r"IF(startswith(content, '\uFEFF'), substr(content, 2), content)"
 
+_HAS_HEADER = none_of("dataset", HEADERLESS_DATASETS)
+_DETAILS = ("dataset", "file_name", "batch_date")
+
 # Lines travel in blocks of this many, so that one huge file is parsed by many tasks.
 BLOCK_LINES = 2000
 
@@ -19,8 +25,20 @@ BLOCK_LINES = 2000
 def split_files(files: DataFrame) -> DataFrame:
     """Add each file's ``lines``, without line ends, and its ``header_line`` if it has one."""
     lines = rf"split({_WITHOUT_BYTE_ORDER_MARK} || '\n', '\r?\n')"
-    return files.selectExpr("*", f"{lines} AS lines").selectExpr(
-        "*", f"IF({none_of('dataset', HEADERLESS_DATASETS)}, lines[0], NULL) AS header_line"
+    header = f"IF({_HAS_HEADER}, lines[0], NULL) AS header_line"
+    return files.selectExpr("*", f"{lines} AS lines").selectExpr("*", header)
+
+
+def summarise_files(files: DataFrame) -> DataFrame:
+    """Each file with its number of ``data_lines``, whether it is ``corrupt``, and a ``digest``."""
+    filled_lines = "coalesce(array_size(array_remove(lines, '')), 0)"
+    return split_files(files).selectExpr(
+        "file_id",
+        *_DETAILS,
+        "declared_records",
+        f"bigint({filled_lines} - IF(header_line <> '', 1, 0)) AS data_lines",
+        f"content IS NULL OR {IS_GARBLED} AS corrupt",
+        "sha2(content, 256) AS digest",
     )
 
 
@@ -29,13 +47,53 @@ def data_lines(files: DataFrame) -> DataFrame:
 
     ``line_no`` counts all lines of the file from 1, so it is the number that an editor shows.
     """
-    details = ("dataset", "file_name", "batch_date", "header_line")
+    own_header = f"split_part(line, {literal(HEADER_END)}, -2)"
     return (
         split_files(files)
         # With a plain explode, Spark would add a filter that splits every file twice more.
-        .selectExpr("file_id", *details, "posexplode_outer(lines) AS (position, raw_line)")
-        .where("raw_line <> '' AND (position > 0 OR header_line IS NULL)")
-        .selectExpr("file_id", "position + 1 AS line_no", *details, "raw_line")
+        .selectExpr("file_id", *_DETAILS, "header_line", "posexplode_outer(lines) AS (position, line)")
+        .where("line <> '' AND (position > 0 OR header_line IS NULL)")
+        .selectExpr(
+            "file_id",
+            "position + 1 AS line_no",
+            *_DETAILS,
+            f"{_in_workbook(f"coalesce(nullif({own_header}, ''), header_line)", 'header_line')} AS header_line",
+            f"{_in_workbook(f'split_part(line, {literal(HEADER_END)}, -1)', 'line')} AS raw_line",
+        )
+    )
+
+
+def _in_workbook(text: str, otherwise: str) -> str:
+    """For a workbook, the text with the line breaks of its cells put back."""
+    restored = rf"translate({text}, {literal(BREAK_MARKS)}, '\r\n')"
+    return f"IF(endswith(lower(file_name), '.xlsx'), {restored}, {otherwise})"
+
+
+def number_lines(pieces: DataFrame) -> DataFrame:
+    """Like :func:`data_lines`, for files that a scan cut into blocks and reads ``line`` by line.
+
+    ``block`` is where a line's block begins in its file. Each block is numbered on its own, and the
+    blocks' line counts say what to add.
+    """
+    pieces = pieces.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    pieces = pieces.withColumn("place", F.monotonically_increasing_id())
+    along = "OVER (PARTITION BY file_id ORDER BY block)"
+    blocks = (
+        pieces.groupBy("file_id", "block")
+        .agg(F.expr("count(*) AS lines"), F.expr("min_by(line, IF(block = 0, place, NULL)) AS top"))
+        .selectExpr("file_id", "block", f"sum(lines) {along} - lines AS earlier", f"first(top) {along} AS top")
+    )
+    numbered = pieces.selectExpr("*", "row_number() OVER (PARTITION BY file_id, block ORDER BY place) AS number")
+    return (
+        numbered.join(blocks, ["file_id", "block"])
+        .selectExpr(
+            "file_id",
+            "int(earlier + number) AS line_no",
+            *_DETAILS,
+            f"IF({_HAS_HEADER}, top, NULL) AS header_line",
+            "line AS raw_line",
+        )
+        .where("raw_line <> '' AND (line_no > 1 OR header_line IS NULL)")
     )
 
 

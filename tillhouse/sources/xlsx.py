@@ -1,8 +1,7 @@
-"""Reading the first sheet of one Excel workbook. This runs inside tasks and needs no Excel library."""
+"""Reading the sheets of one Excel workbook. This runs inside tasks and needs no Excel library."""
 
 from __future__ import annotations
 
-import csv
 import io
 import posixpath
 import re
@@ -16,6 +15,13 @@ from xml.etree import ElementTree
 # The built-in number formats of Office Open XML that show a date or a time.
 DATE_FORMAT_IDS = {*range(14, 23), 45, 46, 47}
 
+# Control characters that XML cannot hold, and that therefore stand for nothing else in a workbook's CSV:
+# the marks for CR and LF within a cell, and the end of a header that a line brings along.
+BREAK_MARKS = "\x01\x02"
+HEADER_END = "\x1e"
+
+_MARK_BREAKS = str.maketrans("\r\n", BREAK_MARKS)
+_NEEDS_QUOTES = re.compile(r'[",\r\n]')
 _RELATIONSHIP_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -29,24 +35,41 @@ _DAMAGE = (
 
 
 def workbook_as_csv(content: bytes | None) -> str | None:
-    """The first sheet as CSV with a line per row, or None if the workbook cannot be read.
+    """All sheets as one CSV with a line per row, or None if the workbook cannot be read.
 
-    Dates come out as ``yyyy-MM-dd``, with a time if they have one. Empty rows stay as empty lines,
-    so line numbers are row numbers, and line breaks within cells become spaces.
+    Dates come out as ``yyyy-MM-dd``, with a time if they have one, and numbers with all their digits.
+    Empty rows stay as empty lines, so line numbers are row numbers, counted on through the sheets. The
+    header of a later sheet leaves an empty line too; where it differs from the first line, it goes
+    before each of its rows, up to ``HEADER_END``.
     """
-    text = io.StringIO()
-    writer = csv.writer(text, lineterminator="\n")
+    lines: list[str] = []
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-            width, written = 0, 0
-            for number, cells in _Workbook(archive).rows():
-                text.write("\n" * (number - written - 1))
-                width, written = width or max(cells) + 1, number
-                columns = range(max(width, max(cells) + 1))
-                writer.writerow([cells.get(i, "").replace("\r", "").replace("\n", " ") for i in columns])
+            workbook = _Workbook(archive)
+            for sheet in workbook.sheets:
+                _append_sheet(lines, workbook.rows(sheet))
     except _DAMAGE:
         return None
-    return text.getvalue()
+    return "".join(f"{line}\n" for line in lines)
+
+
+def _append_sheet(lines: list[str], rows: Iterator[tuple[int, dict[int, str]]]) -> None:
+    earlier, header, width = len(lines), None, 0
+    for number, cells in rows:
+        lines += [""] * (earlier + number - 1 - len(lines))
+        width = width or max(cells) + 1
+        line = ",".join(_field(cells.get(column, "")) for column in range(max(width, max(cells) + 1)))
+        if header is None:
+            header = line
+            lines.append("" if lines else line)
+        else:
+            lines.append(line if header == lines[0] else f"{header}{HEADER_END}{line}")
+
+
+def _field(text: str) -> str:
+    if not _NEEDS_QUOTES.search(text):
+        return text
+    return '"' + text.replace('"', '""').translate(_MARK_BREAKS) + '"'
 
 
 class _Workbook:
@@ -56,8 +79,8 @@ class _Workbook:
         self.namespace = book.tag.removesuffix("workbook")
         links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
         targets = {link.get("Id"): link.get("Target") for link in links}
-        first_sheet = targets[book.findall("{*}sheets/{*}sheet")[0].get(_RELATIONSHIP_ID)]
-        self.sheet = posixpath.join("/xl", first_sheet).lstrip("/")
+        sheets = (targets[sheet.get(_RELATIONSHIP_ID)] for sheet in book.findall("{*}sheets/{*}sheet"))
+        self.sheets = [posixpath.join("/xl", sheet).lstrip("/") for sheet in sheets]
         since_1904 = any(p.get("date1904") in ("1", "true") for p in book.findall("{*}workbookPr"))
         self.epoch = datetime(1904, 1, 1) if since_1904 else datetime(1899, 12, 30)
         self.strings = [self._rich_text(item) for item in self._optional("xl/sharedStrings.xml")]
@@ -68,10 +91,10 @@ class _Workbook:
         present = part in self.archive.namelist()
         return ElementTree.fromstring(self.archive.read(part) if present else "<none/>")
 
-    def rows(self) -> Iterator[tuple[int, dict[int, str]]]:
+    def rows(self, part: str) -> Iterator[tuple[int, dict[int, str]]]:
         """Each non-empty row's number, from 1, with its non-empty cells by column, from 0."""
         number, row_tag = 0, self.namespace + "row"
-        with self.archive.open(self.sheet) as sheet:
+        with self.archive.open(part) as sheet:
             for _, row in ElementTree.iterparse(sheet):
                 if row.tag != row_tag:
                     continue
@@ -95,7 +118,7 @@ class _Workbook:
             return self.strings[int(value)]
         if int(cell.get("s", 0)) in self.date_styles:
             return self.date_text(value)
-        return f"{float(value):.15g}"
+        return value if value.lstrip("-").isdigit() else repr(float(value)).removesuffix(".0")
 
     def _date_text(self, days: str) -> str:
         moment = self.epoch + timedelta(seconds=round(float(days) * 86_400))

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from datetime import date, timedelta
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from typing import Any, ClassVar
@@ -16,18 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.datasets import Dataset
 from tillhouse.execution import run_together
-from tillhouse.operators.joins import union_all
 from tillhouse.session import SETTINGS_LOCK, session_settings
 from tillhouse.sources import Source
-from tillhouse.sources.deliveries import delivered
+from tillhouse.sources.ledger import PendingRows
 from tillhouse.storage import Warehouse
 from tillhouse.storage.files import Folder
 
 DEFAULT_SLICES = 3
 
-# A stateful query keeps the number of partitions it was first started with, so a backfill sizes it.
-ROWS_PER_STATE_PARTITION = 5_000_000
-MIN_ROWS_PER_STATE_PARTITION = 25_000
+# A stateful query keeps the number of partitions that it was first started with, however it grows.
+STATE_PARTITIONS_SETTING = "spark.tillhouse.streaming.statePartitions"
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,7 +34,8 @@ _STATE_SETTINGS = {
     # Counting the state's rows would cost one more read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_BATCH_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_BATCH_SETTINGS = ("spark.sql.adaptive.enabled", _SHUFFLE_PARTITIONS)
 
 
 class StreamJob(ABC):
@@ -47,16 +45,15 @@ class StreamJob(ABC):
     streams into one (:meth:`transform`), how to store a micro-batch of it (:meth:`store`), and
     what its tables add up to (:meth:`result`).
 
-    By default a job recognises a resent row forever, so its state grows with the distinct rows. If the
-    senders promise to resend only within a ``resend_horizon``, older state is dropped. The choice is
-    part of the checkpoint and cannot change later.
+    A job recognises a resent row however late it comes, so its state grows with the distinct rows. That
+    state has ``spark.tillhouse.streaming.statePartitions`` partitions, or else as many as the session's
+    shuffles, and never fewer than the cluster has cores.
     """
 
     name: ClassVar[str]
     inputs: ClassVar[Sequence[Dataset]]
 
-    def __init__(self, warehouse: Warehouse, resend_horizon: timedelta | None = None):
-        self.resend_horizon = resend_horizon
+    def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self.home = Warehouse(self.spark, warehouse.path(f"streams/{self.name}"))
         self.batch_log = self.home.log("batches")
@@ -85,13 +82,6 @@ class StreamJob(ABC):
         copies before the shuffle instead. It remembers the time of the micro-batch that first saw an
         event, which Spark keeps the same when it repeats that batch.
         """
-        if self.resend_horizon:
-            return (
-                events.selectExpr(*identity, "timestamp_seconds(86400L * unix_date(batch_date)) AS _sent")
-                .withWatermark("_sent", f"{self.resend_horizon.total_seconds()} seconds")
-                .dropDuplicatesWithinWatermark(identity)
-                .drop("_sent")
-            )
         return (
             events.selectExpr(*identity, "now() AS _batch_time")
             .groupBy(*identity)
@@ -100,11 +90,8 @@ class StreamJob(ABC):
             .drop("_first_seen")
         )
 
-    def start(self, state_partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+    def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume the query with a trigger such as ``processingTime="1 minute"``."""
-        settings = dict(_STATE_SETTINGS)
-        if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         self._publish_landings()
         streams = [
             self.spark.readStream.schema(dataset.schema).parquet(
@@ -118,12 +105,14 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.home.path("checkpoint"))
             .foreachBatch(self._store_once)
         )
-        with SETTINGS_LOCK, session_settings(self.spark, settings):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        with SETTINGS_LOCK:
+            settings = {**_STATE_SETTINGS, _SHUFFLE_PARTITIONS: str(self._state_partitions())}
+            with session_settings(self.spark, settings):
+                return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, state_partitions: int | None = None) -> None:
+    def catch_up(self) -> None:
         """Process everything that has landed since the last run, then stop."""
-        query = self.start(state_partitions, availableNow=True)
+        query = self.start(availableNow=True)
         try:
             query.awaitTermination()
         finally:
@@ -145,22 +134,30 @@ class StreamJob(ABC):
         self._publish_landings()
 
     def backfill(self, source: Source, slices: int = DEFAULT_SLICES) -> DataFrame:
-        """Stream the delivery days that have not landed yet, in order, and return the result.
+        """Stream all rows of the source that have not landed yet, and return the result.
 
-        The days are cut into ``slices`` micro-batches, and no day is ever split.
+        That includes late additions to days that have landed before. The days are taken in order, in
+        ``slices`` micro-batches, and what a day has is never split.
         """
-        landed = self.landing_log.last().get("until")
-        after = date.fromisoformat(landed) if landed else None
-        tables = [delivered(source.read(dataset), after) for dataset in self.inputs]
-        days = union_all(table.select("batch_date") for table in tables)
-        first, last, rows = days.selectExpr("min(batch_date)", "max(batch_date)", "count(*)").first()
-        if after:
-            self.catch_up(self._state_partitions(rows))
-        for start, end in pairwise([after, *_cut_days(first, last, slices)]):
-            self.land(*(delivered(table, start, end) for table in tables), until=end)
-            self.catch_up(self._state_partitions(rows))
+        stamps = next((entry["stamps"] for entry in self.landing_log.newest_first() if "stamps" in entry), {})
+        if self.landing_log.last():
+            self.catch_up()
+        pending = {table: PendingRows(source, table, stamps.setdefault(table.name, {})) for table in self.inputs}
+        for days in _cut_days(sorted({day for rows in pending.values() for day in rows.stamps}), slices):
+            deliveries = [rows.rows(self._landed(table), days) for table, rows in pending.items()]
+            stamps = {
+                table.name: stamps[table.name] | {day: rows.stamps[day] for day in days if day in rows.stamps}
+                for table, rows in pending.items()
+            }
+            self.land(*deliveries, stamps=stamps)
+            self.catch_up()
         return self.result()
 
+    def _landed(self, dataset: Dataset) -> DataFrame:
+        self._publish_landings()
+        reader = self.spark.read.schema(f"{dataset.schema}, read_fault string, raw_record string")
+        return reader.parquet(self.home.path(f"landing/{dataset.name}"), recursiveFileLookup=True)
+
     def _publish_landings(self) -> None:
         for dataset in self.inputs:
             incoming = Folder(self.spark, self.home.path(f"incoming/{dataset.name}"))
@@ -170,10 +167,9 @@ class StreamJob(ABC):
                 if self.landing_log.entry(int(number)):
                     incoming.move(number, landing)
 
-    def _state_partitions(self, rows: int) -> int:
-        cores = self.spark.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(rows / MIN_ROWS_PER_STATE_PARTITION))
-        return max(worthwhile, math.ceil(rows / ROWS_PER_STATE_PARTITION))
+    def _state_partitions(self) -> int:
+        settings = (self.spark.conf.get(name, None) for name in (STATE_PARTITIONS_SETTING, _SHUFFLE_PARTITIONS))
+        return max(int(next(filter(None, settings), 1)), self.spark.sparkContext.defaultParallelism)
 
     def _store_once(self, rows: DataFrame, batch_id: int) -> None:
         batch = batch_id + 1
@@ -188,10 +184,7 @@ class StreamJob(ABC):
             self.batch_log.commit(batch, **self.store(rows, batch))
 
 
-def _cut_days(first: date | None, last: date | None, slices: int) -> list[date]:
-    """The last day of each of at most ``slices`` equally long runs of days."""
-    if first is None:
-        return []
-    span = (last - first).days + 1
-    ends = {math.ceil(span * number / slices) - 1 for number in range(1, slices + 1)}
-    return [first + timedelta(days=end) for end in sorted(ends)]
+def _cut_days(days: Sequence[str], slices: int) -> Iterator[Sequence[str]]:
+    """The days in at most ``slices`` runs of about equal length."""
+    ends = sorted({math.ceil(len(days) * number / slices) for number in range(slices + 1)})
+    return (days[start:end] for start, end in pairwise(ends))

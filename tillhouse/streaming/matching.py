@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import ORDER_HEADERS, PAYMENTS
+from tillhouse.execution import cached, run_together
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.sources import SourceLike, open_source
 from tillhouse.storage import Warehouse, WarehouseLike, open_warehouse
 from tillhouse.streaming.job import DEFAULT_SLICES, StreamJob
 
+_EVENT = ("order_id", "day", "payment_id")
+
 
 class OrderPaymentMatch(StreamJob):
     """Pairs orders with their payments of the following days, and lists orders without one.
@@ -26,11 +29,13 @@ class OrderPaymentMatch(StreamJob):
     name = "order_payment_match"
     inputs = (ORDER_HEADERS, PAYMENTS)
 
-    def __init__(self, warehouse: Warehouse, within_days: int = 3, resend_horizon: timedelta | None = None):
-        super().__init__(warehouse, resend_horizon)
+    def __init__(self, warehouse: Warehouse, within_days: int = 3):
+        super().__init__(warehouse)
         self.within_days = within_days
         # An event is an order if it has no payment id.
-        self.events = self.home.append_table("events", "order_id string, day date, payment_id string")
+        self.events = self.home.append_table(
+            "events", "order_id string, day date, payment_id string", sort_by=["order_id"]
+        )
         self.matches = self.home.keyed_table(
             "matches",
             "order_id string, order_date date, payment_id string, payment_date date, days_to_pay int",
@@ -38,20 +43,21 @@ class OrderPaymentMatch(StreamJob):
         )
 
     def transform(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
-        placed = orders.selectExpr("order_id", "order_date AS day", "batch_date")
+        placed = orders.selectExpr("order_id", "order_date AS day")
         paid = payments.where("payment_id IS NOT NULL").withColumnRenamed("payment_date", "day")
-        events = union_all([placed, paid]).dropna(subset=["order_id", "day"])
-        return self.first_arrivals(events, ["order_id", "day", "payment_id"])
+        return union_all([placed, paid]).dropna(subset=["order_id", "day"]).select(*_EVENT)
 
     def store(self, rows: DataFrame, batch: int) -> dict[str, Any]:
-        self.events.write(batch, rows)
-        new = self.events.read_loads([batch])
-        touched = new.select("order_id").distinct()
-        earlier = lookup(self.events.read(before=batch), touched, "order_id", "left_semi")
-        events = earlier.selectExpr("*", "false AS is_new").unionByName(
-            new.selectExpr("*", "true AS is_new")
-        )
-        return self.matches.write(batch, self._changes(events), delete_if="withdrawn IS TRUE")
+        """The stored events of the touched orders tell both which events are resent and what they match."""
+        earlier = self.events.read(before=batch, only=rows.select("order_id").distinct())
+        marked = earlier.selectExpr("*", "false AS is_new").unionByName(rows.selectExpr("*", "true AS is_new"))
+        with cached(marked.groupBy(*_EVENT).agg(F.bool_and("is_new").alias("is_new"))) as events:
+            _, written = run_together(
+                self.spark,
+                partial(self.events.write, batch, events.where("is_new")),
+                partial(self.matches.write, batch, self._changes(events), delete_if="withdrawn IS TRUE"),
+            )
+        return written
 
     def result(self) -> DataFrame:
         return self.matches.read()

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.contracts import exports as contracts
 from tillhouse.datasets import ORDER_HEADERS
 from tillhouse.execution import run_together
-from tillhouse.functions.literals import literal
-from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup, union_all
 from tillhouse.sources import Source, SourceLike, open_source
 from tillhouse.storage import Warehouse, WarehouseLike, open_warehouse
 from tillhouse.streaming.job import DEFAULT_SLICES, StreamJob
@@ -51,7 +50,8 @@ class LateOrders(StreamJob):
     """Sets aside order rows that changed long before the newest change of earlier delivery days.
 
     That newest change is the *frontier*. It advances by delivery day, not by micro-batch as a
-    watermark would, so the result is the same however many days a micro-batch holds.
+    watermark would, so the result is the same however many days a micro-batch holds. Rows that are added
+    to a past day can only raise the frontiers after it, so the timely rows of those days are judged again.
     """
 
     name = "late_orders"
@@ -59,40 +59,63 @@ class LateOrders(StreamJob):
 
     def __init__(self, warehouse: Warehouse, tolerance: timedelta = timedelta(days=1)):
         super().__init__(warehouse)
-        self.tolerance = tolerance
+        self.tolerance = f"INTERVAL {tolerance.total_seconds()} SECONDS"
         self.late = self.home.append_table("late", f"{ORDER_HEADERS.schema}, frontier timestamp_ntz")
+        self.timely_on_arrival = self.home.append_table("timely", ORDER_HEADERS.schema, sort_by=["batch_date"])
+        self.days = self.home.append_table("days", "batch_date date, newest timestamp_ntz")
         self.counts = self.home.append_table(
-            "counts",
-            "event_date date, timely_rows bigint, late_rows bigint, max_delay_days int, newest timestamp_ntz",
+            "counts", "event_date date, timely_rows bigint, late_rows bigint, max_delay_days int"
         )
 
     def transform(self, orders: DataFrame) -> DataFrame:
         return orders.where("updated_at IS NOT NULL")
 
     def store(self, rows: DataFrame, batch: int) -> dict[str, Any]:
-        reached = f"CAST({literal(self.batch_log.entry(batch - 1).get('frontier'))} AS timestamp_ntz)"
-        days_before = "ORDER BY batch_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        frontiers = (
-            rows.groupBy("batch_date")
-            .agg(F.max("updated_at").alias("newest"))
-            .selectExpr("batch_date", f"greatest(max(newest) OVER ({days_before}), {reached}) AS frontier")
+        frontiers = broadcast_if_small(self._advance(rows, batch))
+        judged = lookup(rows, frontiers, "batch_date").selectExpr(
+            "*", f"{self._is_behind('frontier')} AS is_late", "false AS was_timely"
         )
-        limit = f"frontier - INTERVAL {self.tolerance.total_seconds()} SECONDS"
-        judged = lookup(rows, broadcast_if_small(frontiers), "batch_date").selectExpr(
-            "*", "date(updated_at) AS event_date", f"(updated_at < {limit}) IS TRUE AS is_late"
-        )
-        counts = judged.groupBy("event_date").agg(
-            F.expr("count_if(NOT is_late) AS timely_rows"),
+        timely = judged.where("NOT is_late")
+        raised = frontiers.where("was_known AND NOT frontier <=> old_frontier")
+        first, last = raised.selectExpr("min(batch_date)", "max(batch_date)").first()
+        if first:
+            earlier = self.timely_on_arrival.read(before=batch).where(F.col("batch_date").between(first, last))
+            overtaken = lookup(earlier, frontiers, "batch_date").where(
+                f"{self._is_behind('frontier')} AND NOT {self._is_behind('old_frontier')}"
+            )
+            judged = judged.unionByName(overtaken.selectExpr("*", "true AS is_late", "true AS was_timely"))
+        counts = judged.groupBy(F.expr("date(updated_at) AS event_date")).agg(
+            F.expr("count_if(NOT is_late) - count_if(was_timely) AS timely_rows"),
             F.expr("count_if(is_late) AS late_rows"),
-            F.expr("max(IF(is_late, datediff(batch_date, event_date), NULL)) AS max_delay_days"),
-            F.max("updated_at").alias("newest"),
+            F.expr("max(IF(is_late, datediff(batch_date, date(updated_at)), NULL)) AS max_delay_days"),
         )
-        late, counted = run_together(
+        late, *_ = run_together(
             self.spark,
             partial(self.late.write, batch, judged.where("is_late")),
-            partial(self.counts.write, batch, counts, frontier=f"greatest(max(newest), {reached})"),
+            partial(self.timely_on_arrival.write, batch, timely),
+            partial(self.counts.write, batch, counts),
         )
-        return {"late_rows": late["rows"], "frontier": counted["frontier"]}
+        return {"late_rows": late["rows"]}
+
+    def _advance(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Each delivery day's frontier before and after this micro-batch. The window sees a row per day."""
+        self.days.write(batch, rows.groupBy("batch_date").agg(F.max("updated_at").alias("newest")))
+        known = self.days.read(before=batch).selectExpr("*", "newest AS old_newest")
+        days_before = "OVER (ORDER BY batch_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        return (
+            union_all([known, self.days.read_loads([batch])])
+            .groupBy("batch_date")
+            .agg(F.max("newest").alias("newest"), F.max("old_newest").alias("old_newest"))
+            .selectExpr(
+                "batch_date",
+                "old_newest IS NOT NULL AS was_known",
+                f"max(newest) {days_before} AS frontier",
+                f"max(old_newest) {days_before} AS old_frontier",
+            )
+        )
+
+    def _is_behind(self, frontier: str) -> str:
+        return f"((updated_at < {frontier} - {self.tolerance}) IS TRUE)"
 
     def result(self) -> DataFrame:
         return (

@@ -5,13 +5,14 @@ from __future__ import annotations
 import csv
 import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from datetime import date, datetime
 from decimal import Decimal
 
+from tests.helpers import read_table
 from tillhouse import datasets as d
-from tillhouse.contracts.files import Format, Layout
+from tillhouse.contracts.files import LAYOUTS, Format, Layout
 
 
 class Number(str):
@@ -135,28 +136,83 @@ def broken_rules(dataset: str, row: dict, known: dict[str, set]) -> set[str]:
     return {name for name, is_broken in rules.items() if is_broken}
 
 
+def checked(sent: dict | str, layout: Layout, known: dict[str, set]) -> dict:
+    """A record's typed fields and its reasons."""
+    row = dict.fromkeys(layout.types)
+    if isinstance(sent, str):
+        return {**row, "reasons": sent}
+    given = [name for name in layout.types if sent.get(name) is not None]
+    row |= {n: typed(sent[n], layout.types[n], layout.day_first_dates) for n in given}
+    reasons = broken_rules(layout.name, row, known)
+    reasons |= {"missing" for name in layout.required if name not in given}
+    reasons |= {"bad_type" for name in given if row[name] is None}
+    return {**row, "reasons": ",".join(sorted(reasons))}
+
+
 def checked_records(files: list[dict], layout: Layout, known: dict[str, set]) -> list[dict]:
     result = []
     for file in files:
         if file["dataset"] != layout.name:
             continue
         for line_no, record_no, sent in sent_records(file, layout):
-            row = dict.fromkeys(layout.types)
-            if isinstance(sent, str):
-                reasons = {sent}
-            else:
-                given = [name for name in layout.types if sent.get(name) is not None]
-                row |= {n: typed(sent[n], layout.types[n], layout.day_first_dates) for n in given}
-                reasons = broken_rules(layout.name, row, known)
-                reasons |= {"missing" for name in layout.required if name not in given}
-                reasons |= {"bad_type" for name in given if row[name] is None}
             place = {"file_id": file["file_id"], "line_no": line_no}
             if layout.format is Format.JSON_PAGES:
                 place["record_no"] = record_no
-            result.append({**place, **row, "reasons": ",".join(sorted(reasons))})
+            result.append(place | checked(sent, layout, known))
     return result
 
 
+def under_policy(sent: dict | str, layout: Layout, allowed: tuple[str, ...] = ()) -> tuple[str, dict]:
+    """A record's outcome under the standard policy, and its fields after any repair."""
+    if isinstance(sent, str):
+        return "unreadable", {}
+    if any(name not in sent for name in layout.required):
+        return "rejected", sent
+    if any(name not in (*layout.types, *allowed) for name in sent):
+        return "quarantined", sent
+    repairs = {
+        name: prefix + sent[name].zfill(digits)
+        for name, prefix, digits in (("customer_id", "C", 6), ("product_id", "P", 6), ("order_id", "O", 7))
+        if isinstance(sent.get(name), str) and re.fullmatch("[0-9]+", sent[name])
+    }
+    quoted_number = layout.format is not Format.CSV and any(
+        type(sent.get(name)) is str and kind in (d.INT, d.MONEY) and typed(sent[name], kind, False) is not None
+        for name, kind in layout.types.items()
+    )
+    return "transformed" if repairs or quoted_number else "accepted", sent | repairs
+
+
+def traced_gold(files: list[dict], known: dict[str, set]) -> Counter:
+    """Each key's latest passing record outside corrupt and resent files, with its origin."""
+    seen, passing = set(), defaultdict(list)
+    layouts = {layout.name: layout for layout in LAYOUTS}
+    for file in sorted(files, key=lambda file: (file["batch_date"], file["file_id"])):
+        layout, content = layouts.get(file["dataset"]), file["content"]
+        if not layout or content is None or "\ufffd" in content or (layout.name, content) in seen:
+            continue
+        seen.add((layout.name, content))
+        for line_no, _, sent in sent_records(file, layout):
+            outcome, sent = under_policy(sent, layout)
+            row = checked(sent, layout, known)
+            if outcome in ("accepted", "transformed") and not row["reasons"]:
+                origin = file["file_id"], file["file_name"], line_no, split(file)[line_no - 1]
+                passing[(layout.name, *(str(row[name]) for name in layout.key), "")[:3]].append((row, origin))
+    gold = Counter()
+    for key, versions in passing.items():
+        row, origin = sorted(versions, key=lambda version: version[0].get("updated_at", 0))[-1]
+        status = next((row[name] for name in row if name.endswith("_status")), None)
+        amount = next((row[name] for name in ("unit_price", "payment_amount", "spend") if name in row), None)
+        if "quantity" in row:
+            amount = row["quantity"] * amount - (row["discount_amount"] or 0)
+        gold[*key, status, amount, len(versions), *origin] += 1
+    return gold
+
+
+def parent_ids(folder: str) -> dict[str, set]:
+    parents = (d.CUSTOMERS, d.PRODUCTS, d.ORDER_HEADERS)
+    return {parent.key[0]: {row[parent.key[0]] for row in read_table(folder, parent)} for parent in parents}
+
+
 def csv_changes(file: dict, layout: Layout) -> set[tuple[str, str]]:
     header = split(file)[0]
     if not header or "\ufffd" in file["content"]:

@@ -12,6 +12,8 @@ from tillhouse.functions.literals import literal
 
 DRAW = "_draw"
 
+_MAX_MONEY = "9999999999999999.99"
+
 Changes = Mapping[str, str]
 
 
@@ -48,9 +50,14 @@ def set_id(column: str, pattern: str, low: int, high: int) -> Changes:
 
 
 def scale(column: str, low: float, high: float) -> Changes:
-    """The amount times a factor from ``low`` to ``high``, rounded to cents."""
+    """The amount times a factor from ``low`` to ``high``, rounded to cents.
+
+    A product too large for money becomes the largest amount that fits. Its factor is below ``low`` only
+    if no factor in the range would fit.
+    """
     millionths = _between(round(low * 1e6), round(high * 1e6))
-    return {column: f"round({column} * CAST({millionths} * 0.000001 AS decimal(12,6)), 2)"}
+    product = f"round({column} * CAST({millionths} * 0.000001 AS decimal(12,6)), 2)"
+    return {column: f"nvl2({column}, least(greatest({product}, -{_MAX_MONEY}), {_MAX_MONEY}), NULL)"}
 
 
 def shift_days(column: str, anchor: str, low: int, high: int) -> Changes:

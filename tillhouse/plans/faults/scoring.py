@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,6 +14,7 @@ from tillhouse.datasets import EXPORTS, ORDER_ITEMS
 from tillhouse.execution import run_together, small_frame
 from tillhouse.functions.columns import names_that_hold, ratio
 from tillhouse.functions.literals import literal
+from tillhouse.functions.predicates import any_of
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.sampling import ticket
 from tillhouse.operators.validation import validate
@@ -79,16 +81,19 @@ def score_checks_against_faults(
 
 
 def fault_detection_recall(spark: SparkSession, source: SourceLike, seed: int = DEFAULT_SEED) -> DataFrame:
-    """For each standard fault of each export, how many of its victims the contracts catch.
+    """Recall and precision of the contracts on each standard fault of each export.
 
-    The faults go into the rows that silver would keep, so every finding is due to them. A row is
-    ``caught`` if it breaks the ``rule`` meant for its fault, or for a copy, if its key repeats. It is
-    ``kept_out`` if any check objects to it; a fault that a later one overwrote is only that.
+    The faults go into the rows that silver would keep, so every finding is due to them. A fault is
+    ``effective`` unless a later one overwrote a column that it changes or that its ``rule`` reads. An
+    effective one is ``caught`` if its row breaks that rule, or for a copy, if its key repeats, and any is
+    ``kept_out`` if some check objects to its row. Precision is the fault's share of the rows that its rule
+    ``flagged``; side effects of other faults lower it.
     """
     source = open_source(spark, source)
     exported = {dataset.name for dataset in EXPORTS}
     trials = [partial(_trial, source, c, seed) for c in contracts.ALL_CONTRACTS if c.dataset.name in exported]
-    return union_all(run_together(spark, *trials)).withColumn("recall", ratio("caught", "injected"))
+    shares = {"recall": ratio("caught", "effective"), "precision": ratio("rightly_flagged", "flagged")}
+    return union_all(run_together(spark, *trials)).withColumns(shares).drop("rightly_flagged")
 
 
 def _trial(source: Source, contract: contracts.Contract, seed: int) -> DataFrame:
@@ -96,22 +101,32 @@ def _trial(source: Source, contract: contracts.Contract, seed: int) -> DataFrame
     clean = current_rows(contract.check(source.read(dataset), source).where("reasons = ''"), dataset)
     faults = configured_faults(dataset, source, None)
     dirty = inject_faults(clean, faults, seed)
-    repeated = dirty.groupBy(*dataset.key).count().where("count > 1")
+    # Any row of a repeated key may be the one too many, so its victims share the key's surplus.
+    surplus = F.expr("try_divide(count(*) - 1, count_if(faults <> '')) AS surplus")
+    repeated = dirty.groupBy(*dataset.key).agg(surplus).where("surplus > 0")
     victims = lookup(contract.check(dirty.where("faults <> ''"), source), repeated, dataset.key)
-    tallies = []
-    for fault in faults:
-        rule = CATCHING_RULE[fault.name] if fault.changes else "repeated_key"
-        hit = f"find_in_set('{fault.name}', faults) > 0"
-        caught = f"find_in_set('{rule}', reasons) > 0" if fault.changes else "count > 1"
-        tallies.append(
-            f"""struct('{fault.name}' AS fault, '{rule}' AS rule, count_if({hit}) AS injected,
-                       count_if({hit} AND {caught}) AS caught,
-                       count_if({hit} AND ({caught} OR reasons <> '')) AS kept_out)"""
-        )
+    tallies = [_tally(fault, faults[place + 1 :], contract) for place, fault in enumerate(faults)]
     tallied = victims.selectExpr(f"array({', '.join(tallies)}) AS faults")
     return tallied.selectExpr(f"'{dataset.name}' AS dataset", "inline(faults)")
 
 
+def _tally(fault: Fault, later: Sequence[Fault], contract: contracts.Contract) -> str:
+    def hit_by(some: Fault) -> str:
+        return f"find_in_set('{some.name}', faults) > 0"
+
+    rule = CATCHING_RULE[fault.name] if fault.changes else "repeated_key"
+    breaks = f"find_in_set('{rule}', reasons) > 0" if fault.changes else "surplus > 0"
+    flagged = f"count_if({breaks})" if fault.changes else "bigint(round(coalesce(sum(surplus), 0)))"
+    watched = {*fault.changes, *re.findall(r"\w+", contract.rules.get(rule, ""))}
+    overwritten = any_of(hit_by(other) for other in later if not watched.isdisjoint(other.changes))
+    hit = hit_by(fault)
+    return f"""struct('{fault.name}' AS fault, '{rule}' AS rule, count_if({hit}) AS injected,
+                      count_if({hit} AND NOT {overwritten}) AS effective,
+                      count_if({hit} AND NOT {overwritten} AND {breaks}) AS caught,
+                      count_if({hit} AND ({breaks} OR reasons <> '')) AS kept_out,
+                      {flagged} AS flagged, count_if({hit} AND {breaks}) AS rightly_flagged)"""
+
+
 def score(injected: DataFrame, flagged: DataFrame, faults: Sequence[str]) -> DataFrame:
     """Compare two sets of ``(record_id, fault)`` entries, giving a row for each of ``faults``."""
     entries = [

@@ -12,10 +12,18 @@ from tillhouse.plans.faults import dirty_copies, scoring
 from tillhouse.plans.gold import fulfilment, lineage, sales_star, touches
 from tillhouse.plans.incremental import extract, history
 from tillhouse.plans.incremental import orders as stored_orders
-from tillhouse.plans.ingestion import bronze, delivery_audit, drift, ingest, order_revenue
+from tillhouse.plans.ingestion import (
+    bronze,
+    delivery_audit,
+    drift,
+    drift_gate,
+    file_layers,
+    ingest,
+    order_revenue,
+)
 from tillhouse.plans.kpis import attribution, customers, estimates, marketing, operations, products, revenue
 from tillhouse.plans.models import risk_scores
-from tillhouse.plans.silver import duplicates, refine, replay, standardize
+from tillhouse.plans.silver import duplicates, refine, replay, reprocess, standardize
 from tillhouse.streaming import matching, orders, payments, sales, sessions, shipments
 
 Job = Callable[..., DataFrame]
@@ -52,7 +60,9 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         ingest.ingest_payments_json,
         ingest.ingest_shipments_csv,
         ingest.ingest_marketing_api,
+        drift_gate.enforce_drift_policy,
         order_revenue.order_files_to_revenue,
+        file_layers.landed_files_to_gold,
     ],
     "Silver": [
         refine.silver_customers,
@@ -66,6 +76,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         refine.silver_campaign_performance,
         standardize.standardize_values,
         replay.quarantine_replay,
+        reprocess.reprocess_contract_change,
         duplicates.classify_duplicates,
         duplicates.duplicate_customer_clusters,
     ],
@@ -115,6 +126,7 @@ JOBS_BY_AREA: dict[str, list[Job]] = {
         marketing.marketing_spend_by_month,
         marketing.ad_performance,
         operations.delivery_performance,
+        operations.failed_deliveries,
         operations.delivery_delays_by_region,
         operations.refund_cancellation_delay_rates,
         operations.order_processing_by_month,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +17,21 @@ _IN_TIME = "PARTITION BY dataset ORDER BY batch_date"
 
 
 def dataset_freshness(
-    spark: SparkSession, source: SourceLike, max_age_seconds: int = 86_400
+    spark: SparkSession,
+    source: SourceLike,
+    max_age_seconds: int = 86_400,
+    limits: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """For every export and day, how old its newest change was at the start of that day.
 
-    A dataset is ``stale`` when that age is above ``max_age_seconds`` or it has no change yet. Only
-    what was delivered by the day counts, so the report reads the same whenever it is run.
+    A dataset is ``stale`` when it has no change yet or that age is above its entry in ``limits``, or
+    else above ``max_age_seconds``. Only what was delivered by the day counts, so the report reads the
+    same whenever it is run.
     """
+    allowed = {dataset.name: max_age_seconds for dataset in EXPORTS}
+    if unknown := sorted(set(limits or ()) - set(allowed)):
+        raise ValueError(f"there are no exports named {unknown}")
+    cases = " ".join(f"WHEN '{name}' THEN {seconds}" for name, seconds in {**allowed, **(limits or {})}.items())
     deliveries = _per_delivery(open_source(spark, source), EXPORTS, "updated_at").agg(
         F.max("batch_date").alias("delivered"), F.max("updated_at").alias("newest")
     )
@@ -37,7 +45,7 @@ def dataset_freshness(
             f"max(delivered) OVER ({_IN_TIME}) AS last_batch",
             f"max(newest) OVER ({_IN_TIME}) AS newest_update",
         )
-        .selectExpr("*", f"{age} AS age_seconds", f"({age} > {max_age_seconds}) IS NOT FALSE AS stale")
+        .selectExpr("*", f"{age} AS age_seconds", f"({age} > CASE dataset {cases} END) IS NOT FALSE AS stale")
     )
 
 

@@ -7,8 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import ORDER_HEADERS, ORDER_STATUSES, PAYMENTS, SHIPMENT_STATUS_OF_ORDER, SHIPMENTS
-from tillhouse.functions.columns import month_start, or_unknown, rank_from_top, ratio
+from tillhouse.datasets import (
+    DELIVERY_EVENTS,
+    ORDER_HEADERS,
+    ORDER_STATUSES,
+    PAYMENTS,
+    SHIPMENT_STATUS_OF_ORDER,
+    SHIPMENTS,
+)
+from tillhouse.functions.columns import month_start, or_unknown, or_zero, rank_from_top, ratio
 from tillhouse.functions.predicates import one_of, unlisted
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.definitions import (
@@ -42,6 +49,45 @@ def delivery_performance(
     )
 
 
+def failed_deliveries(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """How each carrier's shipments of each month ended, by its scans, and why attempts failed most often.
+
+    A shipment's result is its last DELIVERED, FAILED or RETURNED scan. It is ``recovered`` if it was
+    delivered despite a failed attempt. ``failure_rate`` is the share of failed and returned ones among
+    those with a result. Of equally frequent reasons, the smallest is the ``top_reason``.
+    """
+    source, group = open_source(spark, source), ["carrier", "month_start"]
+    shipments = source.current(SHIPMENTS, "shipment_id", "carrier", "shipment_date").dropna(subset="shipment_date")
+    shipments = shipments.select("shipment_id", or_unknown("carrier").alias("carrier"), month_start("shipment_date"))
+    scans = source.current(DELIVERY_EVENTS).where(
+        "event_time IS NOT NULL AND event_status IN ('DELIVERED', 'FAILED', 'RETURNED')"
+    )
+    # Scans are summed before they meet shipments, since one unreadable label may have a great many.
+    reason = F.expr("IF(event_status = 'FAILED', nullif(failure_reason, ''), NULL) AS reason")
+    tallies = scans.groupBy("shipment_id", reason).agg(
+        F.expr("max(struct(event_time, event_id, event_status)) AS last_scan"),
+        F.expr("count_if(event_status = 'FAILED') AS attempts"),
+    )
+    results = tallies.groupBy("shipment_id").agg(
+        F.expr("max(last_scan).event_status AS result"), F.expr("sum(attempts) AS attempts")
+    )
+    top_reasons = (
+        lookup(tallies.where("reason IS NOT NULL"), shipments, "shipment_id", "inner")
+        .groupBy(*group, "reason")
+        .agg(F.expr("-sum(attempts) AS rarity"))
+        .groupBy(*group)
+        .agg(F.expr("min(struct(rarity, reason)).reason AS top_reason"))
+    )
+    totals = shipments.join(results, "shipment_id", "left").groupBy(*group).agg(
+        F.expr("count(*) AS shipment_count"),
+        *(F.expr(f"count_if(result = '{name.upper()}') AS {name}") for name in ("delivered", "failed", "returned")),
+        or_zero(F.sum("attempts")).alias("failed_attempts"),
+        F.expr("count_if(result = 'DELIVERED' AND attempts > 0) AS recovered"),
+        ratio("count_if(result <> 'DELIVERED')", "count(result)").alias("failure_rate"),
+    )
+    return totals.join(top_reasons, group, "left")
+
+
 def delivery_delays_by_region(
     spark: SparkSession, source: SourceLike, as_of: date = REPORTING_DAY
 ) -> DataFrame:

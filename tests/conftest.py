@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from tests import hostile
+from tests import hostile, shop
 from tests.helpers import in_background, selected_parameters, write_tables
 from tillhouse.datasets import ALL_DATASETS
 from tillhouse.operators.ordered import MIN_CHUNK_ROWS_SETTING
@@ -70,6 +70,12 @@ def hostile_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("hostile"), hostile.tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def shop_dir(tmp_path_factory) -> str:
+    """A handful of rows per table; see :mod:`tests.shop`."""
+    return write_tables(tmp_path_factory.mktemp("shop"), shop.TABLES)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """The lookups, and no rows in any other table."""

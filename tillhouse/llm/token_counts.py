@@ -157,7 +157,7 @@ def count_tokens(documents: DataFrame, counter: TokenCounter, warehouse: Warehou
             "text",
             slice_bytes=_SLICE_BYTES,
         )
-        fresh = work.save(encoded.select("digest", "n_tokens"))
+        fresh = work.save(encoded.select("digest", "n_tokens").distinct())
         if not fresh.isEmpty():
             fresh.write.parquet(cache.path, mode="append")
         known = contents.where("n_tokens IS NOT NULL").drop(key).unionByName(fresh)

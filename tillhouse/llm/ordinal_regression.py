@@ -43,8 +43,9 @@ class OrdinalModel:
 def fit_ordinal(rows: SparseRows, grades: np.ndarray, scales: np.ndarray, penalty: float) -> OrdinalModel:
     """Maximise the likelihood less ``penalty / 2`` times the squares of the weights over their scales."""
     levels, ranks = np.unique(grades, return_inverse=True)
-    used, indices = np.unique(rows.indices, return_inverse=True)
-    scaled = SparseRows(rows.bounds, indices, rows.values * scales[rows.indices])
+    entries = np.flatnonzero(scales[rows.indices])
+    used, indices = np.unique(rows.indices[entries], return_inverse=True)
+    scaled = SparseRows(np.searchsorted(entries, rows.bounds), indices, rows.values[entries] * scales[used][indices])
     solution = np.zeros(len(used) + len(levels) - 1)
     if len(levels) > 1:
         solution = _minimise(lambda point: ordinal_loss(point, scaled, ranks, len(used), penalty), solution)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import combine, owners_of, run_starts
+from tillhouse.llm.arrays import combine, run_starts
 from tillhouse.llm.batches import lists, with_computed
 from tillhouse.llm.ordinal_regression import OrdinalModel, SparseRows, fit_ordinal
 from tillhouse.llm.words import Texts
@@ -16,7 +16,11 @@ from tillhouse.llm.workspace import workspace
 DIMENSIONS = 1 << 20
 MAX_TRAINING_ROWS = 20_000
 MAX_TRAINING_VALUES = 5_000_000
-PENALTY = 0.05
+PENALTY = 0.005
+STEM_BYTES = (5, 7)
+
+# A feature's evidence is counted in standard errors, as if so many more rows had shown it to be neutral.
+_PRIOR_ROWS, _MIN_ERRORS, _CLEAR_ERRORS = 10, 2, 5
 
 _WORD_SHAPE, _ECHO = np.uint64(1), np.uint64(2)
 
@@ -87,17 +91,20 @@ def grade_documents(
 
 
 def hashed_features(column: pa.Array, dimensions: int) -> SparseRows:
-    """Square roots of relative frequencies of each text's words, word endings and echoed words.
+    """Square roots of relative frequencies of each text's words, stems, word endings and echoed words.
 
-    Words are compared in lower case. Their endings keep case and punctuation, which shows the style of
-    a text even where its words are all new.
+    Words are compared in lower case, and their first bytes stand for stems, which tie rare words to
+    their relatives. Endings keep case and punctuation, which shows a text's style.
     """
     words = Texts.of(column, lower=True).words()
     hashes, owners = words.hashes(), words.owners()
     endings = Texts.of(column).data[words.ends - 1].astype(np.uint64)
     echoes = owners[1:][(hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])]
-    features = np.concatenate([hashes, combine(endings, _WORD_SHAPE), np.full(len(echoes), _ECHO)])
-    keys = np.concatenate([owners, owners, echoes]) * dimensions + (features % dimensions).astype(np.int64)
+    features = [(owners, hashes), (owners, combine(endings, _WORD_SHAPE)), (echoes, np.full(len(echoes), _ECHO))]
+    for length in STEM_BYTES:
+        longer = np.flatnonzero(words.ends - words.starts > length)
+        features.append((owners[longer], words.texts.hash_spans(words.starts[longer], words.starts[longer] + length)))
+    keys = np.concatenate([rows * dimensions + (found % dimensions).view(np.int64) for rows, found in features])
     keys.sort()
     firsts = np.flatnonzero(run_starts(keys))
     bounds = np.searchsorted(keys[firsts], np.arange(len(column) + 1) * dimensions)
@@ -106,12 +113,17 @@ def hashed_features(column: pa.Array, dimensions: int) -> SparseRows:
 
 
 def _relevance(rows: SparseRows, grades: np.ndarray, dimensions: int) -> np.ndarray:
-    """By how many standard errors each feature's presence shifts the mean grade, damped.
+    """A scale for each weight, from how clearly its feature tells any two neighbouring grades apart.
 
-    Weights are penalised relative to this. A few telling words can then outweigh the hundreds of rare
+    Weights are penalised relative to it. A few telling words can then outweigh the hundreds of rare
     ones by which the model could otherwise memorise its sample.
     """
-    centred = (grades - grades.mean()) / (grades.std() or 1)
-    shift = np.bincount(rows.indices, centred[owners_of(rows.bounds)], dimensions)
-    errors = np.abs(shift) / np.sqrt(np.bincount(rows.indices, minlength=dimensions) + 10)
-    return errors**2 / (errors**2 + 25) * 10
+    levels, sizes, squares = np.unique(grades), np.diff(rows.bounds), rows.values**2
+    prior = _PRIOR_ROWS * squares.sum() / max(len(squares), 1) or 1
+    evidence = np.zeros(dimensions)
+    for lower, upper in zip(levels, levels[1:]):
+        compared, is_upper = np.isin(grades, (lower, upper)), grades == upper
+        contrast = compared * (is_upper - is_upper[compared].mean()) / is_upper[compared].std()
+        spread = np.sqrt(np.bincount(rows.indices, np.repeat(compared, sizes) * squares, dimensions) + prior)
+        evidence = np.maximum(evidence, np.abs(rows.weighted_sum(contrast, dimensions)) / spread)
+    return np.where(evidence >= _MIN_ERRORS, evidence**4 / (evidence**4 + _CLEAR_ERRORS**4), 0)

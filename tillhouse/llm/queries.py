@@ -11,7 +11,7 @@ from tillhouse.llm.jaccard_join import jaccard_components
 from tillhouse.llm.language_model import score_texts
 from tillhouse.llm.quality_classifier import grade_documents, train_grader
 from tillhouse.llm.quality_rules import apply_quality_rules
-from tillhouse.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from tillhouse.llm.sentence_pieces import PieceModel, encode_pieces
 from tillhouse.llm.sharding import assign_shards, number_within_shards, plan_shards
 from tillhouse.llm.substring_dedup import remove_repeated_passages
 from tillhouse.llm.tables import read_table
@@ -60,14 +60,8 @@ def document_pieces(spark: SparkSession, folder: str, vocabulary: str = SENTENCE
 
 def verified_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
     """Encode the documents and decode them again."""
-    coded = decode_pieces(encode_pieces(documents, model), model)
-    return coded.selectExpr(
-        "doc_id",
-        "token_ids",
-        "CAST(size(token_ids) AS bigint) AS n_tokens",
-        "n_byte_tokens",
-        "decoded = coalesce(text, '') AS round_trip",
-    )
+    coded = encode_pieces(documents, model, verify=True).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    return coded.select("doc_id", "token_ids", "n_tokens", "n_byte_tokens", "round_trip")
 
 
 def document_shards(

@@ -26,7 +26,7 @@ from tillhouse.llm.words import concatenated, split_at
 SPACE_MARKER = "▁"
 UNKNOWN_SURFACE = " ⁇ ".encode()
 FALLBACK_PENALTY = 10.0
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 # Scores are held in fixed point, so that sums do not depend on the order of their terms.
 SCORE_UNIT = 2.0**-20
@@ -184,20 +184,25 @@ def _section_starts(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarr
     return np.maximum.accumulate(np.where(np.maximum.accumulate(reach[:-1]) <= positions, positions, 0))
 
 
-def encode_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
+def encode_pieces(documents: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
     """Add ``token_ids`` for each whole text, and ``n_byte_tokens``, how many of them are single bytes.
 
+    With ``verify``, the ids are decoded on the spot, and ``round_trip`` says whether that gave the text.
+
     Spaces become markers; a marker in the text itself is spelled in bytes and so survives decoding.
     A null or empty text has no tokens. Every row is answered on its own, repeated ones too. Other
-    columns pass through, and existing ones of these two names are replaced.
+    columns pass through, and existing ones of the added names are replaced.
     """
     is_byte = np.isin(np.arange(len(model.scores)), model.byte_ids)
 
     def compute(texts: pa.Array) -> dict:
         ids, bounds = model.encode(texts)
-        return {"token_ids": lists(bounds, ids), "n_byte_tokens": counts_within(is_byte[ids], bounds)}
+        columns = {"token_ids": lists(bounds, ids), "n_byte_tokens": counts_within(is_byte[ids], bounds)}
+        if verify:
+            columns["round_trip"] = pc.equal(pa.array(model.decode(ids, bounds)), texts.fill_null(""))
+        return columns
 
-    schema = "token_ids array<int>, n_byte_tokens bigint"
+    schema = "token_ids array<int>, n_byte_tokens bigint" + (", round_trip boolean" if verify else "")
     return with_computed(documents, compute, schema, "text", slice_bytes=SLICE_BYTES)
 
 

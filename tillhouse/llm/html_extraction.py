@@ -43,6 +43,8 @@ SIBLING_SHARE = 0.2
 MAX_SIBLING_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.8
 
+# Names such as "has-sidebar" describe an element's surroundings or topic, not the element.
+_MODIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # Containers that are parts of a text rather than its frame.
@@ -83,6 +85,7 @@ class _Node:
 
     tag: str
     parent: int
+    classes: str = ""
     furniture: bool = False
     suspect: bool = False
     header: bool = False
@@ -104,10 +107,12 @@ class _Node:
 def _describe(element: Element) -> _Node:
     """Tell certain furniture from what merely looks like it and might be a wrapper of the article."""
     tag = element.tag
-    node = _Node(tag, element.parent, tag in FURNITURE_TAGS, tag == "form", tag == "header", tag in CONTENT_TAGS)
+    node = _Node(tag, element.parent, furniture=tag in FURNITURE_TAGS, content=tag in CONTENT_TAGS)
+    node.suspect, node.header = tag == "form", tag == "header"
     if element.attribute_text:
         attributes = element.attributes()
-        names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+        node.classes = attributes.get("class", "")
+        names = _MODIFIER.sub("", f"{node.classes} {attributes.get('id', '')}")
         words = set() if tag in HEADINGS else {word.lower() for word in _NAME_WORD.findall(names)}
         role = attributes.get("role")
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
@@ -226,8 +231,11 @@ def _continues(sibling: _Node, best: _Node, precedes: bool) -> bool:
         return False
     if sibling.tag in HEADINGS or sibling.header:
         return precedes
-    if best.tag in CONTENT_TAGS or best.content:
-        return sibling.content and sibling.score >= SIBLING_SHARE * best.score
+    scores_well = sibling.score >= SIBLING_SHARE * best.score
+    if best.tag in CONTENT_TAGS:
+        return sibling.content and scores_well
+    if (sibling.tag, sibling.classes) == (best.tag, best.classes) and (best.classes or best.tag == "section"):
+        return True
     if sibling.tag in TEXT_TAGS or sibling.tag in _PROSE_CONTAINERS:
-        return sibling.chars >= PROSE_CHARS
-    return sibling.chars >= PROSE_CHARS and sibling.score >= SIBLING_SHARE * best.score
+        return sibling.chars >= PROSE_CHARS and (sibling.tag != "td" or scores_well)
+    return sibling.chars >= PROSE_CHARS and scores_well and sibling.content >= best.content

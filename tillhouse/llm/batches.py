@@ -85,8 +85,8 @@ def filtered_by(documents: DataFrame, operator: Callable[[DataFrame], DataFrame]
     keep their values even if the operator adds columns of the same names.
     """
     others = [name for name in documents.columns if name not in ("doc_id", "text", "lang")]
-    packed = documents.withColumn("_others", F.struct(F.lit(0), *map(_column, others))).drop(*set(others) - {"_others"})
-    return operator(packed).select(
+    packed = documents.withColumn("_others", F.struct("doc_id", *map(_column, others)))
+    return operator(packed.drop(*set(others) - {"_others"})).select(
         *(F.col("_others")[name].alias(name) if name in others else name for name in documents.columns)
     )
 

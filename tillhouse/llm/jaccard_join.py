@@ -87,10 +87,18 @@ def jaccard_components(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
-    """The documents, with all their columns, less those that link to one with a smaller id."""
+    """The documents, with all their columns, less those that link to one with a smaller id.
+
+    Of rows that repeat both id and text, one stays. Rows without an id all stay.
+    """
     components = jaccard_components(documents, shingle_words, min_percent)
-    later = components.where("doc_id <> component_id").select("doc_id").distinct()
-    return lookup(documents, keep(later.to(documents.select("doc_id").schema.toNullable())), "doc_id", "left_anti")
+    doc_id = F.col("doc_id").cast(documents.schema["doc_id"].dataType)
+    tallies = components.groupBy(doc_id.alias("doc_id"), F.expr("doc_id = component_id AS is_first")).count()
+    surplus = keep(tallies.where("NOT is_first OR count > 1"))
+    kept, repeated = lookup(documents, surplus, "doc_id", "left_anti"), surplus.where("is_first")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(lookup(documents, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _sketch(texts: DataFrame, shingle_words: int, threshold: Threshold) -> DataFrame:

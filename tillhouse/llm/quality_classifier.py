@@ -126,4 +126,6 @@ def _relevance(rows: SparseRows, grades: np.ndarray, dimensions: int) -> np.ndar
         contrast = compared * (is_upper - is_upper[compared].mean()) / is_upper[compared].std()
         spread = np.sqrt(np.bincount(rows.indices, np.repeat(compared, sizes) * squares, dimensions) + prior)
         evidence = np.maximum(evidence, np.abs(rows.weighted_sum(contrast, dimensions)) / spread)
+    # Where ratings are too few for anything to be clear, the best evidence that there is counts as clear.
+    evidence *= max(1, _CLEAR_ERRORS / (evidence.max() or 1))
     return np.where(evidence >= _MIN_ERRORS, evidence**4 / (evidence**4 + _CLEAR_ERRORS**4), 0)

@@ -28,7 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group that 80% similarity of 5-word shingles connects, keep the smallest id."""
+    """Of each group that 80% similarity of 5-word shingles connects, keep one row of the smallest id."""
     return drop_near_duplicates(docs)
 
 

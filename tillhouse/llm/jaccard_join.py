@@ -17,6 +17,8 @@ Shingles are identified by 64-bit hashes. No link is lost to sampling or caps.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -36,6 +38,7 @@ MIN_PERCENT = 80
 # A tile's side holds about so many tokens, where a set counts as at least a thousandth of that.
 TILE_TOKENS = 500_000
 
+_FINGERPRINT = ("hash_a", "hash_b")
 _SKETCHES = (
     "n_shingles bigint, hash_a bigint, hash_b bigint, "
     "bands array<struct<band: int, spare: int, keys: array<bigint>>>"
@@ -47,6 +50,7 @@ def jaccard_components(
     shingle_words: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
     tile_tokens: int = TILE_TOKENS,
+    count_links: bool = False,
 ) -> DataFrame:
     """Per row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -54,6 +58,9 @@ def jaccard_components(
     its distinct shingles, or its whole sequence of words if that is shorter than one. Two documents
     link if their sets' intersection is at least ``min_percent`` of their union.
 
+    ``count_links`` adds ``n_links``, the number of documents that each links with directly. That still
+    shuffles no pairs, but has to compare all members of a group of near copies.
+
     Ids are integers. A null text, or one without words, has an empty set and links with nothing; so
     does a row without an id, whose component is null. Rows that share an id share a component and all
     come back. Other columns are ignored.
@@ -63,8 +70,8 @@ def jaccard_components(
     with workspace(documents.sparkSession) as work:
         sketched = work.save(_sketch(texts, shingle_words, threshold))
         linkable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
-        firsts = linkable.groupBy("hash_a", "hash_b").agg(F.min("doc_id").alias("first_id"))
-        copies = lookup(linkable.drop("bands"), firsts, ["hash_a", "hash_b"]).where("doc_id <> first_id")
+        classes = linkable.groupBy(*_FINGERPRINT).agg(F.expr("min(doc_id) AS first_id"), F.expr("count(*) AS copies"))
+        copies = lookup(linkable.drop("bands"), classes, _FINGERPRINT).where("doc_id <> first_id")
         copies = work.save(copies.select("doc_id", "hash_a", "first_id").distinct())
         originals = lookup(linkable, copies.drop("first_id"), ["doc_id", "hash_a"], "left_anti")
 
@@ -73,7 +80,7 @@ def jaccard_components(
         members = work.save(_with_tile_counts(members, sets, tile_tokens))
         links = _link(_tiles_within(members), sets, threshold).union(copies.drop("hash_a"))
         components = connected_components(work.save(links)).toDF("doc_id", "component_id")
-        labelled = _label(sketched.select("doc_id", "n_shingles"), components)
+        labelled = _label(sketched.drop("bands"), components)
 
         spread_out = members.where("tiles > 1")
         if not spread_out.isEmpty():
@@ -81,7 +88,11 @@ def jaccard_components(
             merged = connected_components(work.save(_link(tiles, sets, threshold)))
             labelled = lookup(labelled, merged.toDF("component_id", "merged"), "component_id")
             labelled = labelled.withColumn("component_id", F.coalesce("merged", "component_id"))
-        return keep(labelled.select("doc_id", "n_shingles", "component_id"))
+        if count_links:
+            counts = _link_counts(members, sets, classes, threshold)
+            labelled = lookup(labelled, counts, _FINGERPRINT)
+            labelled = labelled.withColumn("n_links", F.expr("nvl2(doc_id, coalesce(n_links, 0), 0)"))
+        return keep(labelled.drop("merged", *_FINGERPRINT))
 
 
 def drop_near_duplicates(
@@ -173,26 +184,61 @@ def _tiles_across(members: DataFrame) -> DataFrame:
         F.ceil(F.sum("load") - F.max("load")).cast("bigint").alias("rows"),
     )
     members = lookup(members, grids.where("rows > 0"), "anchor", "inner")
-    carried = ["doc_id", "component_id", "anchor"]
-    probes = members.where("component_id <> largest").selectExpr(
-        *carried, "pmod(xxhash64(doc_id), rows) AS row", "explode(sequence(0L, tiles - 1)) AS column", "true AS probes"
-    )
-    targets = members.selectExpr(
-        *carried, "explode(sequence(0L, rows - 1)) AS row", "pmod(xxhash64(doc_id), tiles) AS column", "false AS probes"
-    )
-    return probes.unionByName(targets)
+    return _grid(members.where("component_id <> largest"), members, "component_id")
 
 
-def _link(tiles: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Pairs of components that a link within a tile connects; fewer than the tile has sets."""
+def _grid(probes: DataFrame, targets: DataFrame, *carried: str) -> DataFrame:
+    """``rows`` by ``tiles`` tiles per neighbourhood, in exactly one of which a probe meets a target."""
+
+    def placed(members: DataFrame, row: str, column: str, is_probe: bool) -> DataFrame:
+        place = f"{row} AS row", f"{column} AS column", f"{is_probe} AS probes"
+        return members.selectExpr("doc_id", "anchor", *carried, *place)
+
+    one_of, each_of = "pmod(xxhash64(doc_id), {})".format, "explode(sequence(0L, {} - 1))".format
+    in_rows = placed(probes, one_of("rows"), each_of("tiles"), is_probe=True)
+    return in_rows.union(placed(targets, each_of("rows"), one_of("tiles"), is_probe=False))
+
+
+def _in_each_tile(
+    tiles: DataFrame, sets: DataFrame, compare: Callable[[pa.Table, TokenSets, int], dict], schema: str
+) -> DataFrame:
+    """``compare`` gets a tile's rows and their sets, the probes first, and the number of probes."""
 
-    def span(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("probes", "descending"), ("component_id", "ascending")]).combine_chunks()
+    def apply(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("probes", "descending"), ("doc_id", "ascending")]).combine_chunks()
         raw, bounds = concatenated(tile["tokens"].chunk(0))
         held = TokenSets(np.frombuffer(raw, np.uint64), bounds // 8)
-        ids, probes = tile["component_id"].to_numpy(), tile["probes"].chunk(0).true_count
+        return pa.table(compare(tile, held, tile["probes"].chunk(0).true_count))
+
+    filled = lookup(tiles, sets.drop("size"), "doc_id", "inner")
+    return filled.groupBy("anchor", "row", "column").applyInArrow(apply, schema)
+
+
+def _link(tiles: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Pairs of components that a link within a tile connects; fewer than the tile has sets."""
+
+    def span(tile: pa.Table, held: TokenSets, probes: int) -> dict:
+        ids = tile["component_id"].to_numpy()
         left, right = np.array(list(threshold.spanning_links(held, ids, probes)), np.int64).reshape(-1, 2).T
-        return pa.table({"left": ids[left], "right": ids[right]})
+        return {"left": ids[left], "right": ids[right]}
+
+    return _in_each_tile(tiles, sets, span, "left bigint, right bigint")
+
+
+def _link_counts(members: DataFrame, sets: DataFrame, classes: DataFrame, threshold: Threshold) -> DataFrame:
+    """For each class of equal sets, ``n_links``: with how many other documents each of its own links."""
+
+    def count(tile: pa.Table, held: TokenSets, probes: int) -> dict:
+        anchors, here = list(map(set, tile["anchors"].to_pylist())), tile["anchor"][0].as_py()
+        copies, partners = tile["copies"].to_numpy(), np.zeros(probes, np.int64)
+        for row, other in threshold.links_between(held, np.arange(len(tile)), probes) if probes else ():
+            # A pair counts in the first neighbourhood that it shares.
+            partners[row] += copies[other] * (min(anchors[row] & anchors[other]) == here)
+        return {"first_id": tile["doc_id"][:probes], "partners": partners}
 
-    filled = lookup(tiles, sets.drop("size"), "doc_id", "inner").drop("doc_id")
-    return filled.groupBy("anchor", "row", "column").applyInArrow(span, "left bigint, right bigint")
+    copies = classes.groupBy(F.col("first_id").alias("doc_id")).agg(F.max("copies").alias("copies"))
+    anchors = F.collect_list("anchor").over(Window.partitionBy("doc_id"))
+    members = members.withColumns({"anchors": anchors, "rows": F.col("tiles")}).join(copies, "doc_id")
+    found = _in_each_tile(_grid(members, members, "anchors", "copies"), sets, count, "first_id bigint, partners bigint")
+    totals = lookup(classes, found.groupBy("first_id").agg(F.sum("partners").alias("partners")), "first_id")
+    return totals.selectExpr(*_FINGERPRINT, "coalesce(partners, copies) - 1 AS n_links")

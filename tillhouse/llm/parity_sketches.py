@@ -119,12 +119,19 @@ class Threshold:
         return 100 * shared >= self.percent * (len(left) + len(right) - shared)
 
     def spanning_links(self, sets: TokenSets, groups: np.ndarray, split: int = 0) -> Iterator[tuple[int, int]]:
-        """Pairs of rows that link, as many as it takes to connect all that links connect.
+        """Of :meth:`links_between`, as many as it takes to connect all that links connect."""
+        groups = groups.copy()
+        for row, other in self.links_between(sets, groups, split):
+            groups[groups == groups[other]] = groups[row]
+            yield row, other
 
-        Rows of one group count as connected already. With ``split``, only the rows before it are held
-        against those after it. Sketches rule out most pairs; the rest are verified, closest first.
+    def links_between(self, sets: TokenSets, groups: np.ndarray, split: int = 0) -> Iterator[tuple[int, int]]:
+        """The pairs of rows that link and are in different groups, which the caller may merge meanwhile.
+
+        With ``split``, only the rows before it are held against those after it. Sketches rule out most
+        pairs; the rest are verified, closest first.
         """
-        sizes, groups = sets.sizes, groups.copy()
+        sizes = sets.sizes
         bits = _SKETCH_BITS_PER_DIFFERENCE * self.max_difference(int(sizes.mean()))
         sketches = sets.sketches(bits // 64 + 1)
         for row in range(split or len(sizes) - 1):
@@ -134,5 +141,4 @@ class Threshold:
             near = (100 + self.percent) * distances <= (100 - self.percent) * (sizes[row] + sizes[others])
             for other in others[near][np.argsort(distances[near])].tolist():
                 if groups[other] != groups[row] and self.links(sets[row], sets[other]):
-                    groups[groups == groups[other]] = groups[row]
                     yield row, other

@@ -93,7 +93,7 @@ def enforce_drift_policy(
     """
     warehouse = open_warehouse(spark, warehouse)
     bronze = Bronze(warehouse)
-    bronze.load(open_source(spark, source).files([layout.name for layout in layouts]))
+    bronze.load(*open_source(spark, source).deliveries([layout.name for layout in layouts]))
     updates = {layout.name: layout for layout in updated_layouts}
 
     def enforce(layout: Layout) -> DataFrame:

@@ -51,7 +51,7 @@ class OrderRevenue:
     def run(self, source: Source, until: date | None = None) -> None:
         """Take the order files delivered up to a day through all layers, skipping what is done."""
         with self.run_log.step(stage="bronze") as facts:
-            loaded = self.bronze.load(source.files([ORDER_FILES.name], until))
+            loaded = self.bronze.load(*source.deliveries([ORDER_FILES.name], until))
             facts.update(files=loaded["files"], rows=loaded["lines"])
         with self.run_log.step(stage="silver") as facts:
             facts.update(self._refine(source, through=loaded["entry_no"]))

@@ -15,7 +15,7 @@ from tillhouse.operators.versions import current_rows
 from tillhouse.sources.csv_tables import csv_header, read_csv
 from tillhouse.sources.deliveries import delivered
 from tillhouse.sources.landing import LandingFolder
-from tillhouse.sources.lines import data_lines, spread_lines
+from tillhouse.sources.lines import Deliveries, data_lines, number_lines, spread_lines
 from tillhouse.storage import stage
 from tillhouse.storage.files import Folder
 
@@ -46,9 +46,15 @@ class Source(ABC):
         files = delivered(self.read(SOURCE_FILES), until=until)
         return files if datasets is None else files.where(one_of("dataset", datasets))
 
+    def deliveries(self, datasets: Collection[str] | None = None, until: date | None = None) -> Deliveries:
+        """Like :meth:`files`, for jobs that need only lines and can therefore take files of any size."""
+        return Deliveries(self.files(datasets, until))
+
     def lines(self, datasets: Collection[str]) -> DataFrame:
         """The data lines of the datasets' landed files, spread evenly over tasks."""
-        return spread_lines(data_lines(self.files(datasets)))
+        files, pieces = self.deliveries(datasets)
+        lines = spread_lines(data_lines(files))
+        return lines if pieces is None else lines.unionByName(number_lines(pieces))
 
     def narrowed_to(self, children: DataFrame) -> Source:
         """A source with at least the parent rows that ``children`` refer to. It may skip the others."""
@@ -111,9 +117,9 @@ class FolderSource(Source):
         landing = self._landing(datasets, until)
         return landing.files() if landing else super().files(datasets, until)
 
-    def lines(self, datasets: Collection[str]) -> DataFrame:
-        landing = self._landing(datasets)
-        return landing.lines() if landing else super().lines(datasets)
+    def deliveries(self, datasets: Collection[str] | None = None, until: date | None = None) -> Deliveries:
+        landing = self._landing(datasets, until)
+        return landing.deliveries() if landing else super().deliveries(datasets, until)
 
     def is_dated(self, dataset: Dataset) -> bool:
         path = self._locate(dataset)

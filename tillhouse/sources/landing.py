@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from tillhouse.execution import collect_bounded, small_frame
 from tillhouse.operators.joins import union_all
 from tillhouse.sources import xlsx
-from tillhouse.sources.lines import data_lines, number_lines, spread_lines
+from tillhouse.sources.lines import Deliveries
 from tillhouse.storage.files import Folder
 
 # The workbook reader travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
+WHOLE_FILE_BYTES_SETTING = "spark.tillhouse.landing.wholeFileBytes"
+WHOLE_FILE_BYTES = 32 << 20
+
 _PLACE = "dataset string, batch_date date"
 _LANDED_SCHEMA = f"path string, modificationTime timestamp, length bigint, content binary, {_PLACE}"
 _WORKBOOK_NAMES = "*.[xX][lL][sS][xX]"
@@ -49,25 +52,27 @@ class LandingFolder:
             if until is None or day <= until
         }
 
-    def files(self) -> DataFrame:
-        """A row for every file, each read whole by one task."""
+    def files(self, max_text_bytes: int | None = None) -> DataFrame:
+        """A row for every file, each read whole by one task. A text file above the limit stays unread."""
         files = self._whole("*")
-        texts = files.where(_IS_TEXT).withColumn("content", F.expr("make_valid_utf8(string(content))"))
-        return union_all([_describe(texts), decode_workbooks(self._whole(_WORKBOOK_NAMES)), self._empty(files)])
-
-    def lines(self) -> DataFrame:
-        """The data lines of all files. A large text file is read by many tasks and may be of any size."""
-        workbooks = spread_lines(data_lines(decode_workbooks(self._whole(_WORKBOOK_NAMES))))
+        texts, fits = files.where(_IS_TEXT), "true" if max_text_bytes is None else f"length <= {max_text_bytes}"
+        read = texts.where(fits).withColumn("content", F.expr("make_valid_utf8(string(content))"))
+        unread = texts.where(f"NOT {fits}").withColumn("content", F.lit(""))
+        workbooks = decode_workbooks(self._whole(_WORKBOOK_NAMES))
+        return union_all([_describe(read), _describe(unread), workbooks, self._empty(files)])
+
+    def deliveries(self) -> Deliveries:
+        """All files, with the large text files in lines that many tasks read. Those may be of any size."""
+        limit = int(self.spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(WHOLE_FILE_BYTES)))
         if not self.days:
-            return workbooks
-        text = self.spark.read.load(
-            list(self.days.values()), "text", f"value string, {_PLACE}", basePath=self.path, lineSep="\n"
-        )
-        placed = text.selectExpr(
+            return Deliveries(self.files())
+        folders = list(self.days.values())
+        text = self.spark.read.load(folders, "text", f"value string, {_PLACE}", basePath=self.path, lineSep="\n")
+        placed = text.where(f"_metadata.file_size > {limit}").selectExpr(
             "*", "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path", "_metadata.file_block_start AS block"
         )
         pieces = placed.where(_IS_TEXT).selectExpr(*_IDENTITY, "block", "make_valid_utf8(value) AS line")
-        return workbooks.unionByName(number_lines(pieces))
+        return Deliveries(self.files(limit), pieces)
 
     def _whole(self, pattern: str) -> DataFrame:
         if not self.days:

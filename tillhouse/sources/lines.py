@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,13 @@ _DETAILS = ("dataset", "file_name", "batch_date")
 BLOCK_LINES = 2000
 
 
+class Deliveries(NamedTuple):
+    """Landed files. Any that are too large for one task have empty content, and their text in ``pieces``."""
+
+    files: DataFrame
+    pieces: DataFrame | None = None
+
+
 def split_files(files: DataFrame) -> DataFrame:
     """Add each file's ``lines``, without line ends, and its ``header_line`` if it has one."""
     lines = rf"split({_WITHOUT_BYTE_ORDER_MARK} || '\n', '\r?\n')"

@@ -84,10 +84,10 @@ def fault_detection_recall(spark: SparkSession, source: SourceLike, seed: int =
     """Recall and precision of the contracts on each standard fault of each export.
 
     The faults go into the rows that silver would keep, so every finding is due to them. A fault is
-    ``effective`` unless a later one overwrote a column that it changes or that its ``rule`` reads. An
-    effective one is ``caught`` if its row breaks that rule, or for a copy, if its key repeats, and any is
-    ``kept_out`` if some check objects to its row. Precision is the fault's share of the rows that its rule
-    ``flagged``; side effects of other faults lower it.
+    ``effective`` unless it changed nothing, as when it scales a zero, or another fault of its row masks it.
+    An effective one is ``caught`` if its row breaks the ``rule`` meant for it, or for a copy, if its key
+    repeats, and any is ``kept_out`` if some check objects to its row. Precision is the fault's share of
+    the rows that its rule ``flagged``; side effects of other faults lower it.
     """
     source = open_source(spark, source)
     exported = {dataset.name for dataset in EXPORTS}
@@ -100,33 +100,43 @@ def _trial(source: Source, contract: contracts.Contract, seed: int) -> DataFrame
     dataset = contract.dataset
     clean = current_rows(contract.check(source.read(dataset), source).where("reasons = ''"), dataset)
     faults = configured_faults(dataset, source, None)
-    dirty = inject_faults(clean, faults, seed)
+    altered = dict.fromkeys(column for fault in faults for column in fault.changes)
+    dirty = inject_faults(clean.withColumn("was", F.struct(*altered)), faults, seed)
     # Any row of a repeated key may be the one too many, so its victims share the key's surplus.
     surplus = F.expr("try_divide(count(*) - 1, count_if(faults <> '')) AS surplus")
     repeated = dirty.groupBy(*dataset.key).agg(surplus).where("surplus > 0")
     victims = lookup(contract.check(dirty.where("faults <> ''"), source), repeated, dataset.key)
-    tallies = [_tally(fault, faults[place + 1 :], contract) for place, fault in enumerate(faults)]
+    tallies = [_tally(fault, faults, contract) for fault in faults]
     tallied = victims.selectExpr(f"array({', '.join(tallies)}) AS faults")
     return tallied.selectExpr(f"'{dataset.name}' AS dataset", "inline(faults)")
 
 
-def _tally(fault: Fault, later: Sequence[Fault], contract: contracts.Contract) -> str:
+def _tally(fault: Fault, faults: Sequence[Fault], contract: contracts.Contract) -> str:
     def hit_by(some: Fault) -> str:
         return f"find_in_set('{some.name}', faults) > 0"
 
     rule = CATCHING_RULE[fault.name] if fault.changes else "repeated_key"
     breaks = f"find_in_set('{rule}', reasons) > 0" if fault.changes else "surplus > 0"
     flagged = f"count_if({breaks})" if fault.changes else "bigint(round(coalesce(sum(surplus), 0)))"
-    watched = {*fault.changes, *re.findall(r"\w+", contract.rules.get(rule, ""))}
-    overwritten = any_of(hit_by(other) for other in later if not watched.isdisjoint(other.changes))
+    overwritten = any_of(map(hit_by, _masking(fault, faults, contract, rule)))
+    differs = any_of(f"NOT {column} <=> was.{column}" for column in fault.changes) if fault.changes else "true"
     hit = hit_by(fault)
+    effective = f"{hit} AND {differs} AND NOT {overwritten}"
     return f"""struct('{fault.name}' AS fault, '{rule}' AS rule, count_if({hit}) AS injected,
-                      count_if({hit} AND NOT {overwritten}) AS effective,
-                      count_if({hit} AND NOT {overwritten} AND {breaks}) AS caught,
+                      count_if({effective}) AS effective, count_if({effective} AND {breaks}) AS caught,
                       count_if({hit} AND ({breaks} OR reasons <> '')) AS kept_out,
                       {flagged} AS flagged, count_if({hit} AND {breaks}) AS rightly_flagged)"""
 
 
+def _masking(fault: Fault, faults: Sequence[Fault], contract: contracts.Contract, rule: str) -> list[Fault]:
+    """The other faults that undo this one in a row, or take away the parent that its rule compares with."""
+    read = set(re.findall(r"\w+", contract.rules.get(rule, "")))
+    keys = {column for reference in contract.references if reference.name in read for column in reference.on}
+    place = faults.index(fault)
+    earlier = [other for other in faults[:place] if (keys - fault.changes.keys()) & other.changes.keys()]
+    return earlier + [other for other in faults[place + 1 :] if {*read, *keys, *fault.changes} & other.changes.keys()]
+
+
 def score(injected: DataFrame, flagged: DataFrame, faults: Sequence[str]) -> DataFrame:
     """Compare two sets of ``(record_id, fault)`` entries, giving a row for each of ``faults``."""
     entries = [

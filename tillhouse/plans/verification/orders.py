@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.datasets import CUSTOMERS, ORDER_HEADERS, ORDER_ITEMS, ORDER_STATUSES, PRODUCTS
-from tillhouse.functions.columns import money_sum
+from tillhouse.functions.columns import money_sum, or_zero
 from tillhouse.functions.predicates import REVERSED, differs, unlisted
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.metrics import (
     Metrics,
     key_census,
@@ -75,7 +77,6 @@ def _check_lines(metrics: Metrics, items: DataFrame, products: DataFrame) -> Non
         },
     )
     count_duplicates(metrics, "duplicate_item_ids", items, ORDER_ITEMS.key)
-    count_duplicates(metrics, "duplicate_products", items, ["order_id", "product_id"])
     metrics.add(
         key_census(["product_id"], (items, {"items": "true"}), (products, {"known": "true"})),
         {"unknown_product_rows": unmatched_rows("product_id", "items", "known")},
@@ -83,19 +84,24 @@ def _check_lines(metrics: Metrics, items: DataFrame, products: DataFrame) -> Non
 
 
 def _check_headers_against_lines(metrics: Metrics, orders: DataFrame, items: DataFrame) -> None:
+    """One pass over each table, reduced by order and product, by order and amount, and by order."""
+    baskets = (
+        items.groupBy("order_id", "product_id")
+        .agg(F.expr("count(*) AS items"), F.sum("total_price").alias("amount"))
+        .groupBy("order_id")
+        .agg(F.expr("sum(items) AS items"), F.expr("count(*) AS products"), money_sum("amount").alias("amount"))
+    )
+    headers = orders.selectExpr("order_id", "total_amount AS amount", "1L AS orders")
+    counts = [or_zero(F.sum(name)).alias(name) for name in ("orders", "items", "products")]
+    by_amount = union_all([baskets, headers]).groupBy("order_id", "amount").agg(*counts)
+    census = by_amount.groupBy("order_id").agg(*counts, F.expr("sum(IF(items = 0, orders, 0)) AS other_totals"))
     metrics.add(
-        key_census(["order_id"], (orders, {"orders": "true"}), (items, {"items": "true"})),
+        census,
         {
             "duplicate_order_ids": surplus("orders"),
+            "duplicate_products": "items - products",
             "unknown_orders": unmatched_keys("order_id", "items", "orders"),
-            "total_mismatch": matched_pairs("order_id", "orders", "least(items, 1)"),
+            "total_mismatch": matched_pairs("order_id", "other_totals", "least(items, 1)"),
         },
         by={"items": "IF(order_id IS NOT NULL AND items > 0, items, NULL)"},
     )
-    # Mismatches are the header rows that have lines, counted above, less those with the right total.
-    stated = orders.selectExpr("order_id", "total_amount AS amount").dropna()
-    summed = items.groupBy("order_id").agg(money_sum("total_price").alias("amount"))
-    metrics.add(
-        key_census(["order_id", "amount"], (stated, {"orders": "true"}), (summed, {"sums": "true"})),
-        {"total_mismatch": "-orders * sums"},
-    )

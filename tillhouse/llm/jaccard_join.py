@@ -75,7 +75,7 @@ def jaccard_components(
         copies = work.save(copies.select("doc_id", "hash_a", "first_id").distinct())
         originals = lookup(linkable, copies.drop("first_id"), ["doc_id", "hash_a"], "left_anti")
 
-        members = work.save(_neighbourhoods(work, work.save(_rarest_keys(originals))))
+        members = work.save(_neighbourhoods(work, work.save(_rarest_keys(work, originals))))
         sets = work.save(_token_sets(texts, work.save(members.select("doc_id").distinct()), shingle_words))
         members = work.save(_with_tile_counts(members, sets, tile_tokens))
         links = _link(_tiles_within(members), sets, threshold).union(copies.drop("hash_a"))
@@ -129,12 +129,11 @@ def _sketch(texts: DataFrame, shingle_words: int, threshold: Threshold) -> DataF
     return with_computed(texts, compute, _SKETCHES, "text").drop("text")
 
 
-def _rarest_keys(sketched: DataFrame) -> DataFrame:
+def _rarest_keys(work: Workspace, sketched: DataFrame) -> DataFrame:
     """``(doc_id, key)`` for the keys that a set shares with another and cannot spare."""
-    keys = sketched.select("doc_id", "hash_a", F.inline("bands"))
-    keys = keys.select("doc_id", F.hash("hash_a", "band").alias("sketch"), "spare", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").count().where("count > 1")
-    commonest_first = Window.partitionBy("doc_id", "sketch").orderBy(F.desc("count"), "key")
+    keys = sketched.select("doc_id", F.inline("bands")).withColumn("key", F.explode("keys")).drop("keys")
+    shared = work.save(keys.groupBy("key").count().where("count > 1"))
+    commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("count"), "key")
     ranked = lookup(keys, shared, "key", "inner").withColumn("rank", F.dense_rank().over(commonest_first))
     return ranked.where("rank > spare").select("doc_id", "key")
 

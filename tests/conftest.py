@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 from functools import partial
 from pathlib import Path
@@ -97,7 +98,12 @@ def result(pending_results, job, tables: str) -> pa.Table:
 
 @pytest.fixture(scope="session", autouse=True)
 def pending_results(request, spark):
-    """Start the jobs of all selected tests that ask for ``result``, so they run while other tests do."""
+    """Start the ``background`` tests and the jobs behind every ``result``, to run while other tests do."""
+
+    def arguments(test: pytest.Function) -> dict:
+        given = {"spark": spark.newSession(), **(test.callspec.params if hasattr(test, "callspec") else {})}
+        names = inspect.signature(test.function).parameters
+        return {name: given[name] if name in given else request.getfixturevalue(name) for name in names}
 
     def run(job, folder: str, tiny_chunks: bool) -> pa.Table:
         session = spark.newSession()
@@ -109,5 +115,21 @@ def pending_results(request, spark):
         (job, tables): partial(run, job, request.getfixturevalue(tables), tiny_chunks=tables == "hostile_dir")
         for job, tables in selected_parameters(request, "result", "job", "tables")
     }
-    with in_background(actions) as futures:
+    marked = (test for test in request.session.items if test.get_closest_marker("background"))
+    tests = {test.nodeid: partial(test.function, **arguments(test)) for test in marked}
+    with in_background(tests | actions) as futures:
         yield futures
+
+
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    """Tests that only wait for a thread come last."""
+    items.sort(key=lambda test: "result" in test.fixturenames or bool(test.get_closest_marker("background")))
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """A ``background`` test ends as its thread did."""
+    if not pyfuncitem.get_closest_marker("background"):
+        return None
+    pyfuncitem.funcargs["pending_results"][pyfuncitem.nodeid].result()
+    return True

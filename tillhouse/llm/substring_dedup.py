@@ -88,15 +88,17 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule
     """The disjoint spans to remove: ``doc_id``, ``text_hash`` (xxhash64 of the text), ``start``, ``end``."""
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").dropna()
     with workspace(documents.sparkSession) as work:
-        matches = work.save(_match(work.save(_shared(work.save(_windows(texts, rule))))))
+        with workspace(documents.sparkSession) as index:
+            matches = work.save(_match(index.save(_shared(index.save(_windows(texts, rule))))))
         later = matches.where("doc_id > source")
         candidates = work.save(_covered(later, ["doc_id", "source", "shift"], rule.min_hashes))
         # Copies of a run are sure to find it only if it is the origin of enough of its own windows.
         adrift = matches.where("doc_id > source OR shift <> 0 OR tied")
         doubts = _covered(adrift, ["doc_id"], rule.hashes - rule.min_hashes + 1)
         wanted = _wanted_excerpts(candidates, rule)
-        sources = work.save(wanted.groupBy(F.col("source").alias("doc_id")).agg(F.collect_set("part").alias("parts")))
-        excerpts = work.save(_excerpts(lookup(texts, sources, "doc_id", "inner"), rule))
+        sources = wanted.groupBy(F.col("source").alias("doc_id")).agg(F.collect_set("part").alias("parts"))
+        # Sources and their copies are fetched in one query, so that both come from one shuffle of the texts.
+        excerpts = _excerpts(lookup(texts, sources, "doc_id", "inner"), rule)
         cases = _cases(candidates, lookup(wanted, excerpts, ["source", "part"], "inner"), doubts)
         findings = work.save(_verify(lookup(texts, cases, "doc_id", "inner"), rule))
 

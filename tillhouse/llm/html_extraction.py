@@ -9,13 +9,14 @@ score nearly as well or read like prose.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.batches import with_computed
-from tillhouse.llm.html_tree import CONTAINER_TAGS, HEADINGS, TEXT_TAGS, Element, Page, decode
+from tillhouse.llm.html_tree import CONTAINER_TAGS, HEADINGS, TEXT_TAGS, Element, Page, Run, decode
 
 # Tags, ARIA roles and words in class names or ids that mark page furniture.
 FURNITURE_TAGS = frozenset(
@@ -25,10 +26,10 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disqus foot footer gdpr masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget".split()
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "commentlist comments consent cookie cookies copyright disqus foot footer gdpr masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond "
+    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget".split()
 )
 # Their counterparts for the article.
 CONTENT_TAGS = frozenset({"article", "main"})
@@ -47,6 +48,9 @@ MENU_LINK_DENSITY = 0.8
 _MODIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_COMMENTS_HEADING = re.compile(
+    r"\d+ (?:comments?|replies|responses)|comments \(\d+\)|reader comments|leave a (?:comment|reply)", re.I
+)
 # Containers that are parts of a text rather than its frame.
 _PROSE_CONTAINERS = frozenset("blockquote dl figure hgroup ol table tbody tfoot thead tr ul".split())
 
@@ -112,15 +116,15 @@ def _describe(element: Element) -> _Node:
     if element.attribute_text:
         attributes = element.attributes()
         node.classes = attributes.get("class", "")
-        names = _MODIFIER.sub("", f"{node.classes} {attributes.get('id', '')}")
+        names = _MODIFIER.sub("", f"{node.classes} {attributes.get('id', '')} {attributes.get('itemprop', '')}")
         words = set() if tag in HEADINGS else {word.lower() for word in _NAME_WORD.findall(names)}
-        role = attributes.get("role")
+        roles = set(attributes.get("role", "").lower().split())
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         hidden |= _HIDING_STYLE.search(attributes.get("style", "")) is not None
-        node.furniture |= hidden or role in FURNITURE_ROLES
+        node.furniture |= hidden or not FURNITURE_ROLES.isdisjoint(roles)
         node.suspect |= not FURNITURE_WORDS.isdisjoint(words)
         node.header |= "header" in words
-        node.content |= role in CONTENT_TAGS or not CONTENT_WORDS.isdisjoint(words)
+        node.content |= bool(roles & CONTENT_TAGS or words & CONTENT_WORDS)
         node.content &= not (node.suspect or node.header)
         node.in_link = tag == "a" and "href" in attributes
     return node
@@ -129,34 +133,74 @@ def _describe(element: Element) -> _Node:
 class _ScoredTree:
     def __init__(self, page: Page):
         self.nodes = [_describe(element) for element in page.elements]
+        self._suspect_comments(page)
         self._prune(page)
         self.blocks = [block for run in page.runs if (block := self._block(run.block, run.pieces)).text]
         self._score()
 
+    def _suspect_comments(self, page: Page) -> None:
+        """Find readers' comments that no class name gives away.
+
+        They are a container that opens with a heading such as "3 comments", or articles that follow a
+        paragraph within another article.
+        """
+        nodes, articles = self.nodes, [0] * len(self.nodes)
+        with_paragraph = set()
+        for index, node in enumerate(nodes[1:], 1):
+            around = articles[node.parent]
+            articles[index] = index if node.tag == "article" else around
+            node.suspect |= node.tag == "article" and around in with_paragraph
+            if node.tag == "p" and around:
+                with_paragraph.add(around)
+        for run in page.runs:
+            heading = nodes[run.block]
+            opens_container = heading.tag in HEADINGS and heading.tag != "h1" and heading.parent == run.block - 1
+            if opens_container and _COMMENTS_HEADING.fullmatch(decode("".join(text for _, text in run.pieces))):
+                nodes[heading.parent].suspect = True
+
     def _prune(self, page: Page) -> None:
         """Mark furniture and all inside it.
 
         A suspect element is spared if it holds the page's main element, its first headline and
-        paragraphs, or all its text. The header of an article is part of the article.
+        paragraphs, or all its text. If that leaves no prose, so is one around the first titled article.
         """
         nodes = self.nodes
-        runs, paragraphs = [0] * len(nodes), [0] * len(nodes)
-        for run in page.runs:
-            runs[run.block] += 1
-            paragraphs[run.block] += nodes[run.block].tag == "p"
-        for index in range(len(nodes) - 1, 0, -1):
-            runs[nodes[index].parent] += runs[index]
-            paragraphs[nodes[index].parent] += paragraphs[index]
-        spared = set(self._lineage("main"))
+        runs = self._totals(run.block for run in page.runs)
+        paragraphs = self._totals(run.block for run in page.runs if nodes[run.block].tag == "p")
+        spared = {*self._lineage("main"), *(index for index, count in enumerate(runs) if count == runs[0] > 2)}
         spared.update(index for index in self._lineage("h1") if 2 * paragraphs[index] > paragraphs[0])
-        in_article = [False] * len(nodes)
-        for index, node in enumerate(nodes[1:], 1):
-            parent = nodes[node.parent]
-            in_article[index] = node.content or in_article[node.parent]
+        pruned = self._pruned(spared)
+        if not any(self._is_prose(run) for run in page.runs if not pruned[run.block]):
+            for lineage in map(self._lineage, ("h1", "h2")):
+                if any(paragraphs[at] and (nodes[at].content or nodes[at].tag == "article") for at in lineage):
+                    pruned = self._pruned(spared.union(lineage))
+                    break
+        for node, is_furniture in zip(nodes, pruned):
+            node.furniture = is_furniture
+        for node in nodes[1:]:
+            node.in_link |= nodes[node.parent].in_link
+
+    def _pruned(self, spared: set[int]) -> list[bool]:
+        """For each element, whether it goes. The header of an article is part of the article."""
+        pruned, in_article = [False], [False]
+        for index, node in enumerate(self.nodes[1:], 1):
+            in_article.append(node.content or node.tag == "article" or in_article[node.parent])
             suspect = node.suspect or (node.header and not in_article[index])
-            wraps_page = index in spared or runs[index] == runs[0] > 2
-            node.furniture |= parent.furniture or (suspect and not wraps_page)
-            node.in_link |= parent.in_link
+            pruned.append(node.furniture or pruned[node.parent] or (suspect and index not in spared))
+        return pruned
+
+    def _is_prose(self, run: Run) -> bool:
+        node = self.nodes[run.block]
+        return node.content or node.tag in ("p", "h1") or sum(len(text) for _, text in run.pieces) >= PROSE_CHARS
+
+    def _totals(self, elements: Iterable[int]) -> list[int]:
+        """For each element, how many of the given ones lie in it, itself included."""
+        totals = [0] * len(self.nodes)
+        for index in elements:
+            totals[index] += 1
+        for index in range(len(totals) - 1, 0, -1):
+            totals[self.nodes[index].parent] += totals[index]
+        return totals
 
     def _lineage(self, tag: str) -> list[int]:
         """The first element with that tag and its ancestors."""

@@ -6,7 +6,7 @@ It makes one pass without recursion, so time is linear in the page however deep
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 
@@ -20,6 +20,8 @@ CONTAINER_TAGS = frozenset(
 _BLOCK_TAGS = TEXT_TAGS | CONTAINER_TAGS
 # Elements without content, and those that a page implies whether or not it names them.
 _EMPTY_TAGS = frozenset("area base body col embed head html img input link meta param source track wbr".split())
+# Inline elements whose end tags leave open the blocks that began inside them.
+_FORMATTING_TAGS = frozenset("a b big code em font i nobr s small span strike strong tt u".split())
 # Elements whose content is not markup and is not shown.
 _RAW_ENDS = {
     tag: re.compile(rf"</{tag}\b[^>]*>?", re.I)
@@ -72,6 +74,14 @@ def decode(text: str) -> str:
     return " ".join(unescape(text).split())
 
 
+def _closes_itself(attribute_text: str) -> bool:
+    """Whether a tag ends in a slash that is not part of an unquoted value."""
+    if not attribute_text.endswith("/"):
+        return False
+    last = attribute_text.split()[-1]
+    return "=" not in last or last[-2] in "\"'"
+
+
 class Page:
     """The elements of a page, the root first, and its runs of text in order."""
 
@@ -79,7 +89,8 @@ class Page:
         self.elements = [Element("body", "", -1)]
         self.runs: list[Run] = []
         self._open, self._open_blocks = [0], [0]
-        self._open_tags: Counter[str] = Counter()
+        self._open_by_tag: dict[str, list[int]] = defaultdict(list)
+        self._ended_early: set[int] = set()
         self._pieces: list[tuple[int, str]] = []
         self._after_break = False
         self._read(html.removeprefix("\ufeff"))
@@ -98,7 +109,7 @@ class Page:
                 self._end(tag)
             elif tag not in _RAW_ENDS:
                 self._start(tag, attribute_text)
-            elif not attribute_text.endswith("/"):
+            elif not _closes_itself(attribute_text):
                 raw_end = _RAW_ENDS[tag].search(html, position)
                 position = raw_end.end() if raw_end else len(html)
         self._text(html[position:])
@@ -131,20 +142,29 @@ class Page:
         elif tag == "a":
             self._end(tag)
             self._push(tag, attribute_text)
-        elif tag not in _EMPTY_TAGS and not attribute_text.endswith("/"):
+        elif tag not in _EMPTY_TAGS and not _closes_itself(attribute_text):
             self._push(tag, attribute_text)
 
     def _push(self, tag: str, attribute_text: str) -> None:
         self.elements.append(Element(tag, attribute_text, self._open[-1]))
         self._open.append(len(self.elements) - 1)
-        self._open_tags[tag] += 1
+        self._open_by_tag[tag].append(self._open[-1])
 
     def _end(self, tag: str) -> None:
-        """Close the innermost element of that name and all inside it. A stray end tag is ignored."""
-        closed = None if self._open_tags[tag] else tag
-        while closed != tag:
-            closed = self.elements[self._open.pop()].tag
-            self._open_tags[closed] -= 1
-            if closed in _BLOCK_TAGS:
+        """Close the innermost element of that name and all inside it. A stray end tag is ignored.
+
+        A formatting element that still has an open block inside it closes when that block does.
+        """
+        if not self._open_by_tag[tag]:
+            return
+        element = self._open_by_tag[tag][-1]
+        if tag in _FORMATTING_TAGS and element < self._open_blocks[-1]:
+            self._ended_early.add(self._open_by_tag[tag].pop())
+            return
+        while self._open[-1] >= element or self._open[-1] in self._ended_early:
+            closed = self._open.pop()
+            if closed not in self._ended_early:
+                self._open_by_tag[self.elements[closed].tag].pop()
+            if closed == self._open_blocks[-1]:
                 self._end_run()
                 self._open_blocks.pop()

@@ -17,7 +17,7 @@ DIMENSIONS = 1 << 20
 MAX_TRAINING_ROWS = 20_000
 MAX_TRAINING_VALUES = 5_000_000
 PENALTY = 0.005
-STEM_BYTES = (5, 7)
+STEM_BYTES = range(3, 8)
 
 # A feature's evidence is counted in standard errors, as if so many more rows had shown it to be neutral.
 _PRIOR_ROWS, _MIN_ERRORS, _CLEAR_ERRORS = 10, 2, 5

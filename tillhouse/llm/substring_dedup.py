@@ -7,10 +7,10 @@ A *run* is a stretch of the minimum passage length, taken as the set of its word
    found by an aggregation, even if a third of all documents share the passage.
 3. An interval join finds the runs on which enough hash functions agree about source and alignment.
 4. Those runs are verified against excerpts of the source by their exact Jaccard similarity.
-5. Where earlier fragments of a passage claim its signatures, step 2 leads to the wrong sources. The few
-   runs left in that state are compared with each other directly.
+5. Where earlier fragments of a passage claim its signatures, step 2 leads to the wrong sources. The runs
+   in that state, cut or not, are compared with each other directly.
 
-Therefore no run is left word for word in two documents. A near copy at similarity s is found if enough
+Therefore every word of an exactly repeated run is cut. A near copy at similarity s is found if enough
 of its min-hashes agree, as each does with probability s: 97% of single runs at 0.8 by default, and
 almost surely for a longer passage. Words and shingles are identified by 64-bit hashes.
 """
@@ -184,19 +184,23 @@ def _cases(candidates: DataFrame, excerpts: DataFrame, doubts: DataFrame) -> Dat
 
 
 def _verify(cases: DataFrame, rule: PassageRule) -> DataFrame:
-    """Spans of verified passages, and with a ``run_hash``, of the runs in doubt that those leave intact."""
+    """Spans of verified passages, and with a ``run_hash``, of the runs in doubt.
+
+    Only runs proven to be exact copies are left out: they are cut whole, and an earlier run stands for them.
+    """
 
     def compute(batch: pa.RecordBatch) -> dict:
         words, shingles, sizes = _shingled(batch["text"], rule)
-        passages = [
-            (origin + start, origin + end)
-            for origin, size, case in zip(words.bounds, sizes, batch.select(["candidates", "excerpts"]).to_pylist())
-            for start, end in _verified_passages(shingles[origin : origin + size], rule, **case)
-        ]
+        passages, copied = [], np.zeros(len(words.starts), bool)
+        for origin, size, case in zip(words.bounds, sizes, batch.select(["candidates", "excerpts"]).to_pylist()):
+            for start, ours, theirs in _alignments(shingles[origin : origin + size], rule, **case):
+                at = origin + start
+                copied[at + _equal_runs(ours, theirs, rule.run_shingles)] = True
+                for first, last in _similar_stretches(ours, theirs, rule):
+                    passages.append((at + first, at + last + rule.shingle_words))
         starts, ends = np.array(passages, np.int64).reshape(-1, 2).T
-        removed_before = bounds_of(coverage(starts, ends, len(words.starts)) > 0)
         runs = _runs_in(batch["doubts"], words, rule)
-        runs = runs[removed_before[runs] == removed_before[runs + rule.min_words]]
+        runs = runs[~copied[runs]]
 
         starts, ends = np.append(runs, starts), np.append(runs + rule.min_words, ends)
         rows = np.searchsorted(words.bounds, starts, "right") - 1
@@ -216,10 +220,10 @@ def _verify(cases: DataFrame, rule: PassageRule) -> DataFrame:
     return map_slices(cases.withColumn("text_hash", F.xxhash64("text")), compute, schema)
 
 
-def _verified_passages(
+def _alignments(
     shingles: np.ndarray, rule: PassageRule, candidates: list[dict], excerpts: list[dict]
-) -> Iterator[tuple[int, int]]:
-    """The word intervals of one document that its candidates prove to be repeats."""
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each candidate of one document: where it starts, its shingles, and as many of its source."""
     # A source id stands for several texts if rows share it.
     sources: dict[int, dict[int, dict[int, bytes]]] = defaultdict(lambda: defaultdict(dict))
     for excerpt in excerpts:
@@ -232,8 +236,12 @@ def _verified_passages(
             source = np.frombuffer(b"".join(parts[number] for number in numbers), np.uint64)
             theirs = source[(start + shift) % _EXCERPT_SHINGLES :]
             ours = shingles[start : min(end, start + len(theirs))]
-            for first, last in _similar_stretches(ours, theirs[: len(ours)], rule):
-                yield start + first, start + last + rule.shingle_words
+            yield start, ours, theirs[: len(ours)]
+
+
+def _equal_runs(ours: np.ndarray, theirs: np.ndarray, length: int) -> np.ndarray:
+    differences = bounds_of(ours != theirs)
+    return np.flatnonzero(differences[length:] == differences[:-length])
 
 
 def _similar_stretches(ours: np.ndarray, theirs: np.ndarray, rule: PassageRule) -> Iterator[tuple[int, int]]:

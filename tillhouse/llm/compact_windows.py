@@ -63,13 +63,15 @@ def compact_windows(
 
 def aligned_overlaps(left: np.ndarray, right: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For the runs at each offset of two equally long sequences: their sets' intersection and union sizes."""
-    union = _distinct_per_run(np.column_stack([left, right]).ravel(), 2 * length)[::2]
-    return _distinct_per_run(left, length) + _distinct_per_run(right, length) - union, union
+    union = distinct_per_run(np.column_stack([left, right]).ravel(), 2 * length)[::2]
+    return distinct_per_run(left, length) + distinct_per_run(right, length) - union, union
 
 
-def _distinct_per_run(tokens: np.ndarray, length: int) -> np.ndarray:
-    """A token counts in the runs that hold it but not its previous occurrence."""
+def distinct_per_run(tokens: np.ndarray, length: int, chosen: np.ndarray | None = None) -> np.ndarray:
+    """A token, or only a ``chosen`` one, counts in the runs that hold it but not its previous occurrence."""
     order = np.argsort(tokens, kind="stable")
     previous = np.where(run_starts(tokens[order]), -1, np.roll(order, 1))
+    if chosen is not None:
+        order, previous = order[chosen[order]], previous[chosen[order]]
     counted = coverage(np.maximum(previous, order - length) + 1, order + 1, len(tokens))
     return counted[: len(tokens) - length + 1]

@@ -3,59 +3,43 @@
 A *run* is a stretch of the minimum passage length, taken as the set of its word shingles.
 
 1. Compact windows give every run a min-hash under each of a few hash functions.
-2. Each window is joined to the earliest window of the corpus with its signature. That is one partner,
-   found by an aggregation, even if a third of all documents share the passage.
+2. Each window is first joined to the earliest window of the corpus with its signature. That partner is
+   found by an aggregation and settles most copies, even if a third of all documents share the passage.
 3. An interval join finds the runs on which enough hash functions agree about source and alignment.
 4. Those runs are verified against excerpts of the source by their exact Jaccard similarity.
 5. Where earlier fragments of a passage claim its signatures, step 2 leads to the wrong sources. The runs
    in that state, cut or not, are compared with each other directly.
+6. Windows that still have uncut words are verified against all other earlier holders of their signatures.
 
 Therefore every word of an exactly repeated run is cut. A near copy at similarity s is found if enough
-of its min-hashes agree, as each does with probability s: 97% of single runs at 0.8 by default, and
-almost surely for a longer passage. Words and shingles are identified by 64-bit hashes.
+of its min-hashes agree with any earlier run, as each does with probability s: 97% of single runs at 0.8 by
+default, and almost surely for a longer passage. Words and shingles are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of, coverage, owners_of, ranges, stretches, window_hashes
+from tillhouse.llm.arrays import bounds_of, coverage, owners_of, ranges, window_hashes
 from tillhouse.llm.batches import map_slices, unused_name
-from tillhouse.llm.compact_windows import aligned_overlaps, compact_windows
+from tillhouse.llm.compact_windows import compact_windows
+from tillhouse.llm.context_join import CONTEXT_COLUMNS, contexts_of, join_contexts
+from tillhouse.llm.passages import PassageRule, similar_stretches
 from tillhouse.llm.words import Texts, Words, split_at
 from tillhouse.llm.workspace import keep, workspace
 from tillhouse.operators.joins import lookup, union_all
 
 _EXCERPT_SHINGLES = 64
+_FOUND = "doc_id bigint, text_hash bigint, start bigint, end bigint"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
-@dataclass(frozen=True)
-class PassageRule:
-    """Runs are candidates if ``min_hashes`` of their ``hashes`` min-hashes agree."""
-
-    min_words: int = 50
-    shingle_words: int = 5
-    min_percent: int = 80
-    hashes: int = 4
-    min_hashes: int = 2
-
-    def __post_init__(self) -> None:
-        if not (1 <= self.shingle_words <= self.min_words and 1 <= self.min_hashes <= self.hashes):
-            raise ValueError("a passage must hold a shingle, and min_hashes lie between 1 and hashes")
-
-    @property
-    def run_shingles(self) -> int:
-        return self.min_words - self.shingle_words + 1
-
-
 def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Cut repeated passages out of ``text``, and add ``removed_spans`` and ``n_removed_chars``.
 
@@ -95,17 +79,22 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule
         # Copies of a run are sure to find it only if it is the origin of enough of its own windows.
         adrift = matches.where("doc_id > source OR shift <> 0 OR tied")
         doubts = _covered(adrift, ["doc_id"], rule.hashes - rule.min_hashes + 1)
+        rivals = matches.where("is_rival").select("doc_id", "center", "end", "tied")
         wanted = _wanted_excerpts(candidates, rule)
         sources = wanted.groupBy(F.col("source").alias("doc_id")).agg(F.collect_set("part").alias("parts"))
         # Sources and their copies are fetched in one query, so that both come from one shuffle of the texts.
         excerpts = _excerpts(lookup(texts, sources, "doc_id", "inner"), rule)
-        cases = _cases(candidates, lookup(wanted, excerpts, ["source", "part"], "inner"), doubts)
+        cases = _cases(candidates, lookup(wanted, excerpts, ["source", "part"], "inner"), doubts, rivals)
         findings = work.save(_verify(lookup(texts, cases, "doc_id", "inner"), rule))
 
         in_doubt = findings.where("run_hash IS NOT NULL")
         firsts = in_doubt.groupBy("run_hash").agg(F.min("doc_id").alias("source"))
         settled = lookup(in_doubt, firsts, "run_hash").where("doc_id > source").drop("source")
-        spans = findings.where("run_hash IS NULL").unionByName(settled)
+        further = join_contexts(findings.where("signature IS NOT NULL"), rule)
+        passages = _covered(further, ["doc_id", "text_hash"], 1).groupBy("doc_id", "text_hash")
+        passages = work.save(passages.agg(F.collect_list(F.struct("start", "end")).alias("passages")))
+        verified = findings.where("run_hash IS NULL AND signature IS NULL")
+        spans = union_all([verified, settled, _located(texts, passages)])
         return keep(_covered(spans, ["doc_id", "text_hash"], 1))
 
 
@@ -131,11 +120,20 @@ def _shared(windows: DataFrame) -> DataFrame:
 
 
 def _match(shared: DataFrame) -> DataFrame:
-    """Add ``shift``, from a window to the earliest with its signature, and mark all of a tied signature."""
-    first_center = F.min(F.when(F.col("doc_id") == F.col("source"), F.col("center")))
-    origins = shared.groupBy("signature").agg(first_center.alias("origin"), F.bool_or("tied").alias("tied"))
+    """Add ``shift``, from a window to the earliest with its signature, and mark all of a tied signature.
+
+    A *rival* is a window that may have a source or a copy to which the earliest one does not lead.
+    """
+    own_center = F.when(F.col("doc_id") == F.col("source"), F.col("center"))
+    second = F.min(F.when(F.col("doc_id") > F.col("source"), F.col("doc_id")))
+    contested = (second < F.max("doc_id")) | (F.min(own_center) < F.max(own_center))
+    origins = shared.groupBy("signature").agg(
+        F.min(own_center).alias("origin"), F.bool_or("tied").alias("tied"), contested.alias("contested")
+    )
     matched = lookup(shared.drop("tied"), origins, "signature", "inner")
-    return matched.selectExpr("doc_id", "source", "origin - center AS shift", "start", "end", "tied")
+    is_rival = "tied OR contested AND (doc_id > source OR center <> origin) AS is_rival"
+    shift = "origin - center AS shift"
+    return matched.selectExpr("doc_id", "source", shift, "center", "start", "end", "tied", is_rival)
 
 
 def _covered(intervals: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
@@ -174,9 +172,9 @@ def _excerpts(sources: DataFrame, rule: PassageRule) -> DataFrame:
     return map_slices(sources.withColumn("text_hash", F.xxhash64("text")), compute, schema)
 
 
-def _cases(candidates: DataFrame, excerpts: DataFrame, doubts: DataFrame) -> DataFrame:
+def _cases(candidates: DataFrame, excerpts: DataFrame, doubts: DataFrame, rivals: DataFrame) -> DataFrame:
     """One row per document with a list of each kind. Its size is bounded by the document's windows."""
-    kinds = {"candidates": candidates, "excerpts": excerpts, "doubts": doubts}
+    kinds = {"candidates": candidates, "excerpts": excerpts, "doubts": doubts, "rivals": rivals}
     stacked = union_all(
         rows.select("doc_id", F.struct(*rows.drop("doc_id").columns).alias(kind)) for kind, rows in kinds.items()
     )
@@ -184,42 +182,62 @@ def _cases(candidates: DataFrame, excerpts: DataFrame, doubts: DataFrame) -> Dat
 
 
 def _verify(cases: DataFrame, rule: PassageRule) -> DataFrame:
-    """Spans of verified passages, and with a ``run_hash``, of the runs in doubt.
+    """Spans of verified passages, and with a ``run_hash``, of the runs in doubt; and the rivals' contexts.
 
     Only runs proven to be exact copies are left out: they are cut whole, and an earlier run stands for them.
     """
 
     def compute(batch: pa.RecordBatch) -> dict:
         words, shingles, sizes = _shingled(batch["text"], rule)
-        passages, copied = [], np.zeros(len(words.starts), bool)
+        passages, copied = [], np.zeros(len(words.starts) + 1, bool)
         for origin, size, case in zip(words.bounds, sizes, batch.select(["candidates", "excerpts"]).to_pylist()):
             for start, ours, theirs in _alignments(shingles[origin : origin + size], rule, **case):
                 at = origin + start
                 copied[at + _equal_runs(ours, theirs, rule.run_shingles)] = True
-                for first, last in _similar_stretches(ours, theirs, rule):
+                for first, last in similar_stretches(ours, theirs, rule):
                     passages.append((at + first, at + last + rule.shingle_words))
         starts, ends = np.array(passages, np.int64).reshape(-1, 2).T
         runs = _runs_in(batch["doubts"], words, rule)
         runs = runs[~copied[runs]]
 
-        starts, ends = np.append(runs, starts), np.append(runs + rule.min_words, ends)
-        rows = np.searchsorted(words.bounds, starts, "right") - 1
-        next_words = np.append(words.starts, len(words.texts.raw))[ends]
-        edges = np.array([words.starts[starts], np.minimum(next_words, words.texts.bounds[rows + 1] - 1)])
-        start, end = words.texts.characters(edges, rows)
-        run_hashes = pa.array(window_hashes(shingles, rule.run_shingles)[runs].view(np.int64))
-        return {
-            "doc_id": batch["doc_id"].take(rows),
-            "text_hash": batch["text_hash"].take(rows),
-            "start": start,
-            "end": end,
-            "run_hash": pa.concat_arrays([run_hashes, pa.nulls(len(passages), pa.int64())]),
-        }
-
-    schema = "doc_id bigint, text_hash bigint, start bigint, end bigint, run_hash bigint"
+        run_rows, in_doubt = _spans(words, runs, runs + rule.min_words)
+        in_doubt["run_hash"] = window_hashes(shingles, rule.run_shingles)[runs].view(np.int64)
+        kinds = [_spans(words, starts, ends), (run_rows, in_doubt)]
+        cut = coverage(starts, ends, len(copied)) > 0
+        kinds.append(contexts_of(batch["rivals"], words, shingles, cut, copied, rule))
+        tables = [
+            pa.table(columns | {name: batch[name].take(rows) for name in ("doc_id", "text_hash")})
+            for rows, columns in kinds
+        ]
+        stacked = pa.concat_tables(tables, promote_options="default")
+        return {name: stacked[name].combine_chunks() for name in stacked.column_names}
+
+    schema = f"{_FOUND}, run_hash bigint, {CONTEXT_COLUMNS}"
     return map_slices(cases.withColumn("text_hash", F.xxhash64("text")), compute, schema)
 
 
+def _located(texts: DataFrame, passages: DataFrame) -> DataFrame:
+    """The spans of each text's ``passages``, which are intervals of words."""
+
+    def compute(batch: pa.RecordBatch) -> dict:
+        words = Texts.of(batch["text"]).words()
+        origins = words.bounds[owners_of(batch["passages"].offsets.to_numpy())]
+        rows, spans = _spans(words, *(origins + edge.to_numpy() for edge in batch["passages"].flatten().flatten()))
+        return spans | {name: batch[name].take(rows) for name in ("doc_id", "text_hash")}
+
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    return map_slices(lookup(hashed, passages, ["doc_id", "text_hash"], "inner"), compute, _FOUND)
+
+
+def _spans(words: Words, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, dict]:
+    """For intervals of words: the number of their text, and their ``start`` and ``end`` in its code points."""
+    rows = np.searchsorted(words.bounds, starts, "right") - 1
+    next_words = np.append(words.starts, len(words.texts.raw))[ends]
+    edges = np.array([words.starts[starts], np.minimum(next_words, words.texts.bounds[rows + 1] - 1)])
+    start, end = words.texts.characters(edges, rows)
+    return rows, {"start": start, "end": end}
+
+
 def _alignments(
     shingles: np.ndarray, rule: PassageRule, candidates: list[dict], excerpts: list[dict]
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -244,23 +262,6 @@ def _equal_runs(ours: np.ndarray, theirs: np.ndarray, length: int) -> np.ndarray
     return np.flatnonzero(differences[length:] == differences[:-length])
 
 
-def _similar_stretches(ours: np.ndarray, theirs: np.ndarray, rule: PassageRule) -> Iterator[tuple[int, int]]:
-    """First and last shingle of what similar runs cover, trimmed to shared shingles and still a run long."""
-    length = rule.run_shingles
-    if len(ours) < length:
-        return
-    if np.array_equal(ours, theirs):
-        yield 0, len(ours) - 1
-        return
-    shared, union = aligned_overlaps(ours, theirs, length)
-    similar = np.flatnonzero(100 * shared >= rule.min_percent * union)
-    for start, end in zip(*stretches(coverage(similar, similar + length, len(ours)) > 0)):
-        known = np.sort(theirs[start:end])
-        common = np.flatnonzero(known.take(np.searchsorted(known, ours[start:end]), mode="clip") == ours[start:end])
-        if len(common) and common[-1] - common[0] + 1 >= length:
-            yield start + common[0], start + common[-1]
-
-
 def _runs_in(intervals: pa.ListArray, words: Words, rule: PassageRule) -> np.ndarray:
     """The first words of the runs that start within each text's intervals."""
     rows = owners_of(intervals.offsets.to_numpy())

@@ -39,7 +39,7 @@ class CsvExport:
         """Take in those files of the export that are new or have changed, and log a count per outcome."""
         load, spark = self.log.next_number(), self.log.spark
         fields = ", ".join(f"nullif({name}, '') AS {name}" for name in self.dataset.columns)
-        records = read_csv_text(spark, path, self.dataset.columns).selectExpr(
+        records = read_csv_text(spark, path, self.dataset.columns, metadata=True).selectExpr(
             f"struct({fields}) AS sent",
             "raw_record",
             "is_malformed",

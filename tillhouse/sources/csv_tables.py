@@ -23,6 +23,8 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {
     **_DIALECT,
     "multiLine": "true",
+    # Counting a record's fields takes all of them, whichever columns a query uses.
+    "columnPruning": "false",
     # A file whose header differs from its siblings' fails the read instead of shifting columns.
     "enforceSchema": "false",
     # A bare empty field is always null. Naming a Unicode non-character as the null marker keeps
@@ -30,6 +32,10 @@ _READ_OPTIONS = {
     "nullValue": "\uffff",
 }
 
+_FIELD = r'(?:(?:"[^"\r]*+")++|[^",\r]*+)'
+# A line with no open or stray quote. One of blanks alone is excluded, as reading by lines would drop it.
+_WHOLE_RECORD = rf"\A(?:\r?|(?![\x00-\x20]*+\z){_FIELD}(?:,{_FIELD})*+\r?)\z"
+
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the rows as a CSV folder, by default in place of an earlier one."""
@@ -40,20 +46,36 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_READ_OPTIONS).csv(path).columns
 
 
-def read_csv_text(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
+def _records(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All records with ``_metadata``. A file is split over tasks if each of its lines is a whole record."""
+
+    def read(multi_line: bool) -> DataFrame:
+        reader = spark.read.options(**_READ_OPTIONS).option("multiLine", multi_line)
+        return reader.csv(path, schema, columnNameOfCorruptRecord=_MALFORMED).select("*", "_metadata")
+
+    file = F.col("_metadata.file_path")
+    open_lines = spark.read.text(path, lineSep="\n").where(~F.col("value").rlike(_WHOLE_RECORD))
+    unsplittable = [name for (name,) in open_lines.select(file).distinct().collect()]
+    if not unsplittable:
+        return read(False)
+    return read(False).where(~file.isin(unsplittable)).unionByName(read(True).where(file.isin(unsplittable)))
+
+
+def read_csv_text(spark: SparkSession, path: str, required: Sequence[str] = (), metadata: bool = False) -> DataFrame:
     """A CSV file or folder with every field as text, named by its header.
 
     ``raw_record`` holds all of a record's fields as one CSV text. ``is_malformed`` says whether there
-    are more or fewer of them than in the header.
+    are more or fewer of them than in the header. ``metadata`` adds Spark's file column ``_metadata``.
     """
     names = csv_header(spark, path)
     if absent := [name for name in required if name not in names]:
         raise ValueError(f"{path} lacks the columns {absent}")
     fields = [f"`{name.replace('`', '``')}`" for name in names]
     schema = ", ".join(f"{name} string" for name in [*fields, _MALFORMED])
-    text = spark.read.options(**_READ_OPTIONS).csv(path, schema, columnNameOfCorruptRecord=_MALFORMED)
+    text = _records(spark, path, schema)
     raw = F.coalesce(_MALFORMED, F.to_csv(F.struct(*fields), _WRITE_OPTIONS | {"header": "false"}))
-    return text.select(*fields, raw.alias("raw_record"), F.isnotnull(_MALFORMED).alias("is_malformed"))
+    file = ["_metadata"] if metadata else []
+    return text.select(*fields, raw.alias("raw_record"), F.isnotnull(_MALFORMED).alias("is_malformed"), *file)
 
 
 def typed_value(text: str, kind: str) -> str:
@@ -70,20 +92,21 @@ def unfit_values(texts: Mapping[str, str], types: Mapping[str, str]) -> str:
     return f"concat_ws(',', {', '.join(entries)})"
 
 
-def read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, dataset: Dataset, metadata: bool = False) -> DataFrame:
     """A CSV file or folder in the dataset's declared columns and types; nothing is inferred.
 
     Fields go by header name. An unreadable value becomes null, and its row's ``read_fault`` is then
     ``bad_type``, or ``malformed`` for a wrong number of fields; ``raw_record`` keeps the text. A row
     without a ``batch_date`` counts as delivered on the day its file was written.
     """
-    text = read_csv_text(spark, path, dataset.content)
+    text = read_csv_text(spark, path, dataset.content, metadata=True)
     sent = {name: name for name in dataset.columns if name in text.columns}
     values = {name: typed_value(sent.get(name, "NULL"), kind) for name, kind in dataset.types.items()}
     if "batch_date" in values:
         values["batch_date"] = f"coalesce({values['batch_date']}, date(_metadata.file_modification_time))"
     unfit = unfit_values(sent, dataset.types)
     fault = f"CASE WHEN is_malformed THEN 'malformed' WHEN {unfit} <> '' THEN 'bad_type' END"
+    file = ["_metadata"] if metadata else []
     return text.selectExpr(
-        *(f"{value} AS {name}" for name, value in values.items()), f"{fault} AS read_fault", "raw_record"
+        *(f"{value} AS {name}" for name, value in values.items()), f"{fault} AS read_fault", "raw_record", *file
     )

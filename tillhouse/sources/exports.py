@@ -128,10 +128,10 @@ class FolderSource(Source):
     def with_origin(self, dataset: Dataset) -> DataFrame:
         path = self._locate(dataset)
         if path.endswith(".csv"):
-            rows = read_csv(self.spark, path, dataset)
+            rows = read_csv(self.spark, path, dataset, metadata=True)
         else:
             rows = self.read(dataset).selectExpr("*", *_NOT_FROM_TEXT)
-        return rows.selectExpr("*", "_metadata.file_path AS _origin", f"{FILE_STAMP} AS _stamp")
+        return rows.selectExpr("*", "_metadata.file_path AS _origin", f"{FILE_STAMP} AS _stamp").drop("_metadata")
 
     def with_row_ids(self, dataset: Dataset) -> DataFrame:
         path = self._locate(dataset)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -77,6 +78,21 @@ def rows_scanned(collected: DataFrame) -> int:
     return below(collected._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def stages_of(spark, action) -> list:
+    """The metrics of the stages that an action runs, also from the threads that it starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty(120_000)
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    kept = (stage for stage in sorted(stages) if tracker.getStageInfo(stage))
+    return [core.statusStore().lastStageAttempt(stage) for stage in kept]
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):

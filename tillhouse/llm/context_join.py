@@ -5,27 +5,40 @@ text. Its signature is the center shingle, whichever hash function chose it, so
 signature are aligned. They meet in tiles of bounded size, and a frequent signature has as many tiles as
 it takes for every pair to meet. Pairs never become rows. Within a tile, a pair is skipped only if an
 upper bound shows that it cannot cut another word.
+
+Tiles hold copies of contexts, quadratically many for a frequent signature. Its contexts are therefore thinned
+first, by the same bound over all of them, and the tiles are shuffled in waves that never outgrow the contexts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.execution import observed
 from tillhouse.llm.arrays import bounds_of, combine, owners_of, ranges, run_starts
 from tillhouse.llm.batches import map_slices
 from tillhouse.llm.compact_windows import common_ancestors, distinct_per_run
 from tillhouse.llm.passages import PassageRule, similar_stretches
 from tillhouse.llm.words import Words, split_at
-from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.llm.workspace import Workspace, keep, workspace
+from tillhouse.operators.joins import broadcast_if_small, lookup, union_all
 
 CONTEXT_COLUMNS = "signature bigint, position bigint, shingles binary, uncut binary, open boolean"
 
 TILE_CONTEXTS = 2048
+TASK_TILES = 8
+MIN_WAVE_TILES = 128
+
+# The first thinning closes contexts. The second drops the holders that only those had needed.
+_THINNINGS = 2
+_IDS = np.iinfo(np.int64)
+_MEMBER = ("doc_id", "text_hash", "position", "shingles", "uncut")
 
 
 def contexts_of(
@@ -85,25 +98,103 @@ def join_contexts(contexts: DataFrame, rule: PassageRule, tile_contexts: int = T
         return identity | {"start": positions + starts, "end": positions + ends}
 
     schema = "doc_id bigint, text_hash bigint, start bigint, end bigint"
-    return map_slices(_tiled(contexts, tile_contexts), compute, schema, tile_contexts)
+    contexts = contexts.select("signature", *_MEMBER, "open")
+    with workspace(contexts.sparkSession) as work:
+        grids, counts = _grids(contexts, tile_contexts, work)
+        wave_members = max(counts["contexts"] * 2 // 3, MIN_WAVE_TILES * tile_contexts)
+        ready, members = [], 0
+        for _ in range(_THINNINGS):
+            if not counts["crowded"]:
+                break
+            placed = _placed(contexts, grids)
+            ready.append(placed.where("height = 1"))
+            members += counts["flat"]
+            contexts = work.save(_thinned(placed.where("height > 1"), rule, tile_contexts))
+            grids, counts = _grids(contexts, tile_contexts, work)
+        placed = union_all([*ready, _placed(contexts, grids)])
+        members += counts["flat"] + counts["crowded"]
+        waves, cores = members // wave_members + 1, contexts.sparkSession.sparkContext.defaultParallelism
+        tasks = max(members // (waves * TASK_TILES * tile_contexts), min(members // tile_contexts + 1, cores))
+        tiled = (_tiled(placed, wave, waves, tasks) for wave in range(waves))
+        return union_all(keep(map_slices(tiles, compute, schema, tile_contexts)) for tiles in tiled)
+
+
+def _grids(contexts: DataFrame, size: int, work: Workspace) -> tuple[DataFrame, dict[str, int]]:
+    """The grids of more than one tile; and how many members all ``flat`` grids, of one row, and ``crowded`` have."""
+    counts = contexts.groupBy("signature").agg(F.count_if("open").alias("askers"), F.count("*").alias("holders"))
+    members = "holders * height + askers * (width - 1)"
+    grids, totals = observed(
+        counts.selectExpr("*", f"ceil(askers / {size}) AS height", f"ceil(holders / {size}) AS width"),
+        contexts="coalesce(sum(holders), 0)",
+        flat=f"coalesce(sum(IF(height = 1, {members}, 0)), 0)",
+        crowded=f"coalesce(sum(IF(height > 1, {members}, 0)), 0)",
+    )
+    stored = work.save(grids.where("width > 1").select("signature", "height", "width"))
+    return broadcast_if_small(stored), totals.get
 
 
-def _tiled(contexts: DataFrame, size: int) -> DataFrame:
-    """One row per tile of a signature's grid. A context ``holds`` in one column, and if open ``asks`` in one row."""
-    grids = contexts.groupBy("signature").agg(
-        F.ceil(F.count_if("open") / size).alias("height"), F.ceil(F.count("*") / size).alias("width")
-    )
-    placed = lookup(contexts, broadcast_if_small(grids.where("width > 1")), "signature").fillna(1, ["height", "width"])
+def _placed(contexts: DataFrame, grids: DataFrame) -> DataFrame:
+    """Add each context's grid, and its row ``y`` and column ``x`` there."""
+    placed = lookup(contexts, grids, "signature").fillna(1, ["height", "width"])
     salt = F.xxhash64("doc_id", "position")
-    placed = placed.where("height > 0").withColumns({"y": F.pmod(salt, "height"), "x": F.pmod(salt, "width")})
+    return placed.where("height > 0").withColumns({"y": F.pmod(salt, "height"), "x": F.pmod(salt, "width")})
+
+
+def _thinned(placed: DataFrame, rule: PassageRule, size: int) -> DataFrame:
+    """The contexts that may be part of a repeat, found in linear time.
+
+    One stays open if all earlier holders together could cut more of it. It stays at all if it is open, or
+    if the later open ones together have enough of one of its runs.
+    """
+
+    def compute(batch: pa.RecordBatch) -> dict:
+        tiles, members = _Tiles(batch["text"], rule), batch["text"].flatten()
+        shingles, *ids = (field.to_numpy() for field in batch["shared"].flatten().flatten())
+        tokens = tiles.tokens_of(shingles.view(np.uint64), owners_of(batch["shared"].offsets.to_numpy()))
+        first, last = np.full(len(tiles.keys), _IDS.max), np.full(len(tiles.keys), _IDS.min)
+        first[tokens], last[tokens] = ids
+        is_open = tiles.asks & tiles.wanted(first).any(axis=1)
+        kept = np.flatnonzero(is_open | tiles.possible(last[tiles.tokens] > tiles.ids[:, None]).any(axis=1))
+        signatures = batch["signature"].take(owners_of(batch["text"].offsets.to_numpy())[kept])
+        columns = {name: members.field(name).take(kept) for name in _MEMBER}
+        return columns | {"signature": signatures, "open": is_open[kept]}
+
+    member = F.struct(*_MEMBER, F.col("open").alias("asks"), F.lit(True).alias("holds"))
+    dealt = placed.select("signature", "x", member.alias("member")).repartition("signature", "x")
+    blocks = dealt.groupBy("signature", "x").agg(F.collect_list("member").alias("text"))
+    informed = blocks.join(_shared_shingles(blocks, rule, size).hint("merge"), ["signature", "x"])
+    return map_slices(informed, compute, f"doc_id bigint, text_hash bigint, {CONTEXT_COLUMNS}", size)
+
+
+def _shared_shingles(blocks: DataFrame, rule: PassageRule, size: int) -> DataFrame:
+    """Per column of a grid, its shingles whose ``first`` holder in the whole grid precedes their ``last`` asker."""
+
+    def compute(batch: pa.RecordBatch) -> dict:
+        tiles = _Tiles(batch["text"], rule)
+        owners = owners_of(batch["text"].offsets.to_numpy())[tiles.postings[tiles.bounds[:-1]]]
+        shingles = np.empty(len(tiles.keys), np.uint64)
+        shingles[tiles.tokens] = tiles.shingles
+        place = {name: batch[name].take(owners) for name in ("signature", "x")}
+        return place | {"shingle": shingles.view(np.int64), "first": tiles.first_holders(), "last": tiles.last_askers()}
+
+    held = map_slices(blocks, compute, "signature bigint, x bigint, shingle bigint, first bigint, last bigint", size)
+    grid = Window.partitionBy("shingle", "signature")
+    shared = held.withColumns({"first": F.min("first").over(grid), "last": F.max("last").over(grid)})
+    columns = shared.where("first < last").groupBy("signature", "x")
+    return columns.agg(F.collect_list(F.struct("shingle", "first", "last")).alias("shared"))
+
+
+def _tiled(placed: DataFrame, wave: int, waves: int, tasks: int) -> DataFrame:
+    """One row per tile of a wave. A context ``holds`` in one column of its grid, and if open ``asks`` in one row."""
     tiles = """explode(array_union(
         transform(sequence(0, height - 1), i -> i * width + x),
         IF(open, sequence(y * width, y * width + width - 1), array())))"""
     member = """struct(doc_id, text_hash, position, shingles, uncut,
         open AND tile div width = y AS asks, tile % width = x AS holds)"""
-    dealt = placed.withColumn("tile", F.expr(tiles)).selectExpr("signature", "tile", f"{member} AS member")
+    due = placed.withColumn("tile", F.expr(tiles)).where(f"pmod(xxhash64(signature, tile), {waves}) = {wave}")
+    dealt = due.selectExpr("signature", "tile", f"{member} AS member")
     has_pair = F.expr("min(IF(member.holds, member.doc_id, NULL)) < max(IF(member.asks, member.doc_id, NULL))")
-    groups = dealt.repartition("signature", "tile").groupBy("signature", "tile")
+    groups = dealt.repartition(tasks, "signature", "tile").groupBy("signature", "tile")
     gathered = groups.agg(F.collect_list("member").alias("text"), has_pair.alias("has_pair"))
     return gathered.where("has_pair").select("text")
 
@@ -121,17 +212,45 @@ class _Tiles:
         keys = combine(self.shingles, owners_of(tiles.offsets.to_numpy()).astype(np.uint64)[:, None]).ravel()
         order = np.argsort(keys)
         is_new = run_starts(keys[order])
+        self.keys = keys[order[is_new]]
         self.postings, self.bounds = order // width, np.append(np.flatnonzero(is_new), len(keys))
         self.tokens = np.empty((count, width), np.int64)
         self.tokens.ravel()[order] = np.cumsum(is_new) - 1
         self.columns = np.full(len(self.bounds), width)
 
-        origins = width * np.arange(count)[:, None]
-        self.runs = runs = origins + np.arange(length)
+        self.runs = width * np.arange(count)[:, None] + np.arange(length)
         self.is_run = (self.shingles[:, :length] != 0) & (self.shingles[:, length - 1 :] != 0)
-        self.sizes = distinct_per_run(self.tokens.ravel(), length)[runs].astype(np.float32)
-        hashes = (combine(self.shingles.ravel(), np.uint64(function)) for function in range(rule.hashes))
-        self.centers = np.stack([common_ancestors(hashed, length)[runs] - origins for hashed in hashes], axis=1)
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        return distinct_per_run(self.tokens.ravel(), self.rule.run_shingles)[self.runs].astype(np.float32)
+
+    @cached_property
+    def centers(self) -> np.ndarray:
+        runs, length = self.runs, self.rule.run_shingles
+        hashes = (combine(self.shingles.ravel(), np.uint64(function)) for function in range(self.rule.hashes))
+        return np.stack([common_ancestors(hashed, length)[runs] - runs[:, :1] for hashed in hashes], axis=1)
+
+    def tokens_of(self, shingles: np.ndarray, tiles: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.keys, combine(shingles, tiles.astype(np.uint64)))
+
+    def first_holders(self) -> np.ndarray:
+        return np.minimum.reduceat(np.where(self.holds, self.ids, _IDS.max)[self.postings], self.bounds[:-1])
+
+    def last_askers(self) -> np.ndarray:
+        return np.maximum.reduceat(np.where(self.asks, self.ids, _IDS.min)[self.postings], self.bounds[:-1])
+
+    def possible(self, known: np.ndarray) -> np.ndarray:
+        """The runs that would be similar to a run of just their known shingles."""
+        shared = distinct_per_run(self.tokens.ravel(), self.rule.run_shingles, known.ravel())[self.runs]
+        return self.is_run & (100 * shared >= self.rule.min_percent * self.sizes)
+
+    def wanted(self, first_holders: np.ndarray) -> np.ndarray:
+        """The uncut words that all earlier holders taken together could cut, given each token's first holder."""
+        known = first_holders[self.tokens] < self.ids[:, None]
+        starts, ends = self._reach(known, self.possible(known))
+        places = np.arange(self.uncut.shape[1])
+        return self.uncut & (starts[:, None] <= places) & (places < ends[:, None])
 
     def repeats(self) -> Iterator[tuple[int, int, int]]:
         """Row, first word and end of each repeat.
@@ -139,13 +258,7 @@ class _Tiles:
         A row is searched only if all earlier holders taken together could cut more of it. That settles a
         frequent line, and the edges of a frequent passage, without forming pairs.
         """
-        holder_ids = np.where(self.holds, self.ids, np.iinfo(np.int64).max)
-        known = np.minimum.reduceat(holder_ids[self.postings], self.bounds[:-1])[self.tokens] < self.ids[:, None]
-        shared = distinct_per_run(self.tokens.ravel(), self.rule.run_shingles, known.ravel())[self.runs]
-        possible = self.is_run & (100 * shared >= self.rule.min_percent * self.sizes)
-        starts, ends = self._reach(known, possible)
-        places = np.arange(self.uncut.shape[1])
-        wanted = self.uncut & (starts[:, None] <= places) & (places < ends[:, None])
+        wanted = self.wanted(self.first_holders())
         for row in np.flatnonzero(self.asks & wanted.any(axis=1)):
             for start, end in self._search(row, self._holders(row, wanted[row]), wanted[row]):
                 yield row, start, end

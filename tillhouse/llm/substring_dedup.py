@@ -83,9 +83,10 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule
         wanted = _wanted_excerpts(candidates, rule)
         sources = wanted.groupBy(F.col("source").alias("doc_id")).agg(F.collect_set("part").alias("parts"))
         # Sources and their copies are fetched in one query, so that both come from one shuffle of the texts.
-        excerpts = _excerpts(lookup(texts, sources, "doc_id", "inner"), rule)
+        # Plain joins leave the cases where they were grouped, instead of shuffling their excerpts again.
+        excerpts = _excerpts(texts.join(sources, "doc_id"), rule)
         cases = _cases(candidates, lookup(wanted, excerpts, ["source", "part"], "inner"), doubts, rivals)
-        findings = work.save(_verify(lookup(texts, cases, "doc_id", "inner"), rule))
+        findings = work.save(_verify(texts.join(cases, "doc_id"), rule))
 
         in_doubt = findings.where("run_hash IS NOT NULL")
         firsts = in_doubt.groupBy("run_hash").agg(F.min("doc_id").alias("source"))
@@ -94,7 +95,7 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule
         passages = _covered(further, ["doc_id", "text_hash"], 1).groupBy("doc_id", "text_hash")
         passages = work.save(passages.agg(F.collect_list(F.struct("start", "end")).alias("passages")))
         verified = findings.where("run_hash IS NULL AND signature IS NULL")
-        spans = union_all([verified, settled, _located(texts, passages)])
+        spans = union_all([verified, settled, work.save(_located(texts, passages))])
         return keep(_covered(spans, ["doc_id", "text_hash"], 1))
 
 

@@ -14,6 +14,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.plans.ingestion.bronze import Bronze
 from tillhouse.plans.ingestion.records import HELD_SCHEMA, IS_ADMITTED, ORIGIN_SCHEMA, held_lines, read_records
 from tillhouse.sources import SourceLike, open_source
+from tillhouse.sources.lines import deal_lines
 from tillhouse.storage import Warehouse, WarehouseLike, open_warehouse
 
 _OUTCOMES = "first_outcome string, outcome string"
@@ -41,7 +42,8 @@ class DriftGate:
         """Judge the lines that bronze has received since the last call."""
         through = bronze.log.next_number() - 1
         if loads := bronze.lines.loads(through + 1, after=self.log.last().get("through", 0)):
-            records = read_records(bronze.lines.read_loads(loads), self.layout, self.policy)
+            lines = bronze.lines.read_loads(loads)
+            records = read_records(deal_lines(lines, self.layout.name), self.layout, self.policy)
             records = records.selectExpr("*", "outcome AS first_outcome")
             self._store(records, self.held.read(before=1), action="admit", through=through)
 
@@ -52,7 +54,7 @@ class DriftGate:
             held = self.held.read(before=last["entry_no"] + 1)
             lines = held_lines(held, self.layout, "first_outcome")
             added = [name for name in self.layout.types if name not in last["terms"]["fields"]]
-            records = read_records(lines, self.layout, self.policy)
+            records = read_records(deal_lines(lines, self.layout.name), self.layout, self.policy)
             self._store(records, held, action="contract_update", added_fields=added, through=last["through"])
 
     def decisions(self) -> DataFrame:

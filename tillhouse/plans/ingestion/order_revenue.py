@@ -18,6 +18,7 @@ from tillhouse.plans.incremental.upsert import upsert
 from tillhouse.plans.ingestion.bronze import BACKFILL_RUNS, Bronze
 from tillhouse.plans.ingestion.records import ORIGIN_SCHEMA, check_records
 from tillhouse.sources import Source, SourceLike, open_source
+from tillhouse.sources.lines import deal_lines
 from tillhouse.storage import Warehouse, WarehouseLike, open_warehouse
 
 # A line's origin comes first, so that of two equally recent lines the one sent last wins.
@@ -63,7 +64,8 @@ class OrderRevenue:
         if not pending:
             return {"rows": 0}
         load = self.silver_log.next_number()
-        with cached(check_records(self.bronze.lines.read_loads(pending), ORDER_FILES, source)) as lines:
+        landed = deal_lines(self.bronze.lines.read_loads(pending), ORDER_FILES.name)
+        with cached(check_records(landed, ORDER_FILES, source)) as lines:
             merged, failed = run_together(
                 self.spark,
                 partial(upsert, self.silver, load, lines.where("reasons = ''"), ORDER_LINES),

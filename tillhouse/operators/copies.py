@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.storage import scratch_warehouse
 
 BLOCK_ROWS = 20_000
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
@@ -25,17 +26,37 @@ def repeat_rows(counted: DataFrame, name: str = "copies") -> DataFrame:
 def with_content_ids(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The same rows, each with an ``_id`` hashed from its content and its number among its copies.
 
-    Copies are counted rather than sorted, and then written out again to the shared folder, so later
-    passes can read the ids alone. A row's copies beyond the first block are spread over the cluster.
+    Rows are written to the shared folder, so later passes can read the ids alone. Copies are found by their
+    hashes, and only they are shuffled whole, unless there are too many such hashes to broadcast.
     """
-    columns = rows.columns
+    scratch = scratch_warehouse(rows.sparkSession)
+    hashed = scratch.table("hashed").save(rows.selectExpr("*", _content_id(rows.columns, "1L")))
+    counted = hashed.select("_id").repartition("_id").groupBy("_id").count()
+    repeated = scratch.table("repeated")
+    found = repeated.write(counted.where("count > 1").select("_id"))["rows"]
+    if not found:
+        return hashed
+    if found > MAX_BROADCAST_IDS:
+        return _number_copies(hashed.drop("_id"), block_rows)
+    ids = F.broadcast(repeated.read())
+    copies = _number_copies(hashed.join(ids, "_id", "left_semi").drop("_id"), block_rows)
+    return copies.unionByName(hashed.join(ids, "_id", "left_anti"))
+
+
+def _content_id(columns: list[str], number: str) -> str:
     # Hashing skips nulls, so the null pattern is hashed too: (x, null) must differ from (null, x).
     content = ", ".join([*columns, *(f"{name} IS NULL" for name in columns)])
+    return f"xxhash64({content}, {number}) AS _id"
+
+
+def _number_copies(rows: DataFrame, block_rows: int) -> DataFrame:
+    """Copies are counted rather than sorted. Those beyond a row's first block are spread over the cluster."""
+    columns = rows.columns
 
     def copies_in(blocks: DataFrame) -> DataFrame:
         numbers = f"sequence(_first, least(_first + {block_rows} - 1, _copies))"
         numbered = blocks.selectExpr("*", f"explode({numbers}) AS _number")
-        return numbered.selectExpr(*columns, "_copies", "_number", f"xxhash64({content}, _number) AS _id")
+        return numbered.selectExpr(*columns, "_copies", "_number", _content_id(columns, "_number"))
 
     scratch = scratch_warehouse(rows.sparkSession)
     first_blocks = scratch.table("first_blocks")

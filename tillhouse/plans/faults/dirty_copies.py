@@ -68,7 +68,7 @@ def inject_all_faults(
             _export(source.read(dataset), clean_path)
             clean = read_csv(spark, clean_path, dataset).select(*dataset.columns)
             dirty, hits = observed(inject_faults(clean, chosen, seed), **_rows_per_fault(chosen))
-            write_csv(dirty.selectExpr(*dataset.columns), dirty_path)
+            write_csv(_with_short_times(dirty.selectExpr(*dataset.columns)), dirty_path)
             facts.update(hits.get)
         written = read_csv_text(spark, dirty_path).count()
         return dataset.name, clean.count(), written, len(csv_header(spark, dirty_path))
@@ -81,7 +81,12 @@ def inject_all_faults(
 def _export(rows: DataFrame, path: str) -> None:
     """Write the rows as CSV, unless that very CSV is where they come from."""
     if not any(map(Folder(rows.sparkSession, path).holds, rows.inputFiles()[:1])):
-        write_csv(rows, path)
+        write_csv(_with_short_times(rows), path)
+
+
+def _with_short_times(rows: DataFrame) -> DataFrame:
+    """Timestamps as text without trailing zeros in their fractions, which reads back as the same values."""
+    return rows.withColumns({name: rows[name].cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"})
 
 
 def _rows_per_fault(faults: Sequence[Fault]) -> dict[str, str]:
